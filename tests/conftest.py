@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.support import awkward, tables
 from tickflow.operators.ordered import SLICE_ROWS_SETTING
-from tickflow.session import temporary_setting
+from tickflow.session import temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def small_slices(spark: SparkSession) -> Iterator[None]:
     """Cut even small inputs into many slices, as large ones are."""
-    with temporary_setting(spark, SLICE_ROWS_SETTING, "60"):
+    with temporary_settings(spark, {SLICE_ROWS_SETTING: "60"}):
         yield
 
 

@@ -2,139 +2,230 @@
 
 Spark's ``from_avro`` needs an extra package, and it accepts left-over bytes and broken UTF-8, so
 it cannot tell Avro from the JSON and the damaged payloads on the same topic.
+
+Payloads are decoded side by side: each step reads one field of all of them with NumPy. A payload
+that breaks a rule has its position moved past its end, from where it never comes back.
 """
 
-import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from tickflow.functions.columns import ColumnOrName
-from tickflow.schemas.avro_schema import AvroSchema, kind, spark_type
+from tickflow.schemas.avro_schema import AvroSchema, kind, spark_type, value_branch
+
+_CHUNK_BYTES = 8 * 1024**2
+_FIXED_WIDTH = {"double": np.dtype("<f8"), "float": np.dtype("<f4"), "boolean": np.dtype("u1")}
+# With fewer arrays than this still unfinished, a plain loop finds their items faster than NumPy.
+_FEW_ARRAYS = 64
 
-# Takes a payload and a position in it; returns the value there and the position after it.
-Reader = Callable[[bytes, int], tuple[object, int]]
+# The positions after some values, and a function that builds the values if they are wanted.
+Scanned = tuple[np.ndarray, Callable[[], pa.Array]]
+# Takes one payload and the position of a value in it; returns the position after that value.
+Skipper = Callable[[memoryview, int], int]
 
 
-def decode_avro(payload: ColumnOrName, schema: AvroSchema) -> Column:
+def decode_avro(payload: ColumnOrName, schema: dict) -> Column:
     """Decode payloads into structs; null where the bytes are not exactly one datum of ``schema``."""
-    result_type = spark_type(schema)
 
-    @F.arrow_udf(result_type)
-    def decode(payloads: pa.Array) -> pa.Array:
-        read = _reader(schema)
-        values = [_read_whole(read, data) for data in payloads.to_numpy(zero_copy_only=False)]
-        return pa.array(values, to_arrow_type(result_type))
+    @F.arrow_udf(spark_type(schema))
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in _chunks(batches):
+            decoded, start = _Payloads(pa.concat_arrays(chunk)).decode(schema), 0
+            for batch in chunk:
+                yield decoded.slice(start, len(batch))
+                start += len(batch)
 
     # The result is repeatable. The mark only keeps the optimizer from decoding a second time
     # for a filter on it.
     return decode.asNondeterministic()(payload)
 
 
-def _read_whole(read: Reader, data: bytes | None) -> object:
-    if not data:
-        return None
+def _chunks(batches: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+    chunk = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(part.nbytes for part in chunk) >= _CHUNK_BYTES:
+            yield chunk
+            chunk = []
+    if chunk:
+        yield chunk
+
+
+class _Payloads:
+    """Payloads laid end to end. Values are read ``at`` positions, each within a payload's ``limit``."""
+
+    def __init__(self, payloads: pa.Array) -> None:
+        _, offsets, data = payloads.cast(pa.large_binary()).fill_null(b"").buffers()
+        self.bounds = np.frombuffer(offsets, np.int64, len(payloads) + 1)
+        self.raw = data.to_pybytes() + bytes(8)
+        self.bytes = np.frombuffer(self.raw, np.uint8)
+        self.damaged_at: list[int] = []
+
+    def decode(self, schema: dict) -> pa.Array:
+        starts, limit = self.bounds[:-1], self.bounds[1:]
+        ends, build = self._scan(schema, starts, limit)
+        values, broken = build(), ends != limit
+        broken[np.searchsorted(starts, self.damaged_at, side="right") - 1] = True
+        return pa.StructArray.from_arrays(values.flatten(), fields=list(values.type), mask=pa.array(broken))
+
+    def _scan(self, schema: AvroSchema, at: np.ndarray, limit: np.ndarray) -> Scanned:
+        match kind(schema):
+            case "record":
+                builders = {}
+                for field in schema["fields"]:
+                    at, builders[field["name"]] = self._scan(field["type"], at, limit)
+                return at, lambda: pa.StructArray.from_arrays([b() for b in builders.values()], list(builders))
+            case "array":
+                return self._scan_arrays(schema["items"], at.copy(), limit)
+            case "union":
+                branches, ends = self._integers(at, limit)
+                filled = branches == schema.index(value_branch(schema))
+                ends[filled], build = self._scan(value_branch(schema), ends[filled], limit[filled])
+                ends = np.where(branches >> 1 == 0, ends, limit + 1)
+                return ends, lambda: build().take(pa.array(np.cumsum(filled) - 1, mask=~filled))
+            case "string":
+                lengths, starts = self._integers(at, limit)
+                fit = (lengths >= 0) & (lengths <= limit - starts)
+                return np.where(fit, starts + lengths, limit + 1), lambda: self._strings(starts, lengths * fit)
+            case "long":
+                numbers, ends = self._integers(at, limit)
+                return ends, lambda: pa.array(numbers)
+            case "int":
+                numbers, ends = self._integers(at, limit)
+                narrow = numbers.astype(np.int32)
+                return np.where(narrow == numbers, ends, limit + 1), lambda: pa.array(narrow)
+            case "boolean":
+                flags = self.bytes.take(at, mode="clip")
+                return np.where(flags <= 1, at + 1, limit + 1), lambda: pa.array(flags == 1)
+            case name:
+                number = _FIXED_WIDTH[name]
+                at_any_byte = np.ndarray(len(self.raw) - 7, number, self.raw, strides=1)
+                return at + number.itemsize, lambda: pa.array(at_any_byte[np.minimum(at, limit)])
+
+    def _scan_arrays(self, item: AvroSchema, at: np.ndarray, limit: np.ndarray) -> Scanned:
+        """Find where every item starts, block by block; the items are then read all at once."""
+        unfinished, left = np.arange(len(at)), np.zeros_like(at)
+        owners, starts = [unfinished[:0]], [at[:0]]
+        while len(unfinished):
+            opening = unfinished[left[unfinished] == 0]
+            left[opening], at[opening] = self._block_counts(at[opening], limit[opening])
+            unfinished = unfinished[(left[unfinished] != 0) & (at[unfinished] < limit[unfinished])]
+            if len(unfinished) >= _FEW_ARRAYS:
+                owners.append(unfinished)
+                starts.append(at[unfinished])
+                at[unfinished], _ = self._scan(item, starts[-1], limit[unfinished])
+                left[unfinished] -= 1
+                continue
+            skip = _skipper(item)
+            for array in unfinished.tolist():
+                *found, at[array] = _walk(skip, memoryview(self.raw)[: limit[array]], int(at[array]), left[array])
+                owners.append([array] * len(found))
+                starts.append(found)
+                left[array] = 0
+
+        def build() -> pa.Array:
+            owner = np.concatenate(owners)
+            order = np.argsort(owner, kind="stable")
+            item_at, item_limit = np.concatenate(starts)[order], limit[owner[order]]
+            ends, build_items = self._scan(item, item_at, item_limit)
+            self.damaged_at += item_at[ends > item_limit].tolist()
+            offsets = np.searchsorted(owner[order], np.arange(len(at) + 1))
+            return pa.ListArray.from_arrays(offsets, build_items())
+
+        return np.where(left == 0, at, limit + 1), build
+
+    def _block_counts(self, at: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts, ends = self._integers(at, limit)
+        if (sized := counts < 0).any():
+            _block_bytes, ends[sized] = self._integers(ends[sized], limit[sized])
+        return np.abs(np.maximum(counts, -limit)), ends
+
+    def _integers(self, at: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read zigzag integers written in groups of seven bits, lowest first."""
+        group = self.bytes.take(at, mode="clip")
+        zigzag, ends = (group & 0x7F).astype(np.uint64), at + 1
+        longer, shift = np.flatnonzero(group > 0x7F), 7
+        while len(longer) and shift < 64:
+            group = self.bytes.take(ends[longer], mode="clip")
+            zigzag[longer] |= (group & 0x7F).astype(np.uint64) << np.uint64(shift)
+            ends[longer] += 1
+            longer, shift = longer[group > (0x7F if shift < 63 else 1)], shift + 7
+        ends[longer] = limit[longer] + 1
+        return (zigzag >> np.uint64(1)).view(np.int64) ^ -(zigzag.view(np.int64) & 1), ends
+
+    def _strings(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        data = self.bytes[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *map(pa.py_buffer, (offsets, data))])
+        beyond_ascii = np.unique(np.searchsorted(offsets, np.flatnonzero(data > 0x7F), side="right") - 1)
+        suspects = texts.take(beyond_ascii).unique().to_pylist()
+        invalid = [text for text in suspects if text.decode(errors="ignore").encode() != text]
+        if invalid:
+            damaged = pc.is_in(texts, pa.array(invalid, texts.type))
+            self.damaged_at += starts[damaged.to_numpy(zero_copy_only=False)].tolist()
+            texts = pc.if_else(damaged, b"", texts)
+        return texts.cast(pa.string())
+
+
+def _walk(skip: Skipper, data: memoryview, at: int, count: int) -> list[int]:
+    """Return the starts of ``count`` items and then their end, which is past the data if they are."""
+    starts = []
     try:
-        value, end = read(data, 0)
-    except (LookupError, ValueError, struct.error):
-        return None
-    return value if end == len(data) else None
+        while len(starts) < count and at < len(data):
+            starts.append(at)
+            at = skip(data, at)
+    except IndexError:
+        return [*starts, len(data) + 1]
+    return [*starts, at if len(starts) == count else len(data) + 1]
 
 
-def _reader(schema: AvroSchema) -> Reader:
+def _skipper(schema: AvroSchema) -> Skipper:
+    """Build a function that finds the end of a sound value. Whether it is sound is checked later."""
     match kind(schema):
         case "record":
-            return _record_reader([_reader(field["type"]) for field in schema["fields"]])
+            return partial(_skip_fields, [_skipper(field["type"]) for field in schema["fields"]])
         case "array":
-            return _array_reader(_reader(schema["items"]))
+            return partial(_skip_array, _skipper(schema["items"]))
         case "union":
-            return _union_reader(dict(enumerate(map(_reader, schema))))
-        case "double":
-            return _fixed_reader("<d")
-        case "float":
-            return _fixed_reader("<f")
-        case "long":
-            return _read_long
-        case "int":
-            return _read_int
+            return partial(_skip_union, [_skipper(branch) for branch in schema])
         case "string":
-            return _read_string
-        case "boolean":
-            return lambda data, at: ((False, True)[data[at]], at + 1)
-        case _:
-            return lambda data, at: (None, at)
-
-
-def _record_reader(fields: list[Reader]) -> Reader:
-    def read(data: bytes, at: int) -> tuple[tuple, int]:
-        values = []
-        for read_field in fields:
-            value, at = read_field(data, at)
-            values.append(value)
-        return tuple(values), at
-
-    return read
-
-
-def _array_reader(read_item: Reader) -> Reader:
-    def read(data: bytes, at: int) -> tuple[list, int]:
-        values = []
-        while True:
-            count, at = _read_long(data, at)
-            if count == 0:
-                return values, at
-            if count < 0:
-                _block_bytes, at = _read_long(data, at)
-            if abs(count) > len(data) - at:
-                raise ValueError("more items than bytes")
-            for _ in range(abs(count)):
-                value, at = read_item(data, at)
-                values.append(value)
-
-    return read
-
-
-def _union_reader(branches: dict[int, Reader]) -> Reader:
-    def read(data: bytes, at: int) -> tuple[object, int]:
-        branch, at = _read_long(data, at)
-        return branches[branch](data, at)
-
-    return read
-
-
-def _fixed_reader(layout: str) -> Reader:
-    unpack, size = struct.Struct(layout).unpack_from, struct.calcsize(layout)
-    return lambda data, at: (unpack(data, at)[0], at + size)
-
-
-def _read_long(data: bytes, at: int) -> tuple[int, int]:
-    byte = zigzag = data[at]
-    if byte > 0x7F:
-        zigzag &= 0x7F
-        for shift in (7, 14, 21, 28, 35, 42, 49, 56, 63):
-            at += 1
-            byte = data[at]
-            zigzag |= (byte & 0x7F) << shift
-            if byte < 0x80:
-                break
-        if byte > 0x7F or zigzag >> 64:
-            raise ValueError("integer beyond 64 bits")
-    return (zigzag >> 1) ^ -(zigzag & 1), at + 1
-
-
-def _read_int(data: bytes, at: int) -> tuple[int, int]:
-    value, at = _read_long(data, at)
-    if not -(2**31) <= value < 2**31:
-        raise ValueError("integer beyond 32 bits")
-    return value, at
-
-
-def _read_string(data: bytes, at: int) -> tuple[str, int]:
-    length, at = _read_long(data, at)
-    end = at + length
-    if not at <= end <= len(data):
-        raise ValueError("string beyond the payload")
-    return data[at:end].decode(), end
+            return lambda data, at: sum(_magnitude(data, at))
+        case "long" | "int":
+            return lambda data, at: _magnitude(data, at)[1]
+        case name:
+            width = 0 if name == "null" else _FIXED_WIDTH[name].itemsize
+            return lambda data, at: at + width
+
+
+def _skip_fields(fields: list[Skipper], data: memoryview, at: int) -> int:
+    for skip in fields:
+        at = skip(data, at)
+    return at
+
+
+def _skip_union(branches: list[Skipper], data: memoryview, at: int) -> int:
+    branch, at = _magnitude(data, at)
+    return branches[branch](data, at)
+
+
+def _skip_array(skip_item: Skipper, data: memoryview, at: int) -> int:
+    while True:
+        is_sized = data[at] & 1
+        count, at = _magnitude(data, at)
+        if count == 0:
+            return at
+        at = _walk(skip_item, data, _magnitude(data, at)[1] if is_sized else at, count)[-1]
+
+
+def _magnitude(data: memoryview, at: int) -> tuple[int, int]:
+    """Read one integer without its sign, and return it with the position after it."""
+    zigzag = shift = 0
+    while data[at] > 0x7F and shift < 64:
+        zigzag, shift, at = zigzag | (data[at] & 0x7F) << shift, shift + 7, at + 1
+    return ((zigzag | data[at] << shift) + 1) >> 1, at + 1

@@ -4,18 +4,32 @@ A variant keeps apart what ``from_json`` blurs: an absent key is SQL null, a JSO
 value, and ``"1.5"`` is not ``1.5``.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.functions.columns import ColumnOrName, all_of, any_of, as_column, holds, once
-from tickflow.schemas.avro_schema import AvroSchema, kind
+from tickflow.schemas.avro_schema import AvroSchema, kind, value_branch
 
 # Spellings of numbers that the lenient conversions accept inside strings.
 _DOUBLE_TEXT = r"(?i)\A\s*+([+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|infinity|inf))\s*+\z"
 _NAN_TEXT = r"(?i)\A\s*+[+-]?nan\s*+\z"
 _INTEGER_TEXT = r"\A\s*+([+-]?\d++)\s*+\z"
 
+# The plainest spelling of each Avro primitive in JSON: no escapes, and no number near a limit.
+_PLAIN_NUMBER = r"(?:0|-?[1-9]\d{0,17}+|-0(?=\.))(?:\.\d{1,30}+)?+(?:e[+-]?\d{1,2}+)?+"
+_PLAIN_VALUES = {
+    "null": "null",
+    "boolean": "(?:true|false)",
+    "int": r"(?:0|-?[1-9]\d{0,8}+)",
+    "long": r"(?:0|-?[1-9]\d{0,17}+)",
+    "float": _PLAIN_NUMBER,
+    "double": _PLAIN_NUMBER,
+    "string": r'"[^"\\\x00-\x1f]*+"',
+}
+
 
 def with_json(frame: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
     """Add ``text`` parsed as a variant; null unless it is exactly one JSON value.
@@ -77,6 +91,12 @@ def json_type(value: ColumnOrName) -> Column:
     return by_prefix[F.schema_of_variant(value).substr(1, 3)]
 
 
+def json_type_of(schema: AvroSchema) -> str:
+    """Name the JSON type of the non-null values of an Avro type."""
+    name = kind(value_branch(schema) if kind(schema) == "union" else schema)
+    return {"record": "object", "array": "array", "string": "string", "boolean": "boolean"}.get(name, "number")
+
+
 def fits(value: Column, schema: AvroSchema) -> Column:
     """True if the value has the Avro type as it stands, with no conversion; never null.
 
@@ -102,6 +122,28 @@ def fits(value: Column, schema: AvroSchema) -> Column:
             return F.schema_of_variant(value).eqNullSafe(name.upper())
 
 
+def is_plain(text: ColumnOrName, schema: AvroSchema) -> Column:
+    """True for compact JSON that has exactly the schema's keys, in its order, with plain values.
+
+    Such a text is sure to fit the schema, and ``from_json`` reads it correctly. A feed writes
+    nearly all its messages this way, and this test costs a tenth of inspecting a variant.
+    """
+    return holds(as_column(text).rlike(rf"\A{_plain_pattern(schema)}\z"))
+
+
+def _plain_pattern(schema: AvroSchema) -> str:
+    match kind(schema):
+        case "union":
+            return f"(?>{'|'.join(map(_plain_pattern, schema))})"
+        case "array":
+            return rf"\[(?:{_plain_pattern(schema['items'])}(?>,(?!\])|(?=\])))*+\]"
+        case "record":
+            fields = (f'"{re.escape(f["name"])}":{_plain_pattern(f["type"])}' for f in schema["fields"])
+            return r"\{" + ",".join(fields) + r"\}"
+        case name:
+            return _PLAIN_VALUES[name]
+
+
 def to_double(value: Column) -> Column:
     """Convert a number, a boolean or a numeric string to a double; null for anything else."""
     text = value.try_cast("string")

@@ -7,95 +7,83 @@ So slices are reduced in parallel to those trades, which are enough to pass the
 
 from bisect import bisect_left
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickflow.functions.numbers import is_positive
 from tickflow.operators.ordered import Slices
+from tickflow.operators.sequential import with_outcome
 from tickflow.settings import require_positive
 
-THRESHOLD = 0.01
-
-# A new high or low: its position, its price and the slice's last anchor if it raises an alert.
+# A new high or low: its position, its price, and the slice's last anchor if it raises an alert.
 Extreme = Sequence[float]
+_NO_MOVE = 0.0
 
 
-def anchor_trades(
-    trades: DataFrame, threshold: float = THRESHOLD, order: Sequence[str] = ("seq",)
-) -> DataFrame:
-    """Return the trades that become their symbol's anchor, with the anchor they replace.
+@dataclass(frozen=True)
+class PriceMove:
+    """A move of at least ``threshold``, as a share of the anchor price, either way.
 
-    These are the symbol's first trade, whose ``anchor_price`` is null, and then every alert: a
-    trade whose ``price_change`` from the anchor is at least ``threshold`` either way.
+    As a sequential rule its state is the anchor.
     """
-    require_positive(threshold=threshold)
-
-    @F.arrow_udf("array<array<array<double>>>")
-    def extremes(slices: pa.Array) -> pa.Array:
-        found = [_extremes(row.values.to_numpy().tolist(), threshold) for row in slices]
-        return pa.array(found, pa.list_(pa.list_(pa.list_(pa.float64()))))
 
-    def advance(anchor: float | None, digest: pa.Array) -> float:
-        return _last_anchor(anchor, *digest.to_pylist(), threshold)
-
-    @F.arrow_udf("array<struct<at: int, anchor_price: double>>")
-    def moves(slices: pa.Array, anchors: pa.Array) -> pa.Array:
-        found = [
-            _moves(row.values.to_numpy().tolist(), anchor, threshold)
-            for row, anchor in zip(slices, anchors.to_pylist())
-        ]
-        return pa.array(found, pa.list_(pa.struct({"at": pa.int32(), "anchor_price": pa.float64()})))
+    threshold: float = 0.01
+
+    def __post_init__(self) -> None:
+        require_positive(threshold=self.threshold)
+
+    def digest(self, values: np.ndarray) -> np.ndarray:
+        """Return the number of a slice's new highs, then those and its new lows, latest first."""
+        # Two prices this far apart cannot both be near one anchor, so what came before is forgotten.
+        low, high = np.minimum(values[:-1], values[1:]), np.maximum(values[:-1], values[1:])
+        jumps = np.flatnonzero(low < high * (1 - 3 * self.threshold))
+        prices = values[jumps[-1] if len(jumps) else 0 :].tolist()
+        highs, lows = [], []
+        for at, price in reversed(list(enumerate(prices))):
+            extreme = (at, price, self._last_anchor(price, highs, lows))
+            while highs and highs[-1][1] <= price:
+                highs.pop()
+            while lows and lows[-1][1] >= price:
+                lows.pop()
+            highs.append(extreme)
+            lows.append(extreme)
+        return np.append(len(highs), highs + lows)
+
+    def advance(self, state: np.ndarray, digest: np.ndarray) -> np.ndarray:
+        """Return the anchor after a slice."""
+        extremes, count = digest[1:].reshape(-1, 3).tolist(), int(digest[0])
+        highs, lows = extremes[:count], extremes[count:]
+        return np.array([self._last_anchor(state.item(), highs, lows) if len(state) else highs[-1][2]])
+
+    def decide(self, state: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Return for each trade the anchor that it replaces: 0 if none, NaN if it is the first."""
+        replaced = np.full(len(values), _NO_MOVE)
+        anchor, threshold = state.item() if len(state) else np.nan, self.threshold
+        for at, price in enumerate(values.tolist()):
+            if not abs(price / anchor - 1) < threshold:
+                replaced[at], anchor = anchor, price
+        return replaced
+
+    def _last_anchor(self, anchor: float, highs: list[Extreme], lows: list[Extreme]) -> float:
+        """Return the anchor after a stretch of trades with these extremes, given the one before."""
+        rises = bisect_left(highs, True, key=lambda high: high[1] / anchor - 1 < self.threshold)
+        falls = bisect_left(lows, True, key=lambda low: 1 - low[1] / anchor < self.threshold)
+        alerting = highs[max(rises - 1, 0) : rises] + lows[max(falls - 1, 0) : falls]
+        return min(alerting)[2] if alerting else anchor
+
+
+def anchor_trades(trades: DataFrame, move: PriceMove = PriceMove(), order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Return the trades that become their symbol's anchor, with the anchor that they replace.
 
+    These are the symbol's first trade, whose ``anchor_price`` is null, and then every alert: a
+    trade whose ``price_change`` from the anchor is a ``move``.
+    """
     trades = trades.where(F.isnotnull("symbol") & is_positive("price"))
-    slices = Slices.of(trades, *order)
-    entered = slices.with_entry_state(
-        slices.pack(trades.distinct(), "symbol"), "symbol", extremes("rows.price"), advance, T.DoubleType()
-    )
-    moved = entered.withColumn("moves", moves("rows.price", "state"))
-    anchors = F.transform(
-        "moves", lambda move: F.col("rows")[move["at"]].withField("anchor_price", move.anchor_price)
-    )
-    change = F.col("price") / F.col("anchor_price") - 1
-    return moved.select("symbol", F.inline(anchors)).select(
-        *trades.columns, "anchor_price", change.alias("price_change")
+    decided = with_outcome(trades.distinct(), Slices.of(trades, *order), "symbol", F.col("price"), move)
+    anchor = F.when(~F.isnan("outcome"), F.col("outcome"))
+    return decided.where(F.col("outcome") != _NO_MOVE).select(
+        *trades.columns, anchor.alias("anchor_price"), (F.col("price") / anchor - 1).alias("price_change")
     )
-
-
-def _moves(prices: list[float], anchor: float | None, threshold: float) -> list[tuple[int, float]]:
-    """Return the position of each new anchor, with the anchor before it."""
-    moves = []
-    for at, price in enumerate(prices):
-        if anchor is None or abs(price / anchor - 1) >= threshold:
-            moves.append((at, anchor))
-            anchor = price
-    return moves
-
-
-def _extremes(prices: list[float], threshold: float) -> tuple[list[Extreme], list[Extreme]]:
-    """Return the successive new highs and new lows of a slice, each list latest first."""
-    highs, lows = [], []
-    for at in reversed(range(len(prices))):
-        price = prices[at]
-        extreme = (at, price, _last_anchor(price, highs, lows, threshold))
-        while highs and highs[-1][1] <= price:
-            highs.pop()
-        while lows and lows[-1][1] >= price:
-            lows.pop()
-        highs.append(extreme)
-        lows.append(extreme)
-    return highs, lows
-
-
-def _last_anchor(
-    anchor: float | None, highs: list[Extreme], lows: list[Extreme], threshold: float
-) -> float:
-    """Return the anchor after a stretch of trades with these extremes, given the one before it."""
-    if anchor is None:
-        return highs[-1][2]
-    rises = bisect_left(highs, True, key=lambda high: high[1] / anchor - 1 < threshold)
-    falls = bisect_left(lows, True, key=lambda low: 1 - low[1] / anchor < threshold)
-    alerting = highs[max(rises - 1, 0) : rises] + lows[max(falls - 1, 0) : falls]
-    return min(alerting)[2] if alerting else anchor

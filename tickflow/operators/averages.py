@@ -94,7 +94,7 @@ def trailing_averages(trade_log: DataFrame, seconds: int = WINDOW_SECONDS) -> Da
         {"block": F.floor(F.col("trade_ms") / span) + F.col("shift"), "phase": F.col("trade_ms") % span}
     )
     is_own = F.col("shift") == 0
-    block = Window.partitionBy("symbol", "block").rowsBetween(Window.unboundedPreceding, 0)
+    block = Window.partitionBy("block", "symbol").rowsBetween(Window.unboundedPreceding, 0)
     rising, falling = block.orderBy("phase"), block.orderBy(F.desc("phase"), "shift")
     in_span = {
         name: F.sum(F.when(is_own, F.col(name))).over(rising)
@@ -107,4 +107,4 @@ def trailing_averages(trade_log: DataFrame, seconds: int = WINDOW_SECONDS) -> Da
         F.col("trades").alias("trade_count"),
         (F.col("value") / F.col("trades")).alias("price_volume_multiply"),
     )
-    return trades.join(spans, ["symbol", "trade_ms"]).select("seq", *spans.columns)
+    return trades.join(spans, ["trade_ms", "symbol"]).select("seq", *spans.columns)

@@ -1,13 +1,14 @@
-"""How the feed behaves: silences, outages, resent frames and changes in what it sends."""
+"""How the feed behaves: silences, resent frames and changes in what it sends."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.json_values import json_type, members, with_json
+from tickflow.functions.columns import any_of, once
+from tickflow.functions.json_values import json_type, json_type_of, members
 from tickflow.functions.times import MICROS, MINUTE, micros_between, period_number, utc_date
-from tickflow.operators.frames import data_elements, parse_frames
+from tickflow.operators.frames import data_elements, parse_frames, parse_texts, plain_envelope
 from tickflow.operators.ordered import Slices
-from tickflow.schemas.avro_schema import trade_schema
+from tickflow.schemas.avro_schema import envelope_schema, kind, trade_schema
 from tickflow.workspace import materialize
 
 
@@ -37,7 +38,8 @@ def resent_frames(frames: DataFrame) -> DataFrame:
 
     Texts are compared by their SHA-256 digests, so only 32 bytes of each are shuffled.
     """
-    with_trades = with_json(frames, "document", "frame_text").where(F.size(data_elements()) > 0)
+    has_trades = F.col("plain_text").startswith('{"data":[{') | (F.array_size(data_elements()) > 0)
+    with_trades = parse_texts(frames, "frame_text", envelope_schema()).where(has_trades)
     digest = F.unhex(F.sha2("frame_text", 256)).alias("digest")
     prints = materialize(with_trades.select(digest, "frame_id", "connection_id").distinct())
     copies = Slices.of(prints, "frame_id").running(
@@ -56,21 +58,61 @@ def resent_frames(frames: DataFrame) -> DataFrame:
 
 def field_census(frames: DataFrame, schema: dict) -> DataFrame:
     """Count per day the keys and value types in messages and their trades, and mark unknown keys."""
-    objects = F.concat(F.array("document"), F.coalesce(data_elements(), F.array()))
-    place = F.when(F.col("pos") == 0, "message").otherwise("trade").alias("place")
-    fields = (
-        parse_frames(frames)
-        .select("frame_id", utc_date("received_at").alias("received_date"), F.posexplode(objects))
-        .select("frame_id", "received_date", place, F.explode(members("col")).alias("field_name", "value"))
-        .withColumn("json_type", json_type("value"))
+    records = {"message": schema, "trade": trade_schema(schema)}
+    typed = {"message": F.array("envelope"), "trade": F.col("envelope.data")}
+    loose = {"message": F.array("document"), "trade": data_elements()}
+    tallies = F.when(
+        F.isnotnull("envelope"), F.concat(*(_typed_tallies(p, typed[p], records[p]) for p in records))
+    ).otherwise(F.concat(*(_loose_tallies(place, loose[place]) for place in records)))
+    census = (
+        parse_frames(frames, schema)
+        .withColumn("envelope", once(plain_envelope(schema)))
+        .select("frame_id", utc_date("received_at").alias("received_date"), F.inline(tallies))
+        .groupBy("received_date", "place", "field_name", "json_type")
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.sum("frames").alias("frame_count"),
+            F.min("frame_id").alias("first_frame_id"),
+        )
     )
-    census = fields.groupBy("received_date", "place", "field_name", "json_type").agg(
-        F.count("*").alias("occurrences"),
-        F.count_distinct("frame_id").alias("frame_count"),
-        F.min("frame_id").alias("first_frame_id"),
+    in_schema = any_of(
+        (F.col("place") == place) & F.col("field_name").isin([f["name"] for f in record["fields"]])
+        for place, record in records.items()
     )
-    in_message, in_trade = (
-        F.col("field_name").isin([field["name"] for field in record["fields"]])
-        for record in (schema, trade_schema(schema))
+    return census.withColumn("in_schema", in_schema)
+
+
+def _tally(place: str, name: Column | str, type_name: Column | str, count: Column, frames: Column) -> Column:
+    return F.struct(
+        F.lit(place).alias("place"),
+        F.lit(name).alias("field_name"),
+        F.lit(type_name).alias("json_type"),
+        count.alias("occurrences"),
+        frames.alias("frames"),
+    )
+
+
+def _typed_tallies(place: str, objects: Column, record: dict) -> Column:
+    """Tally one frame's objects that have just the record's fields, each of its type or null."""
+    counts = {}
+    for field in record["fields"]:
+        name, nulls = field["name"], F.lit(0)
+        if kind(field["type"]) == "union":
+            counts[name, "null"] = nulls = F.size(F.filter(objects[name], F.isnull))
+        counts[name, json_type_of(field["type"])] = F.size(objects) - nulls
+    tallies = F.array(*(_tally(place, *found, count, F.lit(1)) for found, count in counts.items()))
+    return F.filter(tallies, lambda tally: tally.occurrences > 0)
+
+
+def _loose_tallies(place: str, values: Column) -> Column:
+    """Tally the objects among one frame's variants: each key as it occurs, and once for the frame."""
+
+    def fields(value: Column) -> Column:
+        return F.map_entries(F.transform_values(members(value), lambda _, field: json_type(field)))
+
+    found = F.flatten(F.array_compact(F.transform(values, fields)))
+    each = F.transform(found, lambda field: _tally(place, field.key, field.value, F.lit(1), F.lit(0)))
+    distinct = F.transform(
+        F.array_distinct(found), lambda field: _tally(place, field.key, field.value, F.lit(0), F.lit(1))
     )
-    return census.withColumn("in_schema", F.when(F.col("place") == "message", in_message).otherwise(in_trade))
+    return F.coalesce(F.concat(each, distinct), F.array())

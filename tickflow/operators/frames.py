@@ -4,16 +4,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.avro_encoding import encode_avro
-from tickflow.functions.columns import once
-from tickflow.functions.json_values import fits, items, member, with_json
+from tickflow.functions.columns import ColumnOrName, as_column, once
+from tickflow.functions.json_values import fits, is_plain, items, member, with_json
 from tickflow.schemas.avro_schema import spark_type, trade_schema
 
 _REJECT_COLUMNS = ("frame_id", "received_at", "frame_text", "reason")
 
 
-def parse_frames(frames: DataFrame) -> DataFrame:
-    """Keep each frame once and add ``document``, its text as JSON; null if that is malformed."""
-    return with_json(frames.dropDuplicates(["frame_id"]), "document", "frame_text")
+def parse_texts(rows: DataFrame, text: ColumnOrName, schema: dict) -> DataFrame:
+    """Sort texts into the plainly conforming and all others, and parse only the others.
+
+    Adds ``plain_text`` for the first kind and the variant ``document`` for the second. Both are
+    null if the text is not JSON.
+    """
+    sorted_out = rows.withColumn("plain_text", once(F.when(is_plain(text, schema), as_column(text))))
+    return with_json(sorted_out, "document", F.when(F.isnull("plain_text"), as_column(text)))
+
+
+def parse_frames(frames: DataFrame, schema: dict) -> DataFrame:
+    """Keep each frame once and parse it as in :func:`parse_texts`."""
+    return parse_texts(frames.dropDuplicates(["frame_id"]), "frame_text", schema)
+
+
+def plain_envelope(schema: dict) -> Column:
+    """Return ``plain_text`` as a typed envelope."""
+    return F.from_json("plain_text", spark_type(schema))
 
 
 def data_elements() -> Column:
@@ -22,21 +37,27 @@ def data_elements() -> Column:
 
 
 def check_frames(frames: DataFrame, schema: dict) -> DataFrame:
-    """Parse frames and add ``reason``, why the producer refuses one; null if it conforms."""
+    """Parse frames and add ``reason``, why the producer refuses one; null if it conforms.
+
+    Only refused frames keep their ``frame_text``.
+    """
     document = F.col("document")
     incomplete = member(document, "data").isNull() | member(document, "type").isNull()
     reason = (
-        F.when(document.isNull(), "malformed_json")
+        F.when(F.isnotnull("plain_text"), None)
+        .when(document.isNull(), "malformed_json")
         .when(incomplete, "missing_field")
         .when(~fits(document, schema), "schema_mismatch")
     )
-    return parse_frames(frames).withColumn("reason", once(reason))
+    checked = parse_frames(frames, schema).withColumn("reason", once(reason))
+    return checked.withColumn("frame_text", F.when(F.isnotnull("reason"), F.col("frame_text")))
 
 
 def accepted_frames(checked: DataFrame, schema: dict) -> DataFrame:
     """Return the conforming frames as a typed ``envelope``, without keys outside the schema."""
-    envelope = F.col("document").cast(spark_type(schema)).alias("envelope")
-    return checked.where(F.isnull("reason")).select("frame_id", "received_at", envelope)
+    envelope = F.coalesce(plain_envelope(schema), F.col("document").cast(spark_type(schema)))
+    accepted = checked.where(F.isnull("reason"))
+    return accepted.select("frame_id", "received_at", once(envelope).alias("envelope"))
 
 
 def rejected_frames(checked: DataFrame, schema: dict) -> DataFrame:

@@ -11,10 +11,10 @@ from tickflow.functions.json_values import (
     to_double,
     to_integer,
     to_text,
-    with_json,
 )
 from tickflow.operators.envelopes import TRADE_FIELDS, WHOLE_RECORD, decode_records
-from tickflow.operators.frames import check_frames, data_elements, parse_frames
+from tickflow.operators.frames import check_frames, data_elements, parse_frames, parse_texts, plain_envelope
+from tickflow.schemas.avro_schema import envelope_schema
 from tickflow.sources.topics import POSITION
 
 _REQUIRED_KEYS = ("s", "p", "v", "t")
@@ -30,14 +30,16 @@ def read_messages(records: DataFrame, schema: dict | None = None) -> DataFrame:
     Adds ``encoding`` (``avro``, ``json`` or ``none``) and ``elements``, which is null unless the
     payload is a message. An element is a typed trade with a ``fault`` that is null if it is valid.
     """
-    is_avro = F.isnotnull("envelope")
+    schema = schema or envelope_schema()
+    is_avro, is_json = F.isnotnull("envelope"), F.isnotnull("plain_text") | F.isnotnull("document")
     text = F.when(~is_avro, F.try_validate_utf8(F.col("payload").cast("string")))
-    encoding = F.when(is_avro, "avro").when(F.isnotnull("document"), "json").otherwise("none")
-    elements = F.when(is_avro, F.transform("envelope.data", _sound_element)).otherwise(
-        _judged_elements(data_elements())
+    sound = F.coalesce("envelope", plain_envelope(schema))["data"]
+    elements = F.coalesce(F.transform(sound, _sound_element), _judged_elements(data_elements()))
+    return parse_texts(decode_records(records, schema).withColumn("text", once(text)), "text", schema).select(
+        *records.columns,
+        F.when(is_avro, "avro").when(is_json, "json").otherwise("none").alias("encoding"),
+        once(elements).alias("elements"),
     )
-    parsed = with_json(decode_records(records, schema), "document", text)
-    return parsed.select(*records.columns, encoding.alias("encoding"), once(elements).alias("elements"))
 
 
 def valid_trades(messages: DataFrame, *keep: str) -> DataFrame:
@@ -99,24 +101,32 @@ def recover_trades(frames: DataFrame, schema: dict) -> DataFrame:
     return valid_trades(judged, "frame_id", "received_at")
 
 
-def coerce_trades(frames: DataFrame) -> DataFrame:
+def coerce_trades(frames: DataFrame, schema: dict) -> DataFrame:
     """Build a typed trade from every object in the frames' ``data``, without validation.
 
     An absent key takes its default and is counted in ``defaulted``. A value that is there but does
     not convert becomes null, so that it is not mistaken for a real zero.
     """
-    elements = parse_frames(frames).select(
-        "frame_id", F.posexplode(data_elements()).alias("pos", "element")
-    )
-    fields = elements.where(is_object("element")).withColumns(
-        {key: member("element", key) for key in TRADE_FIELDS}
-    )
-    typed = (
-        F.when(F.isnull(key), _DEFAULTS.get(key)).otherwise(_CONVERSIONS[key](F.col(key))).alias(name)
-        for key, name in TRADE_FIELDS.items()
-    )
-    defaulted = sum(F.isnull(key).cast("int") for key in _DEFAULTS)
-    return fields.select("frame_id", "pos", *typed, defaulted.alias("defaulted"))
+    plain = F.transform(plain_envelope(schema)["data"], lambda trade: _element(trade, defaulted=F.lit(0)))
+    trades = F.coalesce(plain, F.transform(data_elements(), _coerced_element))
+    elements = parse_frames(frames, schema).select("frame_id", F.posexplode(trades).alias("pos", "trade"))
+    return elements.where(F.isnotnull("trade")).select("frame_id", "pos", "trade.*")
+
+
+def _coerced_element(element: Column) -> Column:
+    values = {key: member(element, key) for key in TRADE_FIELDS}
+    typed = {
+        key: F.when(value.isNull(), _DEFAULTS.get(key)).otherwise(_CONVERSIONS[key](value))
+        for key, value in values.items()
+    }
+    defaulted = sum(values[key].isNull().cast("int") for key in _DEFAULTS)
+    return F.when(is_object(element), _element(typed, defaulted=defaulted))
+
+
+def _element(trade: Column | dict[str, Column], **notes: Column) -> Column:
+    """Build a struct of a trade's fields under their column names, followed by ``notes``."""
+    fields = {name: trade[key] for key, name in TRADE_FIELDS.items()} | notes
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _fault(reason: Column | str | None, field_name: Column | str | None = None) -> Column:
@@ -127,9 +137,8 @@ def _fault(reason: Column | str | None, field_name: Column | str | None = None)
 
 
 def _sound_element(trade: Column) -> Column:
-    """The schema leaves a decoded Avro trade no way to be invalid."""
-    no_fault = F.lit(None).cast("struct<reason: string, field_name: string>")
-    return F.struct(*(trade[key].alias(name) for key, name in TRADE_FIELDS.items()), no_fault.alias("fault"))
+    """A trade that fits the schema has no way to be invalid."""
+    return _element(trade, fault=F.lit(None).cast("struct<reason: string, field_name: string>"))
 
 
 def _judged_elements(elements: Column) -> Column:
@@ -137,11 +146,11 @@ def _judged_elements(elements: Column) -> Column:
 
 
 def _converted_element(element: Column) -> Column:
-    typed = (_CONVERSIONS[key](member(element, key)).alias(name) for key, name in TRADE_FIELDS.items())
+    typed = {key: convert(member(element, key)) for key, convert in _CONVERSIONS.items()}
     fault = F.when(~is_object(element), _fault("not_an_object"))
     for key in _REQUIRED_KEYS:
         fault = fault.when(member(element, key).isNull(), _fault("missing_field", key))
-    return F.struct(*typed, fault.alias("fault"))
+    return _element(typed, fault=fault)
 
 
 def _with_value_fault(trade: Column) -> Column:

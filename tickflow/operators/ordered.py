@@ -5,16 +5,13 @@ into slices of about equal size, found from a sample. Tasks work on one key with
 only a few rows per key and slice are passed along to join the slices up.
 """
 
-import json
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 from tickflow.functions.columns import ColumnOrName, as_column
 
@@ -57,15 +54,19 @@ class Slices:
         """Add each row's slice: the number of cuts at or before it, found by bisection."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        cuts = F.parse_json(F.lit(json.dumps(self.cuts))).cast("array<array<bigint>>")
-        steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.col(SLICE) >= F.try_element_at(cuts, passed + step)
-            return F.when(reached, passed + step).otherwise(passed)
-
-        placed = rows.withColumn(SLICE, F.array(*self.order))
-        return placed.withColumn(SLICE, F.aggregate(steps, F.lit(0), advance))
+        levels = len(self.cuts).bit_length()
+        padded = np.full((2**levels, len(self.order)), np.iinfo(np.int64).max)
+        padded[1 : len(self.cuts) + 1] = self.cuts
+        places = {f"slice_order_{i}": value for i, value in enumerate(self.order)}
+        cuts = {f"slice_cuts_{i}": F.lit(values) for i, values in enumerate(padded.T)}
+        rows = rows.withColumns({**places, **cuts, SLICE: F.lit(0)})
+        for level in reversed(range(levels)):
+            probe, reached = F.col(SLICE) + 2**level, F.lit(True)
+            for place, values in zip(reversed(places), reversed(cuts)):
+                cut = F.col(values)[probe]
+                reached = (F.col(place) > cut) | ((F.col(place) == cut) & reached)
+            rows = rows.withColumn(SLICE, F.when(reached, probe).otherwise(F.col(SLICE)))
+        return rows.drop(*places, *cuts)
 
     def running(self, rows: DataFrame, keys: Sequence[str], **totals: Total) -> DataFrame:
         """Add totals over each key's rows up to and including the current one.
@@ -92,7 +93,7 @@ class Slices:
         )
         return (
             rows.unionByName(openings, allowMissingColumns=True)
-            .withColumns(accumulate(self._window(*keys, SLICE), 0))
+            .withColumns(accumulate(self._window(SLICE, *keys), 0))
             .where(F.isnull("is_opening"))
             .drop("is_opening", SLICE)
         )
@@ -108,7 +109,7 @@ class Slices:
         whole = self._window(*keys)
         if not self.cuts:
             return rows.withColumns(columns(whole))
-        local = self._window(*keys, SLICE)
+        local = self._window(SLICE, *keys)
         size = F.count("*").over(local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         number = F.row_number().over(local)
         depth = {"edge_distance": F.least(number, size - number + 1)}
@@ -120,53 +121,6 @@ class Slices:
         seams = edges.withColumns(columns(whole)).where(distance <= reach)
         return inner.unionByName(seams).drop("edge_distance", SLICE)
 
-    def pack(self, rows: DataFrame, key: str) -> DataFrame:
-        """Gather the rows of each key and slice, without the key, in the sorted array ``rows``."""
-        order = (value.alias(f"order_{i}") for i, value in enumerate(self.order))
-        row = F.struct(*order, *(name for name in rows.columns if name != key))
-        packed = F.sort_array(F.collect_list(row)).alias("rows")
-        return self.label(rows).groupBy(key, SLICE).agg(packed)
-
-    def with_entry_state(
-        self,
-        packed: DataFrame,
-        key: str,
-        digest: Column,
-        advance: Callable[[object, pa.Array], object],
-        state_type: T.DataType,
-    ) -> DataFrame:
-        """Add to packed slices the ``state`` in which a sequential rule enters each of them.
-
-        ``digest`` reduces a slice, in parallel, to the array that ``advance`` needs to get from the
-        state before the slice to the state after it. Only digests stream through a key's task.
-        The state before a key's first slice is null.
-        """
-        if not self.cuts:
-            return packed.withColumn("state", F.lit(None).cast(state_type))
-
-        def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            current_key, state = None, None
-            for batch in batches:
-                states = []
-                for row_key, row_digest in zip(batch["state_key"].to_pylist(), batch["digest"]):
-                    if row_key != current_key:
-                        current_key, state = row_key, None
-                    states.append(state)
-                    state = advance(state, row_digest.values)
-                entered = pa.array(states, to_arrow_type(state_type))
-                yield batch.drop_columns("digest").append_column("state", entered)
-
-        digests = packed.select(
-            F.col(key).alias("state_key"), F.col(SLICE).alias("state_slice"), digest.alias("digest")
-        )
-        states = (
-            digests.repartition("state_key")
-            .sortWithinPartitions("state_key", "state_slice")
-            .mapInArrow(hand_over, digests.drop("digest").schema.add("state", state_type))
-        )
-        own = F.col(key).eqNullSafe(F.col("state_key")) & (F.col(SLICE) == F.col("state_slice"))
-        return packed.join(states, own).drop("state_key", "state_slice")
-
     def _window(self, *partition: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*self.order)
 

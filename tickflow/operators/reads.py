@@ -35,11 +35,6 @@ def symbol_averages(averages: DataFrame, symbol: str) -> DataFrame:
     return rows.select("recency", "window_start", "price_volume_multiply")
 
 
-def trade_by_id(stored: DataFrame, uuid: str) -> DataFrame:
-    """Return the trade with one id. On compacted dates this uses the files' Bloom filters."""
-    return stored.where(F.col("uuid") == uuid.lower())
-
-
 def trades_by_id(lookups: DataFrame, stored: DataFrame) -> DataFrame:
     """Answer lookups of ``uuid``, in any letter case, each with one row.
 

@@ -9,20 +9,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tickflow.functions.columns import once
 from tickflow.functions.times import MICROS
 from tickflow.operators.ordered import Slices
+from tickflow.operators.sequential import with_outcome
 from tickflow.settings import require_positive
 
 
 @dataclass(frozen=True)
 class RateLimit:
-    """At most ``max_requests`` admissions in any half-open span of ``window_seconds``."""
+    """At most ``max_requests`` admissions in any half-open span of ``window_seconds``.
+
+    As a sequential rule it works on epoch microseconds, and its state is the last admissions.
+    """
 
     max_requests: int = 30
     window_seconds: int = 60
@@ -30,6 +31,41 @@ class RateLimit:
     def __post_init__(self) -> None:
         require_positive(max_requests=self.max_requests, window_seconds=self.window_seconds)
 
+    def digest(self, values: np.ndarray) -> np.ndarray:
+        """Keep the times that can still matter when the slice ends.
+
+        A pause of a whole window frees all quota, and of equal times only the first can be admitted.
+        """
+        pauses = np.flatnonzero(np.diff(values) >= self.window_seconds * MICROS)
+        times = values[pauses[-1] :] if len(pauses) else values
+        first, later = times[: self.max_requests], times[self.max_requests :]
+        return np.concatenate([first, later[later > times[: len(later)]]])
+
+    def advance(self, state: np.ndarray, digest: np.ndarray) -> np.ndarray:
+        """Return the times of the last admissions after a slice."""
+        return np.concatenate([state, digest[self._admitted(state, digest)]])[-self.max_requests :]
+
+    def decide(self, state: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Return the quota in use just before each request."""
+        positions = self._admitted(state, values)
+        granted = len(state) + np.searchsorted(positions, np.arange(len(values)))
+        admissions = np.concatenate([state, values[positions]])
+        return granted - np.searchsorted(admissions, values - self.window_seconds * MICROS, side="right")
+
+    def _admitted(self, recent: np.ndarray, times: np.ndarray) -> list[int]:
+        """Return the admitted positions in sorted ``times``, leaping over each run of refusals."""
+        quota, window = self.max_requests, self.window_seconds * MICROS
+        positions, freed_at, at = [], (recent + window).tolist(), 0
+        while at < len(times):
+            time = times.item(at)
+            if len(freed_at) >= quota and time < freed_at[-quota]:
+                at = int(times.searchsorted(freed_at[-quota]))
+            else:
+                positions.append(at)
+                freed_at.append(time + window)
+                at += 1
+        return positions
+
 
 def throttle(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:
     """Decide each client's requests in time order; requests without a client share one quota.
@@ -92,55 +128,8 @@ def delay_requests(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataF
 
 
 def _decide(requests: DataFrame, slices: Slices, clock: str, limit: RateLimit) -> DataFrame:
-    quota, window = limit.max_requests, limit.window_seconds * MICROS
-
-    def advance(recent: list[int] | None, times: pa.Array) -> list[int]:
-        return _admissions(times.to_numpy(), recent, quota, window)[1][-quota:]
-
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def quota_in_use(times: pa.Array, states: pa.Array) -> pa.Array:
-        counts = [
-            _quota_in_use(row.values.to_numpy(), recent, quota, window)
-            for row, recent in zip(times, states.to_pylist())
-        ]
-        return pa.array(counts, pa.list_(pa.int32()))
-
-    packed = slices.pack(requests.withColumn("micros", F.unix_micros(clock)), "client_id")
-    packed = packed.withColumn("times", once(F.col("rows.micros")))
-    entered = slices.with_entry_state(
-        packed, "client_id", _since_last_pause(F.col("times"), window), advance, T.ArrayType(T.LongType())
+    decided = with_outcome(requests, slices, "client_id", F.unix_micros(clock), limit)
+    in_window = F.col("outcome").cast("int")
+    return decided.select(
+        *requests.columns, in_window.alias("in_window"), (in_window < limit.max_requests).alias("admitted")
     )
-    counted = entered.withColumn("in_window", quota_in_use("times", "state"))
-    decided = counted.select("client_id", F.inline(F.arrays_zip("rows", "in_window")))
-    return decided.select("client_id", "rows.*", "in_window").select(
-        *requests.columns, "in_window", (F.col("in_window") < quota).alias("admitted")
-    )
-
-
-def _since_last_pause(times: Column, window: int) -> Column:
-    """Drop the times before the last pause of a whole window, which frees all quota."""
-    pauses = F.transform(times, lambda at, i: F.when(at - F.get(times, i - 1) >= window, i))
-    return F.slice(times, F.coalesce(F.array_max(pauses), F.lit(1)), F.size(times))
-
-
-def _admissions(
-    times: np.ndarray, recent: list[int] | None, quota: int, window: int
-) -> tuple[list[int], list[int]]:
-    """Return the admitted positions in sorted ``times``, and all admitted times after ``recent``."""
-    positions, admitted = [], list(recent or ())
-    at = 0
-    while at < len(times):
-        if len(admitted) >= quota and times[at] < admitted[-quota] + window:
-            at = int(times.searchsorted(admitted[-quota] + window))
-        else:
-            positions.append(at)
-            admitted.append(int(times[at]))
-            at += 1
-    return positions, admitted
-
-
-def _quota_in_use(times: np.ndarray, recent: list[int] | None, quota: int, window: int) -> np.ndarray:
-    positions, admitted = _admissions(times, recent, quota, window)
-    granted = len(recent or ()) + np.searchsorted(positions, np.arange(len(times)))
-    expired = np.searchsorted(admitted, times - window, side="right")
-    return (granted - expired).astype(np.int32)

@@ -88,7 +88,7 @@ def ingest_latency(stored: DataFrame) -> DataFrame:
 def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Tell for each key in the topic whether the table has it the ``same``, ``differs`` or is ``missing`` it."""
     values = F.struct("price", "volume")
-    in_topic = keyed(topic_trades(decode_records(records))).groupBy(*_KEY).agg(
+    in_topic = keyed(topic_trades(decode_records(records))).groupBy("trade_timestamp", "symbol").agg(
         F.max_by(values, F.struct(*POSITION, "pos")).alias("topic")
     )
     status = F.when(F.isnull("stored"), "missing").when(F.col("stored") == F.col("topic"), "same")

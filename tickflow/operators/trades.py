@@ -49,7 +49,7 @@ def last_write_wins(trade_log: DataFrame) -> DataFrame:
     trades = each_once(keyed(trade_log), "symbol", "trade_timestamp", "price", "volume", "conditions")
     winner = F.max_by(F.struct("seq", "price", "volume", "conditions"), "seq")
     return (
-        trades.groupBy("symbol", "trade_timestamp")
+        trades.groupBy("trade_timestamp", "symbol")
         .agg(winner.alias("winner"), F.count("*").alias("writes"))
         .select("symbol", "trade_timestamp", "winner.*", "writes")
     )

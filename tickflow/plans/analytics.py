@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.operators import averages, bars, clipping, correlations, markets, prices
 from tickflow.plans.runs import LEADING_SYMBOL, Run
 from tickflow.sources.dataset import Dataset
+from tickflow.workspace import store
 
 MAIN_QUOTE_ASSET = "NUMR"
 
@@ -12,7 +13,7 @@ MAIN_QUOTE_ASSET = "NUMR"
 def candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bars of a minute, five minutes, an hour and a day to a table, and return it."""
     built = bars.candles(Dataset(spark, data_dir).read("stored_trades"))
-    return Run.new(spark, "candles").store("candles", built, "width_seconds")
+    return store(built, Run.new(spark, "candles").path("candles"), "width_seconds")
 
 
 def chart_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tickflow.schemas.avro_schema import envelope_schema
 from tickflow.sources.dataset import Dataset
 from tickflow.sources.topics import POSITION, FolderTopic
 from tickflow.tables.quarantine import dead_letters_table, rejected_frames_table
-from tickflow.workspace import materialize
+from tickflow.workspace import materialize, store
 
 
 def encode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +65,12 @@ def frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salvage into a folder the usable trades of the frames that the producer drops whole."""
     recovered = messages.recover_trades(Dataset(spark, data_dir).read("feed_frames"), envelope_schema())
-    return Run.new(spark, "recover_rejected_frames").store("trades", recovered).drop("received_at", "conditions")
+    return store(recovered, Run.new(spark, "recover_rejected_frames").path("trades")).drop("received_at", "conditions")
 
 
 def coerce_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build typed trades from the frames without validation, with defaults for absent keys."""
-    return messages.coerce_trades(Dataset(spark, data_dir).read("feed_frames"))
+    return messages.coerce_trades(Dataset(spark, data_dir).read("feed_frames"), envelope_schema())
 
 
 def message_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tickflow.operators import estimates
 from tickflow.plans.runs import Run
 from tickflow.sources.dataset import Dataset
 from tickflow.streaming.sequential import scores_table, start_anomaly_scores
+from tickflow.workspace import store
 
 TRAINED_UNTIL = datetime(2025, 3, 5, tzinfo=UTC)
 
@@ -26,7 +27,8 @@ def approx_common_trade_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly sketches of the raw trades' table keys, and estimate hours, days and the total."""
     sketches = estimates.hourly_key_sketches(Dataset(spark, data_dir).read("trade_log"))
-    return estimates.distinct_keys_by_period(Run.new(spark, "approx_distinct_keys").store("sketches", sketches))
+    stored = store(sketches, Run.new(spark, "approx_distinct_keys").path("sketches"))
+    return estimates.distinct_keys_by_period(stored)
 
 
 def sample_trades(spark: SparkSession, data_dir: str) -> DataFrame:

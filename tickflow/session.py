@@ -5,22 +5,30 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's default encoding of timestamps in Parquet has no statistics, so time filters skip nothing.
+STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Open a session that shows times in UTC. Cluster settings come from ``spark-submit``."""
+
+def open_session(app_name: str) -> SparkSession:
+    """Return the active session, or open one that shows times in UTC.
+
+    Cluster settings, such as ``spark.checkpoint.dir``, come from ``spark-submit``.
+    """
     builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager
-def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a ``with`` block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -29,6 +29,7 @@ def start_ingest(
     *,
     schema_path: str | None = None,
     subscriptions: str | None = None,
+    fail_fast: bool = False,
     run: int = 1,
 ) -> StreamingQuery:
     """Decode the topic and upsert its trades by symbol and trade time.
@@ -39,6 +40,7 @@ def start_ingest(
     Args:
         schema_path: The message schema; by default the bundled one.
         subscriptions: A subscriptions table, read again for every batch, that limits the symbols.
+        fail_fast: End the job at a payload that does not decode, before its batch is written.
         run: A number for this run of the job, stored with every row that it writes.
     """
     require(topic=topic, table=table, quarantine=quarantine, progress=progress)
@@ -48,6 +50,8 @@ def start_ingest(
 
     def ingest(records: DataFrame, _batch_id: int) -> None:
         with cached(decode_records(records, schema)) as decoded:
+            if fail_fast and (corrupt := decoded.where(F.isnull("envelope")).select(*POSITION).first()):
+                raise ValueError(f"the payload at {corrupt} does not decode")
             trades = topic_trades(decoded)
             if subscriptions:
                 trades = only_symbols(trades, read_table(spark, "subscriptions", subscriptions))

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.session import temporary_setting
+from tickflow.session import temporary_settings
 from tickflow.settings import require, require_positive
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several writes. Parts lost with an executor are computed again."""
     # Without this a cached shuffle keeps all its partitions, and a small batch writes a file each.
     setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    with temporary_setting(rows.sparkSession, setting, "true"):
+    with temporary_settings(rows.sparkSession, {setting: "true"}):
         rows.persist()
     try:
         yield rows

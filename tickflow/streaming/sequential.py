@@ -29,16 +29,16 @@ def alerts_table(location: str) -> InsertOnlyTable:
 
 
 def start_alerts(
-    trade_log: DataFrame, table: InsertOnlyTable, progress: Progress, threshold: float = alerts.THRESHOLD
+    trade_log: DataFrame, table: InsertOnlyTable, progress: Progress, move: alerts.PriceMove = alerts.PriceMove()
 ) -> StreamingQuery:
-    """Append to an :func:`alerts_table` whenever a price is ``threshold`` from its last alert."""
+    """Append to an :func:`alerts_table` whenever a price has made the ``move`` since its last alert."""
     anchors = state.state_table(
         f"{progress.checkpoint}/anchors", "symbol string, seq bigint, price double", ("symbol",)
     )
 
     def update(trades: DataFrame, batch_id: int) -> None:
         rows = _after(state.load(anchors, trades, batch_id), trades)
-        with cached(alerts.anchor_trades(rows, threshold, ("is_new", "seq")).where("is_new")) as moves:
+        with cached(alerts.anchor_trades(rows, move, ("is_new", "seq")).where("is_new")) as moves:
             table.insert_new(moves.where(F.isnotnull("anchor_price")))
             newest = moves.groupBy("symbol").agg(F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price"))
             state.save(anchors, newest, batch_id)

@@ -63,7 +63,7 @@ class CatalogTable(KeyedTable):
     def _definitions(self, location: str) -> list[str]:
         name, namespace = self.catalog_name, self.catalog_name.partition(".")[0]
         parent = location.rpartition("/")[0]
-        key = ", ".join((self.date_column, *self.key))
+        key = ", ".join((*self.selective_key(), self.date_column))
         order = ", ".join([*(f"{column} DESC" for column in self.version), *filter(None, [self.written_at])])
         return [
             f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_text(parent)}",

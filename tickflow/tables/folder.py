@@ -10,9 +10,9 @@ date, and readers use the highest. A table has one writer at a time.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,14 @@ from pyspark.sql import types as T
 from tickflow import filesystem
 from tickflow.functions.columns import all_of, any_of
 from tickflow.functions.times import DAY, HOUR, MICROS, period_number, utc_date
-from tickflow.session import temporary_setting
+from tickflow.session import STANDARD_TIMESTAMPS, temporary_settings
 from tickflow.settings import require
 
 BASE = "base"
 CHANGES = "changes"
 EPOCH = date(1970, 1, 1)
 _MAX_TIME_RANGES = 32
+_OPEN_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,7 @@ class FolderTable:
             one key. Without it all rows are filed under the epoch's date.
         date_column: The name of the date folders.
         indexed: Columns that get a Bloom filter, for reads by exact value.
+        clustered: Whether every write sorts its files by key. Compaction always does.
     """
 
     location: str
@@ -64,6 +66,7 @@ class FolderTable:
     time_column: str | None = None
     date_column: str = "date"
     indexed: tuple[str, ...] = ()
+    clustered: bool = False
 
     def __post_init__(self) -> None:
         require(table_location=self.location)
@@ -102,10 +105,15 @@ class FolderTable:
         """Read every row in the current files, also those that later writes replaced."""
         return self.scan(spark, self.partitions(spark))
 
-    def read(self, spark: SparkSession, days: Collection[date] | None = None) -> DataFrame:
-        """Read the table's rows, or only those of some dates."""
-        partitions = [part for part in self.partitions(spark) if days is None or part.day in days]
-        return self.read_partitions(spark, partitions)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Read the table's rows."""
+        return self.read_partitions(spark, self.partitions(spark))
+
+    def read_between(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
+        """Read the rows from ``start`` to just before ``end``, without listing other dates' files."""
+        first, last = start.astimezone(UTC).date(), end.astimezone(UTC).date()
+        rows = self.read_partitions(spark, [part for part in self.partitions(spark) if first <= part.day <= last])
+        return rows.where((F.col(self.time_column) >= start) & (F.col(self.time_column) < end))
 
     def read_partitions(self, spark: SparkSession, partitions: list[Partition]) -> DataFrame:
         """Read the table's rows in the given partitions."""
@@ -147,25 +155,29 @@ class FolderTable:
             "generation": F.coalesce(generation, F.lit(0)),
             "layer": layer,
         }
-        self.write_files(rows, self.location, folders)
+        self.write_files(rows, self.location, folders, sort=self.clustered)
 
     def day_of_row(self) -> Column:
         """Return the date under which a row is filed."""
         return utc_date(self.time_column) if self.time_column else F.lit(EPOCH)
 
+    def selective_key(self) -> list[str]:
+        """Return the key with its last column first, which tells rows apart soonest in a sort."""
+        return list(reversed(self.key))
+
     def file_order(self) -> list[Column]:
         """Return the order of rows in a file: by key, with time running newest first."""
         return [F.desc(name) if name == self.time_column else F.asc(name) for name in self.key]
 
-    def write_files(self, rows: DataFrame, location: str, folders: dict[str, Column]) -> None:
+    def write_files(self, rows: DataFrame, location: str, folders: dict[str, Column], sort: bool) -> None:
         """Write rows in the table's format below ``location``, partitioned by ``folders``."""
-        declared = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
-        ordered = declared.withColumns(folders).sortWithinPartitions(*folders, *self.file_order())
-        writer = self._with_indexes(ordered.write.mode("append").partitionBy(*folders))
-        # The default encoding of timestamps has no statistics, so time filters could skip nothing.
-        setting = "spark.sql.parquet.outputTimestampType"
-        with temporary_setting(rows.sparkSession, setting, "TIMESTAMP_MICROS"):
-            writer.parquet(location)
+        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema)).withColumns(folders)
+        if sort:
+            rows = rows.sortWithinPartitions(*folders, *self.file_order())
+        # With a few files open at once, Spark need not sort unordered rows by folder.
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": "0" if sort else str(_OPEN_FILES_PER_TASK)}
+        with temporary_settings(rows.sparkSession, STANDARD_TIMESTAMPS | open_files):
+            self._with_indexes(rows.write.mode("append").partitionBy(*folders)).parquet(location)
 
     def _with_indexes(self, writer: DataFrameWriter) -> DataFrameWriter:
         for name in self.indexed:
@@ -175,7 +187,7 @@ class FolderTable:
     def join_by_key(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         """Semi or anti join on the table's key, in which null equals null."""
         keys = right.select(*(F.col(name).alias(f"other_{name}") for name in self.key))
-        same_key = all_of(F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.key)
+        same_key = all_of(F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.selective_key())
         return left.join(keys, same_key, how)
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.tables.folder import FolderTable, Partition
@@ -45,14 +45,26 @@ class KeyedTable(FolderTable):
         versions = self.scan_near(keys)
         if visible is not None:
             versions = versions.where(visible)
-        return self.resolve(self.join_by_key(versions, keys, "left_semi"))
+        return self.resolve(self.join_by_key(versions, keys.select(*self.key).distinct(), "left_semi"))
+
+    def find(self, spark: SparkSession, column: str, value: object) -> DataFrame:
+        """Read the rows with a value in an indexed column.
+
+        The Bloom filters lead to the keys that ever had the value, and only those are resolved.
+        """
+        has_value = F.col(column) == value
+        return self.lookup(self.versions(spark).where(has_value)).where(has_value)
+
+    def same_key(self) -> WindowSpec:
+        """Return a window over the versions of one key."""
+        return Window.partitionBy(*self.selective_key())
 
     def _highest_versions(self, rows: DataFrame) -> DataFrame:
         order = [F.desc(name) for name in self.version]
         if self.written_at:
             order.append(F.asc(self.written_at))
         # Spark applies this limit before the shuffle too, so a hot key sends one row per task.
-        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(*order))
+        rank = F.row_number().over(self.same_key().orderBy(*order))
         return rows.withColumn("version_rank", rank).where("version_rank = 1").drop("version_rank")
 
     def _present(self, rows: DataFrame) -> DataFrame:

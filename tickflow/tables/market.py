@@ -56,6 +56,7 @@ def trades_table(location: str, catalog_name: str | None = None) -> CatalogTable
         time_column="trade_timestamp",
         date_column="trade_date",
         indexed=("uuid",),
+        clustered=True,
         version=TRADE_VERSION,
         written_at="ingest_timestamp",
     )
@@ -78,6 +79,7 @@ def averages_table(location: str, catalog_name: str | None = None) -> CatalogTab
         key=AVERAGE_KEY,
         time_column="window_start",
         date_column="window_date",
+        clustered=True,
         version=("batch_id",),
         written_at="ingest_timestamp",
     )

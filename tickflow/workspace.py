@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import filesystem
+from tickflow.session import STANDARD_TIMESTAMPS, temporary_settings
 from tickflow.settings import SettingError
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,14 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return location
 
 
+def store(frame: DataFrame, location: str, *partition_by: str) -> DataFrame:
+    """Write ``frame`` as a new plain Parquet table and return a scan of that table."""
+    spark = frame.sparkSession
+    with temporary_settings(spark, STANDARD_TIMESTAMPS):
+        frame.write.parquet(location, partitionBy=list(partition_by))
+    return spark.read.schema(frame.schema).parquet(location).select(*frame.columns)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of that table.
 
@@ -43,5 +52,4 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     scratch = f"{shared_folder(spark)}/tickflow/scratch-{uuid.uuid4().hex}"
     filesystem.make_scratch_folder(spark, scratch)
-    frame.write.mode("append").parquet(scratch)
-    return spark.read.schema(frame.schema).parquet(scratch)
+    return store(frame, f"{scratch}/rows")
