@@ -45,7 +45,7 @@ def _messages(data: str) -> Iterator[tuple[dict, str, list | None]]:
         yield position, encoding, wire.elements(document)
 
 
-def _ticks(data: str) -> list[dict]:
+def ticks(data: str) -> list[dict]:
     trades = read_rows(data, "stored_trades", "symbol", "trade_timestamp")
     return [trade for trade in trades if trade["price"] is not None and isfinite(trade["price"]) and trade["price"] > 0]
 
@@ -240,6 +240,21 @@ def stream_consumer_metrics(data: str) -> Iterator[dict]:
     yield dict(messages_processed=ok + failed, errors=failed, rejected=rejected, valid_trades=valid)
 
 
+def metrics_at_commits(data: str) -> Iterator[dict]:
+    statuses = {(row["partition_id"], row["msg_offset"]): row["status"] for row in message_status(data)}
+    log = read_rows(data, "consumer_log", "processed_at", "log_id")
+    for rows in grouped(log, lambda row: (row["group_name"], row["partition_id"])).values():
+        messages, errors, seconds = 0, 0, 0.0
+        for row in rows:
+            status = statuses.get((row["partition_id"], row["msg_offset"]), "rejected")
+            if status != "rejected":
+                messages, errors = messages + 1, errors + (status == "failed")
+                seconds += row["duration_s"] if row["duration_s"] and isfinite(row["duration_s"]) else 0
+            if row["did_commit"]:
+                figures = dict(messages_processed=messages, errors=errors, mean_seconds=seconds / max(1, messages))
+                yield _pick(row, "log_id", "group_name", "partition_id") | figures
+
+
 def topic_dead_letters(data: str) -> Iterator[dict]:
     for position, encoding, elements in _messages(data):
         if elements is None:
@@ -249,6 +264,14 @@ def topic_dead_letters(data: str) -> Iterator[dict]:
                 yield dict(position, pos=pos, reason=fault[0], field_name=fault[1])
 
 
+def format_trades(data: str) -> Iterator[dict]:
+    for row in read_rows(data, "trade_log", "seq"):
+        if None not in (row["price"], row["volume"], row["trade_ms"]):
+            codes = ", ".join(code for code in row["conditions"] if code is not None) if row["conditions"] else "None"
+            line = "Trade(symbol='{symbol}', price={price}, volume={volume}, timestamp={trade_ms}, conditions={codes})"
+            yield dict(seq=row["seq"], conditions_text=codes, log_line=line.format(**row, codes=codes))
+
+
 def upsert_trades(data: str) -> Iterable[dict]:
     table, incoming = _stored_table(data, outcome="kept"), {}
     for row in read_rows(data, "trade_log", "seq"):
@@ -297,7 +320,7 @@ def stream_price_alerts(data: str) -> Iterator[dict]:
 
 
 def price_ema(data: str) -> Iterator[dict]:
-    closes = {(t["symbol"], t["trade_timestamp"].replace(second=0, microsecond=0)): t["price"] for t in _ticks(data)}
+    closes = {(t["symbol"], t["trade_timestamp"].replace(second=0, microsecond=0)): t["price"] for t in ticks(data)}
     fast, slow = {}, {}
     for (symbol, minute), close in closes.items():
         fast[symbol] = 2 / 13 * close + 11 / 13 * fast.get(symbol, close)
@@ -306,7 +329,7 @@ def price_ema(data: str) -> Iterator[dict]:
 
 
 def clipped_reference_prices(data: str) -> Iterator[dict]:
-    for (symbol, day), trades in grouped(_ticks(data), lambda t: (t["symbol"], t["trade_timestamp"].date())).items():
+    for (symbol, day), trades in grouped(ticks(data), lambda t: (t["symbol"], t["trade_timestamp"].date())).items():
         kept = [trade["price"] for trade in trades]
         for rounds in count():
             mean, deviation = statistics.mean(kept), statistics.stdev(kept) if len(kept) > 1 else 0.0
@@ -319,7 +342,7 @@ def clipped_reference_prices(data: str) -> Iterator[dict]:
 
 def conversion_rates(data: str) -> Iterator[dict]:
     instruments = read_rows(data, "instruments", "symbol")
-    for day, trades in grouped(_ticks(data), lambda trade: trade["trade_timestamp"].date()).items():
+    for day, trades in grouped(ticks(data), lambda trade: trade["trade_timestamp"].date()).items():
         closes, rates = {trade["symbol"]: trade["price"] for trade in trades}, {"NUMR": 1.0}
         for hops in count(1):
             found = {}

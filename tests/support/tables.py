@@ -1,8 +1,10 @@
 """Writing small tables and comparing results, with rows as dictionaries."""
 
+import io
 import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -92,6 +94,12 @@ def run_sql(data_dir: str, statement: str) -> list[dict]:
         return pa.table(connection.sql(statement)).to_pylist()
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | Iterable[dict]) -> list[dict]:
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 

@@ -1,11 +1,12 @@
 """Every query with a fixed result, against its SQL statement or a plain-Python version."""
 
+import json
 import re
 
 import pytest
 
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows, rows_of, run_sql
+from tests.support.tables import assert_same_rows, plan_of, rows_of, run_sql
 from tickflow.plans.index import named_queries, sql_statements
 
 QUERIES = named_queries()
@@ -21,6 +22,7 @@ def check_query(spark, name, data_dir):
     expected = rows_of(run_sql(data_dir, STATEMENTS[name]) if name in STATEMENTS else getattr(brute_force, name)(data_dir))
     assert expected, "the data set does not exercise this query"
     result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
     actual = rows_of(result)
     for generated in (set(GENERATED) & set(result.columns)) - expected[0].keys():
         values = [row.pop(generated) for row in actual]
@@ -45,5 +47,17 @@ def test_on_empty_tables(spark, empty_data, name):
     assert len(rows_of(QUERIES[name](spark, empty_data))) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+def test_json_lines_read_back_as_the_decoded_envelopes(spark, awkward_data):
+    def read_back(row):
+        text = row.pop("json_text")
+        document = json.loads(text)
+        assert "\n" not in text and list(document) == ["data", "type"] and document["type"] == row["msg_type"]
+        assert [list(trade) for trade in document["data"]] == [list("cpstv")] * row.pop("trade_count")
+        return dict(row, decoded=True, trades=[dict(t, p=float(t["p"]), v=float(t["v"])) for t in document["data"]])
+
+    expected = (row for row in brute_force.decode_topic_envelopes(awkward_data) if row["decoded"])
+    assert_same_rows(map(read_back, rows_of(QUERIES["topic_to_json"](spark, awkward_data))), expected)
+
+
 def test_every_statement_belongs_to_a_query():
     assert STATEMENTS.keys() <= QUERIES.keys()
