@@ -1,7 +1,6 @@
 """Upserts, once-only inserts, compaction, the catalog and the batch jobs on the market tables."""
 
 import uuid
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -68,12 +67,6 @@ def test_an_upsert_leaves_every_stored_file_in_place(spark, table):
     assert column(table.read(spark), "price", "trade_timestamp") == [None]
 
 
-def test_adding_the_id_to_the_key_keeps_every_trade(spark, table):
-    lossless = replace(table, key=(*table.key, "uuid"))
-    lossless.upsert(streamed(spark, (1, 0, 10.0), (2, 0, 11.0), (2, 0, 11.0)))
-    assert column(lossless.read(spark), "price", "source_offset") == [10.0, 11.0]
-
-
 def test_a_replaced_id_is_no_longer_found(spark, table):
     table.upsert(streamed(spark, (1, 0, 10.0)))
     table.upsert(streamed(spark, (2, 0, 11.0)))

@@ -26,6 +26,15 @@ def encode_avro(message: ColumnOrName, schema: AvroSchema) -> Column:
     return encode.asNondeterministic()(message)
 
 
+def leading_count(payload: ColumnOrName) -> Column:
+    """Return the length of the array that a payload of :func:`encode_avro` begins with, undecoded."""
+    zigzag = F.lit(0).cast("bigint")
+    for place in (5, 4, 3, 2, 1):
+        group = F.conv(F.hex(F.substring(payload, place, 1)), 16, 10).try_cast("int")
+        zigzag = F.when(group < 0x80, group).otherwise(group - 0x80 + zigzag * 0x80)
+    return F.shiftright(zigzag, 1).cast("int")
+
+
 def _encode(values: pa.Array, schema: AvroSchema) -> pa.Array:
     """Return the bytes of each value. A null that no union absorbs spreads to the whole datum."""
     match kind(schema):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.functions.columns import holds
@@ -31,7 +31,7 @@ def learn_profiles(stored: DataFrame) -> DataFrame:
     The row with a null symbol describes the whole market and stands in for unknown symbols.
     """
     trades = stored.select("symbol", "price", "volume", F.unix_millis("trade_timestamp").alias("trade_ms"))
-    measured = _with_measures(trades.where(is_scorable()), ("trade_ms",))
+    measured = _with_measures(trades.where(is_scorable()), Slices.of(trades, "trade_ms"))
     usual_move = F.signum("move") * F.least(F.abs("move"), F.lit(_LARGEST_NORMAL_MOVE))
     moments = (
         F.struct(
@@ -55,7 +55,7 @@ def load_profiles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def score(trades: DataFrame, profiles: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
-    """Score distinct typed trades, each against its symbol's profile and the trades just before it.
+    """Score each typed trade once, against its symbol's profile and the trades just before it.
 
     ``move_z``, ``size_z`` and ``pace_z`` are distances from normal in standard deviations, and
     ``reason`` names the largest. ``anomaly_score`` maps that one to the range from 0 to 1, where
@@ -68,8 +68,9 @@ def score(trades: DataFrame, profiles: DataFrame, order: Sequence[str] = ("seq",
         *(F.struct(F.abs(f"{name}_z").alias("distance"), F.lit(name).alias("measure")) for name in _LEAST_SPREAD)
     )
     distance = F.coalesce(largest.distance, F.lit(0.0))
+    scorable = trades.where(is_scorable())
     scored = (
-        _with_measures(trades.where(is_scorable()), order)
+        _with_measures(scorable.distinct(), Slices.of(scorable, *order))
         .join(own, "symbol", "left")
         .withColumn("market", market)
         .withColumns(distances)
@@ -80,12 +81,21 @@ def score(trades: DataFrame, profiles: DataFrame, order: Sequence[str] = ("seq",
             largest.measure.alias("reason"),
         )
     )
-    invalid = trades.where(~is_scorable()).withColumns({"anomaly_score": F.lit(1.0), "reason": F.lit("invalid")})
+    invalid = trades.where(~is_scorable()).distinct()
+    invalid = invalid.withColumns({"anomaly_score": F.lit(1.0), "reason": F.lit("invalid")})
     both = scored.unionByName(invalid, allowMissingColumns=True)
     return both.withColumn("is_anomaly", F.col("anomaly_score") >= 0.5)
 
 
-def _with_measures(trades: DataFrame, order: Sequence[str]) -> DataFrame:
+def recent_trades(trades: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Gather in ``recent`` the last trades of each symbol, which its next ones are measured from."""
+    newest_first = Window.partitionBy("symbol").orderBy(*map(F.desc, order))
+    ranked = trades.where(is_scorable()).withColumn("age", F.dense_rank().over(newest_first))
+    recent = F.collect_set(F.struct("seq", "price", "volume", "trade_ms")).alias("recent")
+    return ranked.where(F.col("age") <= LOOKBACK).groupBy("symbol").agg(recent)
+
+
+def _with_measures(trades: DataFrame, slices: Slices) -> DataFrame:
     """Add the log price move, the log volume and the log time since the trade before.
 
     The move is taken from the nearer of the last two prices, so that the sound trade after a bad
@@ -100,7 +110,7 @@ def _with_measures(trades: DataFrame, order: Sequence[str]) -> DataFrame:
         }
 
     from_last, from_older = (F.log("price") - F.log(name) for name in ("last_price", "older_price"))
-    return Slices.of(trades, *order).neighbours(trades, ["symbol"], LOOKBACK, before).select(
+    return slices.neighbours(trades, ["symbol"], LOOKBACK, before).select(
         *trades.columns,
         F.when(F.abs(from_older) < F.abs(from_last), from_older).otherwise(from_last).alias("move"),
         F.log("volume").alias("size"),

@@ -69,6 +69,8 @@ class PriceMove:
 
     def _last_anchor(self, anchor: float, highs: list[Extreme], lows: list[Extreme]) -> float:
         """Return the anchor after a stretch of trades with these extremes, given the one before."""
+        if not highs or max(highs[0][1] / anchor - 1, 1 - lows[0][1] / anchor) < self.threshold:
+            return anchor
         rises = bisect_left(highs, True, key=lambda high: high[1] / anchor - 1 < self.threshold)
         falls = bisect_left(lows, True, key=lambda low: 1 - low[1] / anchor < self.threshold)
         alerting = highs[max(rises - 1, 0) : rises] + lows[max(falls - 1, 0) : falls]
@@ -79,10 +81,11 @@ def anchor_trades(trades: DataFrame, move: PriceMove = PriceMove(), order: Seque
     """Return the trades that become their symbol's anchor, with the anchor that they replace.
 
     These are the symbol's first trade, whose ``anchor_price`` is null, and then every alert: a
-    trade whose ``price_change`` from the anchor is a ``move``.
+    trade whose ``price_change`` from the anchor is a ``move``. The copy of a trade never is one.
     """
     trades = trades.where(F.isnotnull("symbol") & is_positive("price"))
-    decided = with_outcome(trades.distinct(), Slices.of(trades, *order), "symbol", F.col("price"), move)
+    slices = Slices.of(trades, *order)
+    decided = with_outcome(slices.uncrowded(trades), slices, "symbol", F.col("price"), move)
     anchor = F.when(~F.isnan("outcome"), F.col("outcome"))
     return decided.where(F.col("outcome") != _NO_MOVE).select(
         *trades.columns, anchor.alias("anchor_price"), (F.col("price") / anchor - 1).alias("price_change")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import is_positive
 from tickflow.functions.times import HOUR, floor_time, period_number, utc_date
+from tickflow.operators.ordered import top_per_key
 from tickflow.operators.trades import each_once, has_turnover, trade_value
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -34,9 +35,8 @@ def common_trade_sizes(trade_log: DataFrame, count: int = 5) -> DataFrame:
     usable = trade_log.where(F.isnotnull("symbol") & is_positive("volume"))
     sizes = each_once(usable, "symbol", "volume").groupBy("symbol", "volume").count()
     totals = sizes.groupBy("symbol").agg(F.sum("count").alias("trade_count"))
-    by_count = Window.partitionBy("symbol").orderBy(F.desc("count"), "volume")
-    ranked = sizes.withColumn("size_rank", F.row_number().over(by_count))
-    return ranked.where(F.col("size_rank") <= count).join(totals, "symbol").select(
+    ranked = top_per_key(sizes, ["symbol"], [F.desc("count"), "volume"], count, "size_rank")
+    return ranked.join(totals, "symbol").select(
         "symbol", "size_rank", "trade_count", "volume", F.col("count").alias("estimated_count")
     )
 
@@ -68,8 +68,7 @@ def sample_trades(stored: DataFrame, size: int = 50, seed: int = 0) -> DataFrame
     The draw takes the lowest hashes of the ids, so it is the same in every run and input order.
     Each task sends at most ``size`` rows per symbol.
     """
-    by_hash = Window.partitionBy("symbol").orderBy(F.xxhash64(F.lit(seed), "uuid"), "uuid")
-    drawn = stored.withColumn("draw", F.row_number().over(by_hash)).where(F.col("draw") <= size)
+    drawn = top_per_key(stored, ["symbol"], [F.xxhash64(F.lit(seed), "uuid"), "uuid"], size, "draw")
     slot = F.row_number().over(Window.partitionBy("symbol").orderBy("trade_timestamp", "uuid"))
     populations = stored.groupBy("symbol").agg(F.count("*").alias("population"))
     return (

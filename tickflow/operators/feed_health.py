@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.columns import any_of, once
 from tickflow.functions.json_values import json_type, json_type_of, members
 from tickflow.functions.times import MICROS, MINUTE, micros_between, period_number, utc_date
-from tickflow.operators.frames import data_elements, parse_frames, parse_texts, plain_envelope
+from tickflow.operators.frames import data_elements, parse_frames, parse_texts
 from tickflow.operators.ordered import Slices
 from tickflow.schemas.avro_schema import envelope_schema, kind, trade_schema
 from tickflow.workspace import materialize
@@ -56,63 +56,70 @@ def resent_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def field_census(frames: DataFrame, schema: dict) -> DataFrame:
-    """Count per day the keys and value types in messages and their trades, and mark unknown keys."""
-    records = {"message": schema, "trade": trade_schema(schema)}
-    typed = {"message": F.array("envelope"), "trade": F.col("envelope.data")}
-    loose = {"message": F.array("document"), "trade": data_elements()}
-    tallies = F.when(
-        F.isnotnull("envelope"), F.concat(*(_typed_tallies(p, typed[p], records[p]) for p in records))
-    ).otherwise(F.concat(*(_loose_tallies(place, loose[place]) for place in records)))
+def field_census(frames: DataFrame) -> DataFrame:
+    """Count per day the keys and value types in messages and their trades, and mark unknown keys.
+
+    Frames are grouped by their shape first, as a day has few shapes and very many frames.
+    """
+    records = {"message": envelope_schema(), "trade": trade_schema(envelope_schema())}
+    plain = {(place, *field): count for place in records for field, count in _plain_counts(records[place]).items()}
+    others = F.concat(_fields("message", F.array("document")), _fields("trade", data_elements()))
+    shapes = (
+        parse_frames(frames, envelope_schema())
+        .withColumn("counts", once(F.array(*plain.values())))
+        .groupBy(utc_date("received_at").alias("received_date"), "counts", others.alias("others"))
+        .agg(F.count("*").alias("frames"), F.min("frame_id").alias("frame_id"))
+    )
+    tallies = F.concat(
+        F.array(*(_tally(_field(*field), F.col("counts")[i], 1) for i, field in enumerate(plain))),
+        F.transform("others", lambda field: _tally(field, 1, 0)),
+        F.transform(F.array_distinct("others"), lambda field: _tally(field, None, 1)),
+    )
     census = (
-        parse_frames(frames, schema)
-        .withColumn("envelope", once(plain_envelope(schema)))
-        .select("frame_id", utc_date("received_at").alias("received_date"), F.inline(tallies))
-        .groupBy("received_date", "place", "field_name", "json_type")
+        shapes.select("*", F.inline(tallies))
+        .where(~F.col("per_frame").eqNullSafe(0))
+        .groupBy("received_date", "field.place", "field.field_name", "field.json_type")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("frames").alias("frame_count"),
+            F.sum(F.col("per_frame") * F.col("frames")).alias("occurrences"),
+            F.sum(F.col("counts_frame") * F.col("frames")).alias("frame_count"),
             F.min("frame_id").alias("first_frame_id"),
         )
     )
     in_schema = any_of(
-        (F.col("place") == place) & F.col("field_name").isin([f["name"] for f in record["fields"]])
+        (F.col("place") == place) & F.col("field_name").isin([field["name"] for field in record["fields"]])
         for place, record in records.items()
     )
     return census.withColumn("in_schema", in_schema)
 
 
-def _tally(place: str, name: Column | str, type_name: Column | str, count: Column, frames: Column) -> Column:
-    return F.struct(
-        F.lit(place).alias("place"),
-        F.lit(name).alias("field_name"),
-        F.lit(type_name).alias("json_type"),
-        count.alias("occurrences"),
-        frames.alias("frames"),
-    )
+def _field(place: str, name: Column | str, type_name: Column | str) -> Column:
+    return F.struct(F.lit(place).alias("place"), F.lit(name).alias("field_name"), F.lit(type_name).alias("json_type"))
 
 
-def _typed_tallies(place: str, objects: Column, record: dict) -> Column:
-    """Tally one frame's objects that have just the record's fields, each of its type or null."""
-    counts = {}
+def _tally(field: Column, per_frame: Column | int | None, counts_frame: int) -> Column:
+    """Credit a field with occurrences in each frame of a shape, with those frames, or with both."""
+    return F.struct(field.alias("field"), F.lit(per_frame).alias("per_frame"), F.lit(counts_frame).alias("counts_frame"))
+
+
+def _plain_counts(record: dict) -> dict[tuple[str, str], Column]:
+    """Count a record's keys by JSON type in ``plain_text``, where a quoted name before a colon is a key."""
+
+    def occurrences(text: str) -> Column:
+        return F.coalesce(F.regexp_count("plain_text", F.lit(text)), F.lit(0))
+
+    counts, objects = {}, occurrences(f'"{record["fields"][0]["name"]}":')
     for field in record["fields"]:
         name, nulls = field["name"], F.lit(0)
         if kind(field["type"]) == "union":
-            counts[name, "null"] = nulls = F.size(F.filter(objects[name], F.isnull))
-        counts[name, json_type_of(field["type"])] = F.size(objects) - nulls
-    tallies = F.array(*(_tally(place, *found, count, F.lit(1)) for found, count in counts.items()))
-    return F.filter(tallies, lambda tally: tally.occurrences > 0)
+            counts[name, "null"] = nulls = occurrences(f'"{name}":null')
+        counts[name, json_type_of(field["type"])] = objects - nulls
+    return counts
 
 
-def _loose_tallies(place: str, values: Column) -> Column:
-    """Tally the objects among one frame's variants: each key as it occurs, and once for the frame."""
+def _fields(place: str, values: Column) -> Column:
+    """List the keys, with their JSON types, of all objects in an array of variants."""
 
-    def fields(value: Column) -> Column:
-        return F.map_entries(F.transform_values(members(value), lambda _, field: json_type(field)))
+    def of_object(value: Column) -> Column:
+        return F.transform(F.map_entries(members(value)), lambda e: _field(place, e.key, json_type(e.value)))
 
-    found = F.flatten(F.array_compact(F.transform(values, fields)))
-    each = F.transform(found, lambda field: _tally(place, field.key, field.value, F.lit(1), F.lit(0)))
-    distinct = F.transform(
-        F.array_distinct(found), lambda field: _tally(place, field.key, field.value, F.lit(0), F.lit(1))
-    )
-    return F.coalesce(F.concat(each, distinct), F.array())
+    return F.coalesce(F.flatten(F.array_compact(F.transform(values, of_object))), F.array())

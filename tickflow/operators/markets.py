@@ -12,6 +12,7 @@ from tickflow.functions.json_values import to_codes, with_json
 from tickflow.functions.numbers import positive_or_zero
 from tickflow.functions.times import DAY, HOUR, MINUTE, utc_date
 from tickflow.operators.bars import closes
+from tickflow.operators.ordered import top_per_key
 from tickflow.operators.trades import has_turnover, trade_value
 from tickflow.workspace import materialize
 
@@ -27,9 +28,8 @@ def top_movers(stored: DataFrame, count: int = 5) -> DataFrame:
         "close_price",
         (F.col("close_price") / F.col("open_price") - 1).alias("price_change"),
     )
-    by_move = Window.partitionBy("hour_start").orderBy(F.abs("price_change").desc(), "symbol")
-    rank = F.row_number().over(by_move).alias("mover_rank")
-    return moves.select("hour_start", rank, *moves.columns[1:]).where(F.col("mover_rank") <= count)
+    ranked = top_per_key(moves, ["hour_start"], [F.abs("price_change").desc(), "symbol"], count, "mover_rank")
+    return ranked.select("hour_start", "mover_rank", *moves.columns[1:])
 
 
 def cross_venue_spreads(stored: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -27,10 +27,14 @@ Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
 @dataclass(frozen=True, eq=False)
 class Slices:
-    """An order on rows, with the points at which it is cut."""
+    """An order on rows, with the points at which it is cut.
+
+    ``crowded`` tells that a slice's worth of rows or more share one place in the order.
+    """
 
     order: tuple[Column, ...]
-    cuts: tuple[tuple[int, ...], ...]
+    cuts: tuple[tuple[int, ...], ...] = ()
+    crowded: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, *order: ColumnOrName) -> "Slices":
@@ -44,11 +48,16 @@ class Slices:
         count = rows.count()
         slices = min(math.ceil(count / slice_rows), _MAX_SLICES)
         if slices <= 1:
-            return cls(order, ())
+            return cls(order)
         fraction = min(1.0, slices * _SAMPLES_PER_SLICE / count)
         sample = sorted(map(tuple, rows.select(*order).sample(fraction, seed=0).collect()))
         step = max(1, len(sample) // slices)
-        return cls(order, tuple(sorted(set(sample[step::step]))))
+        crowded = any(place == later for place, later in zip(sample, sample[step:]))
+        return cls(order, tuple(sorted(set(sample[step::step]))), crowded)
+
+    def uncrowded(self, rows: DataFrame) -> DataFrame:
+        """Drop copies only if they would overfill a slice, for work whose result they cannot change."""
+        return rows.distinct() if self.crowded else rows
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice: the number of cuts at or before it, found by bisection."""
@@ -125,6 +134,21 @@ class Slices:
         return Window.partitionBy(*partition).orderBy(*self.order)
 
 
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
+    """Keep the first ``count`` rows of each key, numbered from 1 in the column ``rank``.
+
+    Spark applies a limit of up to 1000 before the shuffle too, so each task sends only that many
+    rows of a hot key.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= count)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Keep the first row of each key."""
+    return top_per_key(rows, keys, order, 1, "rank_in_key").drop("rank_in_key")
+
+
 def by_trade_time(trades: DataFrame) -> Slices:
     """Slice rows by ``trade_timestamp``, oldest first."""
     return Slices.of(trades, F.unix_micros("trade_timestamp"))

@@ -2,24 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import is_positive
-from tickflow.operators.ordered import Slices, with_recency
+from tickflow.operators.ordered import Slices, top_per_key, with_recency
 
 _TRADE = ("uuid", "trade_timestamp", "price", "volume", "trade_conditions")
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def latest_trades(stored: DataFrame, count: int = 10) -> DataFrame:
-    """Return the newest trades of every symbol, ranked by ``recency`` from 1.
-
-    Spark applies the limit before the shuffle, so each task sends ``count`` rows per symbol.
-    """
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_timestamp"))
-    ranked = stored.select("symbol", F.row_number().over(newest_first).alias("recency"), *_TRADE)
-    return ranked.where(F.col("recency") <= count)
+    """Return the newest trades of every symbol, ranked by ``recency`` from 1."""
+    newest = top_per_key(stored, ["symbol"], [F.desc("trade_timestamp")], count, "recency")
+    return newest.select("symbol", "recency", *_TRADE)
 
 
 def symbol_time_range(stored: DataFrame, symbol: str, start: datetime, end: datetime) -> DataFrame:

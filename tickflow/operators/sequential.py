@@ -38,7 +38,7 @@ def with_outcome(rows: DataFrame, slices: Slices, key: str, value: Column, rule:
     """Add the ``outcome`` of a rule over each key's non-null ``value``, in the order of ``slices``."""
     labelled = slices.label(rows.withColumn("rule_input", value))
     number = labelled.schema["rule_input"].dataType
-    opened = labelled.withColumn("state", F.lit(None).cast(T.ArrayType(number)))
+    opened = labelled.withColumn("state", F.array().cast(T.ArrayType(number)))
     if slices.cuts:
         # One extra row opens each slice with its state. Its order columns are null, so it sorts first.
         opened = opened.unionByName(_entry_states(labelled, slices, key, rule), allowMissingColumns=True)
@@ -50,7 +50,7 @@ def with_outcome(rows: DataFrame, slices: Slices, key: str, value: Column, rule:
             values = table["rule_input"].drop_null().to_numpy()
             rows_before = np.concatenate([[0], np.cumsum(is_row.to_numpy())])[starts]
             outcomes = [
-                rule.decide(np.array(state or (), values.dtype), part)
+                rule.decide(np.array(state, values.dtype), part)
                 for state, part in zip(table["state"].take(starts).to_pylist(), np.split(values, rows_before[1:]))
             ]
             decided = table.select(columns).filter(is_row)

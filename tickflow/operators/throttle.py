@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import MICROS
-from tickflow.operators.ordered import Slices
+from tickflow.operators.ordered import Slices, top_per_key
 from tickflow.operators.sequential import with_outcome
 from tickflow.settings import require_positive
 
@@ -95,9 +95,8 @@ def quota_history(decisions: DataFrame, limit: RateLimit) -> DataFrame:
 
     These are the last admissions and, if it came after them, the last refusal.
     """
-    newest_first = Window.partitionBy("client_id", "admitted").orderBy(F.desc("decided_at"))
-    ranked = decisions.withColumn("age", F.row_number().over(newest_first))
-    clients = ranked.where(F.col("age") <= limit.max_requests).groupBy("client_id").agg(
+    newest = top_per_key(decisions, ["client_id", "admitted"], [F.desc("decided_at")], limit.max_requests, "age")
+    clients = newest.groupBy("client_id").agg(
         F.collect_list(F.when(F.col("admitted"), F.col("decided_at"))).alias("history"),
         F.max("decided_at").alias("clock"),
     )

@@ -20,8 +20,9 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     def previous(window: WindowSpec) -> dict[str, Column]:
         return {"below": F.lag("msg_offset").over(window), "before_at": F.lag("produced_at").over(window)}
 
-    present = records.select(*POSITION, "produced_at").distinct()
-    pairs = Slices.of(records, "msg_offset").neighbours(present, ["partition_id"], 1, previous)
+    slices = Slices.of(records, "msg_offset")
+    present = slices.uncrowded(records.select(*POSITION, "produced_at"))
+    pairs = slices.neighbours(present, ["partition_id"], 1, previous)
     return pairs.where(F.col("below") + 1 < F.col("msg_offset")).select(
         "partition_id",
         (F.col("below") + 1).alias("first_missing"),

@@ -43,10 +43,11 @@ def quality_profile(trade_log: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def late_trades(trade_log: DataFrame, tolerance_ms: int = 15_000) -> DataFrame:
     """Return the trades that arrived after a trade of their symbol more than the tolerance newer."""
-    trades = each_once(trade_log.where(has_key()), "symbol", "trade_ms")
-    seen = Slices.of(trade_log, "seq").running(trades, ["symbol"], newest_seen_ms=(F.max, "trade_ms"))
+    trades = trade_log.where(has_key()).select("seq", "symbol", "trade_ms")
+    slices = Slices.of(trades, "seq")
+    seen = slices.running(slices.uncrowded(trades), ["symbol"], newest_seen_ms=(F.max, "trade_ms"))
     behind = seen.withColumn("behind_ms", F.col("newest_seen_ms") - F.col("trade_ms"))
-    return behind.where(F.col("behind_ms") > tolerance_ms)
+    return behind.where(F.col("behind_ms") > tolerance_ms).distinct()
 
 
 def overwrite_loss(trade_log: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.columns import ColumnOrName, as_column
 from tickflow.functions.ids import stable_uuid
 from tickflow.functions.log_lines import conditions_text, trade_line
 from tickflow.functions.numbers import is_finite, is_positive
 from tickflow.functions.times import from_epoch_ms, in_calendar, utc_date
+from tickflow.operators.ordered import first_per_key
 
 
 def has_key() -> Column:
@@ -60,29 +60,26 @@ def table_rows(
     *,
     source: Column,
     precedence: int,
-    offset: ColumnOrName,
-    partition: ColumnOrName | None = None,
-    pos: ColumnOrName | None = None,
+    offset: str,
+    partition: str | None = None,
+    pos: str | None = None,
     run: int = 0,
 ) -> DataFrame:
-    """Shape the typed trades that have a key as rows of the trades table.
+    """Turn typed trades into rows of the trades table, keeping the last one of each key.
 
-    A trade's place in its ``source`` gives it its id and ranks it among the trades of its key, so
-    that a replay yields the same ids and the same winners.
+    A trade's place in its ``source`` ranks it among the trades of its key and gives it its id, so
+    a replay yields the same winners and the same ids.
     """
-    place = {
-        "source_partition": F.lit(0) if partition is None else as_column(partition),
-        "source_offset": as_column(offset),
-        "source_pos": F.lit(0) if pos is None else as_column(pos),
-    }
-    return keyed(trades).withColumns(
+    places = {"source_partition": partition, "source_offset": offset, "source_pos": pos}
+    placed = keyed(trades).withColumns({name: F.col(given) if given else F.lit(0) for name, given in places.items()})
+    winners = first_per_key(placed, ["trade_timestamp", "symbol"], [F.desc(name) for name in places])
+    return winners.withColumns(
         {
-            "uuid": stable_uuid("trade", source, *place.values()),
+            "uuid": stable_uuid("trade", source, *places),
             "trade_conditions": F.to_json("conditions"),
             "ingest_timestamp": F.current_timestamp(),
             "precedence": F.lit(int(precedence)),
             "written_by": F.lit(run),
-            **place,
         }
     )
 

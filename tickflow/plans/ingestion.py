@@ -5,11 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.avro_decoding import decode_avro
+from tickflow.functions.avro_encoding import leading_count
 from tickflow.operators.reads import latest_trades
 from tickflow.operators.topic_health import archive_manifest
 from tickflow.plans.runs import Run
-from tickflow.schemas.avro_schema import envelope_schema
 from tickflow.sources.dataset import Dataset
 from tickflow.sources.frames import FrameSource
 from tickflow.sources.topics import FolderTopic, records_table
@@ -33,7 +32,7 @@ def publish_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     start_producer(spark, frames, topic, run.path("quarantine"), run.progress).awaitTermination()
     return topic.read(spark).select(
         F.col("msg_offset").alias("frame_id"),
-        F.size(decode_avro("payload", envelope_schema())["data"]).alias("trade_count"),
+        leading_count("payload").alias("trade_count"),
         F.lower(F.hex("payload")).alias("payload_hex"),
     )
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import consumer_health, feed_health, subscriptions, throttle, topic_health, trade_health
-from tickflow.schemas.avro_schema import envelope_schema
 from tickflow.sources.dataset import Dataset
 
 
@@ -19,7 +18,7 @@ def resent_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the keys and value types that the feed sends, to see changes before they hurt."""
-    return feed_health.field_census(Dataset(spark, data_dir).read("feed_frames"), envelope_schema())
+    return feed_health.field_census(Dataset(spark, data_dir).read("feed_frames"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Their state is the few earlier rows per key that still matter. Each batch is pro
 rows in front, by the same operators as in batch jobs, so a hot key is split within a batch too.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -97,17 +97,12 @@ def start_anomaly_scores(
     """Score every trade into a :func:`scores_table`, against the profiles saved at ``profiles``."""
     columns = "symbol string, recent array<struct<seq: bigint, price: double, volume: double, trade_ms: bigint>>"
     last_trades = state.state_table(f"{progress.checkpoint}/last_trades", columns, ("symbol",))
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("is_new"), F.desc("seq"))
 
     def update(trades: DataFrame, batch_id: int) -> None:
-        earlier = state.load(last_trades, trades, batch_id).select("symbol", F.inline("recent"))
-        with cached(_after(earlier, trades).distinct()) as rows:
-            scores = anomalies.score(rows, anomalies.load_profiles(rows.sparkSession, profiles), ("is_new", "seq"))
-            table.insert_new(scores.where("is_new"), times=rows)
-            ranked = rows.where(anomalies.is_scorable()).withColumn("age", F.row_number().over(newest_first))
-            recent = F.collect_list(F.struct("seq", "price", "volume", "trade_ms")).alias("recent")
-            kept = ranked.where(F.col("age") <= anomalies.LOOKBACK).groupBy("symbol").agg(recent)
-            state.save(last_trades, kept, batch_id)
+        rows = _after(state.load(last_trades, trades, batch_id).select("symbol", F.inline("recent")), trades)
+        scores = anomalies.score(rows, anomalies.load_profiles(rows.sparkSession, profiles), ("is_new", "seq"))
+        table.insert_new(scores.where("is_new"), times=trades)
+        state.save(last_trades, anomalies.recent_trades(rows, ("is_new", "seq")), batch_id)
 
     return state.for_each_new(trade_log.drop("conditions"), state.LOGGED_TRADE, update, progress)
 

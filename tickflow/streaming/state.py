@@ -94,7 +94,7 @@ def save(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
     is_due = table.time_column is None and (batch_id + 1) % COMPACT_EVERY_BATCHES == 0
     if is_due and table.versions(spark).where(F.col("batch_id") == batch_id).isEmpty():
         compact(spark, table)
-    table.append(rows.withColumn("batch_id", F.lit(batch_id)))
+    table.upsert(rows.withColumn("batch_id", F.lit(batch_id)))
 
 
 @contextmanager

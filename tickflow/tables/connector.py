@@ -4,10 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickflow.settings import require
-from tickflow.tables.market import TRADE_COLUMNS, TRADE_KEY, TRADE_VERSION
+from tickflow.tables.market import TRADE_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -27,10 +26,8 @@ class ConnectorTrades:
         """Do nothing: the table and its key are defined in the store."""
 
     def upsert(self, rows: DataFrame) -> None:
-        """Write one row per key, with only the columns that the outside table declares."""
-        winner = F.max_by(F.struct(*TRADE_COLUMNS), F.struct(*TRADE_VERSION))
-        winners = rows.groupBy(*TRADE_KEY).agg(winner.alias("winner")).select("winner.*")
-        winners.write.format(self.format).options(**self.options).mode("append").save()
+        """Write rows, at most one per key, with only the columns that the outside table declares."""
+        rows.select(*TRADE_COLUMNS).write.format(self.format).options(**self.options).mode("append").save()
 
 
 def cassandra_trades(keyspace: str, table: str = "trades") -> ConnectorTrades:

@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.operators.ordered import first_per_key
 from tickflow.tables.folder import FolderTable, Partition
 
 
@@ -26,8 +27,8 @@ class KeyedTable(FolderTable):
     deleted: str | None = None
 
     def upsert(self, rows: DataFrame) -> None:
-        """Write rows, of which several may share a key."""
-        self.append(self._highest_versions(rows))
+        """Write rows, at most one per key. Each replaces any stored row of a lower version."""
+        self.append(rows)
 
     def read_partitions(self, spark: SparkSession, partitions: list[Partition]) -> DataFrame:
         """Read one row per key. Only dates that changed since their base layer are shuffled."""
@@ -38,7 +39,8 @@ class KeyedTable(FolderTable):
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """Reduce scanned versions to the rows that a reader sees."""
-        return self._present(self._highest_versions(versions))
+        order = [F.desc(name) for name in self.version] + ([F.asc(self.written_at)] if self.written_at else [])
+        return self._present(first_per_key(versions, self.selective_key(), order))
 
     def lookup(self, keys: DataFrame, visible: Column | None = None) -> DataFrame:
         """Read the stored rows of some keys, counting only the versions that are ``visible``."""
@@ -55,17 +57,5 @@ class KeyedTable(FolderTable):
         has_value = F.col(column) == value
         return self.lookup(self.versions(spark).where(has_value)).where(has_value)
 
-    def same_key(self) -> WindowSpec:
-        """Return a window over the versions of one key."""
-        return Window.partitionBy(*self.selective_key())
-
-    def _highest_versions(self, rows: DataFrame) -> DataFrame:
-        order = [F.desc(name) for name in self.version]
-        if self.written_at:
-            order.append(F.asc(self.written_at))
-        # Spark applies this limit before the shuffle too, so a hot key sends one row per task.
-        rank = F.row_number().over(self.same_key().orderBy(*order))
-        return rows.withColumn("version_rank", rank).where("version_rank = 1").drop("version_rank")
-
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(self.deleted)) if self.deleted else rows
