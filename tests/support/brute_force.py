@@ -61,7 +61,8 @@ def _write(table: dict, trades: Iterable[dict], **extra: object) -> None:
 
 def _stored_table(data: str, **extra: object) -> dict:
     names = ("symbol", "trade_timestamp", "price", "volume", "trade_conditions")
-    return {(row["symbol"], row["trade_timestamp"]): _pick(row, *names) | extra for row in read_rows(data, "stored_trades")}
+    rows = read_rows(data, "stored_trades")
+    return {(row["symbol"], row["trade_timestamp"]): _pick(row, *names) | extra for row in rows}
 
 
 def conforming_frames(data: str) -> Iterator[dict]:
@@ -79,11 +80,12 @@ def publish_frames(data: str) -> Iterator[dict]:
 
 def frame_rejects(data: str) -> Iterator[dict]:
     for frame, document in _frames(data):
-        if not wire.conforms(document):
-            complete = isinstance(document, dict) and {"data", "type"} <= document.keys()
-            reason = "malformed_json" if document is wire.MALFORMED else "schema_mismatch" if complete else "missing_field"
-            bad = [pos for pos, element in enumerate(wire.elements(document) or ()) if not wire.is_strict_trade(element)]
-            yield dict(frame_id=frame["frame_id"], reason=reason, bad_trades=len(bad), first_bad_pos=min(bad, default=None))
+        if wire.conforms(document):
+            continue
+        complete = isinstance(document, dict) and {"data", "type"} <= document.keys()
+        reason = "malformed_json" if document is wire.MALFORMED else "schema_mismatch" if complete else "missing_field"
+        bad = [pos for pos, element in enumerate(wire.elements(document) or ()) if not wire.is_strict_trade(element)]
+        yield dict(frame_id=frame["frame_id"], reason=reason, bad_trades=len(bad), first_bad_pos=min(bad, default=None))
 
 
 def recover_rejected_frames(data: str) -> Iterator[dict]:
@@ -125,7 +127,8 @@ def schema_drift(data: str) -> Iterator[dict]:
     known = {"message": {"data", "type"}, "trade": set("cpstv")}
     for (day, place, name, json_type), ids in seen.items():
         counts = dict(occurrences=len(ids), frame_count=len(set(ids)), first_frame_id=min(ids))
-        yield dict(counts, received_date=day, place=place, field_name=name, json_type=json_type, in_schema=name in known[place])
+        field = dict(place=place, field_name=name, json_type=json_type, in_schema=name in known[place])
+        yield dict(counts, received_date=day, **field)
 
 
 def feed_to_table(data: str) -> Iterable[dict]:
@@ -135,6 +138,17 @@ def feed_to_table(data: str) -> Iterable[dict]:
     return table.values()
 
 
+def feed_funnel(data: str) -> Iterator[dict]:
+    symbols = {row["symbol"] for row in read_rows(data, "subscriptions")}
+    table = grouped(feed_to_table(data), lambda row: row["symbol"])
+    published = (trade for frame in conforming_frames(data) for trade in frame["trades"])
+    for symbol, trades in grouped(published, lambda trade: trade["s"]).items():
+        passed = trades if symbol in symbols else []
+        bad_time, stored = sum(_timestamp(trade["t"]) is None for trade in passed), len(table[symbol])
+        fates = dict(bad_time=bad_time, overwritten=len(passed) - bad_time - stored, stored=stored)
+        yield dict(fates, symbol=symbol, published=len(trades), unsubscribed=len(trades) - len(passed))
+
+
 def latest_feed_trades(data: str) -> Iterator[dict]:
     newest_first = sorted(feed_to_table(data), key=lambda row: row["trade_timestamp"], reverse=True)
     for trades in grouped(newest_first, lambda row: row["symbol"]).values():
@@ -159,7 +173,8 @@ def flatten_envelopes(data: str) -> Iterator[dict]:
 
 def decode_topic_envelopes(data: str) -> Iterator[dict]:
     for position, _, envelope in _records(data):
-        yield dict(position, decoded=bool(envelope), msg_type=envelope and envelope["type"], trades=wire.elements(envelope))
+        msg_type = envelope and envelope["type"]
+        yield dict(position, decoded=bool(envelope), msg_type=msg_type, trades=wire.elements(envelope))
 
 
 def ingest_trade_stream(data: str) -> Iterable[dict]:
@@ -180,7 +195,7 @@ def resume_trade_stream(data: str) -> Iterable[dict]:
 def tail_topic_from_latest(data: str) -> Iterator[dict]:
     records = list(_records(data))
     started_at = datetime(2025, 3, 5, tzinfo=UTC)
-    ends = {record["partition_id"]: record["msg_offset"] for _, record, _ in records if record["produced_at"] < started_at}
+    ends = {row["partition_id"]: row["msg_offset"] for _, row, _ in records if row["produced_at"] < started_at}
     for position, record, envelope in records:
         if envelope and record["msg_offset"] > ends.get(record["partition_id"], float("-inf")):
             for pos, trade in enumerate(envelope["data"]):
@@ -201,7 +216,8 @@ def reconcile_topic_with_table(data: str) -> Iterator[dict]:
 
 def topic_throughput(data: str) -> Iterator[dict]:
     records = [dict(record, envelope=envelope) for _, record, envelope in _records(data)]
-    for hour, in_hour in grouped(records, lambda r: r["produced_at"].replace(minute=0, second=0, microsecond=0)).items():
+    hours = grouped(records, lambda r: r["produced_at"].replace(minute=0, second=0, microsecond=0))
+    for hour, in_hour in hours.items():
         for partition, rows in grouped(in_hour, lambda r: r["partition_id"]).items():
             sizes = [len(row["payload"] or b"") for row in rows]
             trades = [len(row["envelope"]["data"]) for row in rows if row["envelope"]]
@@ -230,7 +246,8 @@ def message_status(data: str) -> Iterator[dict]:
     for position, encoding, elements in _messages(data):
         valid = [not wire.fault(element) for element in elements or ()]
         status = "rejected" if elements is None else "ok" if all(valid) else "failed"
-        yield dict(position, encoding=encoding, status=status, valid_trades=sum(valid), invalid_trades=valid.count(False))
+        counts = dict(valid_trades=valid.count(True), invalid_trades=valid.count(False))
+        yield dict(position, encoding=encoding, status=status, **counts)
 
 
 def stream_consumer_metrics(data: str) -> Iterator[dict]:
@@ -258,7 +275,8 @@ def metrics_at_commits(data: str) -> Iterator[dict]:
 def topic_dead_letters(data: str) -> Iterator[dict]:
     for position, encoding, elements in _messages(data):
         if elements is None:
-            yield dict(position, pos=-1, reason="undecodable" if encoding == "none" else "invalid_message", field_name=None)
+            reason = "undecodable" if encoding == "none" else "invalid_message"
+            yield dict(position, pos=-1, reason=reason, field_name=None)
         for pos, element in enumerate(elements or ()):
             if fault := wire.fault(element):
                 yield dict(position, pos=pos, reason=fault[0], field_name=fault[1])
@@ -275,7 +293,8 @@ def format_trades(data: str) -> Iterator[dict]:
 def upsert_trades(data: str) -> Iterable[dict]:
     table, incoming = _stored_table(data, outcome="kept"), {}
     for row in read_rows(data, "trade_log", "seq"):
-        _write(incoming, [dict(s=row["symbol"], p=row["price"], v=row["volume"], t=row["trade_ms"], c=row["conditions"])])
+        trade = dict(s=row["symbol"], p=row["price"], v=row["volume"], t=row["trade_ms"], c=row["conditions"])
+        _write(incoming, [trade])
     merged = {key: dict(row, outcome="replaced" if key in table else "inserted") for key, row in incoming.items()}
     return (table | merged).values()
 
@@ -314,9 +333,9 @@ def stream_price_alerts(data: str) -> Iterator[dict]:
         symbol, price = row["symbol"], row["price"]
         if None not in (symbol, price) and isfinite(price) and price > 0:
             anchor = anchors.setdefault(symbol, price)
-            if abs(price / anchor - 1) >= 0.01:
+            if abs(change := price / anchor - 1) >= 0.01:
                 anchors[symbol] = price
-                yield dict(seq=row["seq"], symbol=symbol, price=price, anchor_price=anchor, price_change=price / anchor - 1)
+                yield dict(seq=row["seq"], symbol=symbol, price=price, anchor_price=anchor, price_change=change)
 
 
 def price_ema(data: str) -> Iterator[dict]:
@@ -337,7 +356,8 @@ def clipped_reference_prices(data: str) -> Iterator[dict]:
             if len(kept) == before:
                 break
         counts = dict(kept_trades=len(kept), removed_trades=len(trades) - len(kept), rounds=rounds)
-        yield dict(counts, symbol=symbol, trade_date=day, reference_price=mean, low_price=min(kept), high_price=max(kept))
+        prices = dict(reference_price=mean, low_price=min(kept), high_price=max(kept))
+        yield dict(counts, symbol=symbol, trade_date=day, **prices)
 
 
 def conversion_rates(data: str) -> Iterator[dict]:

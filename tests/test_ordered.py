@@ -91,10 +91,11 @@ def decided_in_slices(rule, slices):
     return np.concatenate(outcomes)
 
 
-def walks(steps):
+@st.composite
+def walks(draw, steps):
     """Draw a random walk, cut into slices."""
-    pieces = st.lists(st.lists(st.sampled_from(steps), min_size=1, max_size=30), min_size=1, max_size=6)
-    return pieces.map(lambda parts: np.split(np.cumsum(sum(parts, [])), np.cumsum([len(p) for p in parts[:-1]], dtype=int)))
+    parts = draw(st.lists(st.lists(st.sampled_from(steps), min_size=1, max_size=30), min_size=1, max_size=6))
+    return np.split(np.cumsum(np.concatenate(parts)), np.cumsum([len(part) for part in parts])[:-1])
 
 
 @settings(max_examples=400, deadline=None, database=None)

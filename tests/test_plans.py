@@ -3,9 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support.tables import plan_of
+from tests.support.tables import EPOCH, at, plan_of, rows_of
+from tickflow.operators import ranges, reads
+from tickflow.operators.trades import has_turnover
 from tickflow.plans import analytics, conversion, estimation, lookups, monitoring, storage
+from tickflow.session import temporary_settings
+from tickflow.sources.dataset import Dataset
+from tickflow.workspace import materialize
 
 
 def test_a_range_read_pushes_symbol_and_times_to_the_scan(spark, sample_data):
@@ -36,5 +42,26 @@ def test_no_window_takes_all_trades_of_a_symbol(spark, awkward_data, small_slice
     assert windows and all("slice_number" in window for window in windows)
 
 
+@pytest.mark.parametrize(
+    ("answer", "joins"), [(reads.trades_by_id, 1), (reads.prices_as_of, 1), (ranges.range_summaries, 2)]
+)
+def test_a_lookup_that_is_asked_very_often_is_split_over_tasks(spark, sample_data, answer, joins):
+    stored = Dataset(spark, sample_data).read("stored_trades")
+    trade = rows_of(stored.where(has_turnover()).limit(1))[0]
+    asked = dict(uuid=trade["uuid"], symbol=trade["symbol"], from_time=EPOCH, to_time=at(10**6))
+    same_lookups = spark.range(50_000).toDF("lookup_id").withColumns({name: F.lit(v) for name, v in asked.items()})
+    as_if_large = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with temporary_settings(spark, as_if_large):
+        answers = answer(materialize(same_lookups), stored)
+        assert answers.toArrow().num_rows == 50_000
+        assert plan_of(answers).split("== Initial Plan ==")[0].count("skew=true") == joins
+
+
 def test_a_table_that_was_written_once_is_read_without_a_shuffle(spark, awkward_data):
     assert "Exchange" not in plan_of(storage.running_averages_15s(spark, awkward_data))

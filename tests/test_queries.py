@@ -19,7 +19,8 @@ ROWS_WITHOUT_INPUT = {"create_trade_tables": 11, "processing_time_metrics": 1, "
 
 def check_query(spark, name, data_dir):
     """Compare a query's rows, of whose new ids and clock times only the form is known."""
-    expected = rows_of(run_sql(data_dir, STATEMENTS[name]) if name in STATEMENTS else getattr(brute_force, name)(data_dir))
+    statement = STATEMENTS.get(name)
+    expected = run_sql(data_dir, statement) if statement else list(getattr(brute_force, name)(data_dir))
     assert expected, "the data set does not exercise this query"
     result = QUERIES[name](spark, data_dir)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))

@@ -94,14 +94,14 @@ def test_a_failed_publish_is_retried_and_then_left_for_the_next_start(
 
 def test_a_broker_is_not_sent_the_frames_of_earlier_batches(spark, tmp_path, monkeypatch, quarantine, progress):
     sent = []
-    monkeypatch.setattr(KafkaTopic, "publish", lambda _, messages: sent.extend(column(messages, "sequence", "sequence")))
+    monkeypatch.setattr(KafkaTopic, "publish", lambda _, batch: sent.extend(column(batch, "sequence", "sequence")))
     for frame_ids in ((1, 2, 2), (2, 3)):
         source = capture(tmp_path, *frame_ids)
         start_producer(spark, source, KafkaTopic("unused:9092", "trades"), quarantine, progress).awaitTermination()
     assert sent == [1, 2, 3]
 
 
-def test_text_captures_are_published_line_by_line_in_the_order_of_their_files(spark, tmp_path, out, quarantine, progress):
+def test_text_captures_are_published_line_by_line_in_file_order(spark, tmp_path, out, quarantine, progress):
     (folder := tmp_path / "capture").mkdir()
     (folder / "frames-10.txt").write_text(FRAME_TEXT)
     (folder / "frames-9.txt").write_bytes(f'{FRAME_TEXT}\r\n{{"type":"ping"}}\n{FRAME_TEXT}\n'.encode())

@@ -92,6 +92,15 @@ def test_an_insert_compares_only_with_the_dates_it_touches(spark, tmp_path):
     assert column(table.read(spark), "seq", "seq") == [*range(60), *range(60, 96, 2)]
 
 
+def test_a_batch_does_not_open_the_changes_of_other_hours(spark, tmp_path):
+    table = lossless_table(str(tmp_path))
+    batches = [frame(spark, "trade_log", [dict(seq=hour, received_at=at(hour * 3600))]) for hour in range(4)]
+    for batch in batches:
+        table.insert_new(batch)
+    opened = {Path(name).parent.name for name in table.scan_near(batches[2]).inputFiles()}
+    assert opened == {"layer=base", "layer=changes-02h"}
+
+
 def test_compaction_keeps_the_rows_and_leaves_sorted_indexed_files(spark, data, table, tmp_path):
     maintenance.load_trades(table, data.read("stored_trades"))
     maintenance.merge_trades(table, data.read("trade_log"), unkeyed_trades_table(str(tmp_path / "quarantine")))
@@ -103,7 +112,8 @@ def test_compaction_keeps_the_rows_and_leaves_sorted_indexed_files(spark, data,
     assert superseded and all(Path(folder).is_dir() for folder in superseded)
     assert compact(spark, table) == []
     for name in files(table) - old_files:
-        order = [(row["symbol"], -row["trade_timestamp"].timestamp()) for row in pq.ParquetFile(name).read().to_pylist()]
+        rows = pq.ParquetFile(name).read().to_pylist()
+        order = [(row["symbol"], -row["trade_timestamp"].timestamp()) for row in rows]
         assert order == sorted(order)
         excluded = duckdb.execute("FROM parquet_bloom_probe(?, 'uuid', 'no such id')", [str(name)]).fetchall()
         assert all(row[2] for row in excluded)

@@ -42,8 +42,10 @@ def find(spark: SparkSession, location: str, pattern: str) -> list[str]:
     literal = re.sub(r"([\\{}\[\]*?])", r"\\\1", location)
     system, path = _resolve(spark, f"{literal}/{pattern}")
     depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in system.globStatus(path) or ())
-    return ["/".join(name.split("/")[-depth:]) for name in found]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(path))
+    # Joined in the JVM, any number of names costs a single call.
+    found = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n") if paths else ""
+    return ["/".join(name.split("/")[-depth:]) for name in found.splitlines()]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

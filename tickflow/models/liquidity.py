@@ -14,10 +14,10 @@ _SYMBOLS_PER_TASK = 100_000
 _DECIMALS = 8
 
 
-def liquidity_classes(stored: DataFrame, classes: int = 4, starts: int = 2) -> DataFrame:
+def liquidity_classes(stored: DataFrame, classes: int = 4, seed: int = 0) -> DataFrame:
     """Assign each symbol a ``cluster_id`` by k-means on its two standardised features.
 
-    The best of several seeded ``starts`` is kept. Class 0 trades least often.
+    Class 0 trades least often, and the same ``seed`` gives the same classes.
     """
     symbols = materialize(
         stored.where(has_turnover())
@@ -42,8 +42,7 @@ def liquidity_classes(stored: DataFrame, classes: int = 4, starts: int = 2) -> D
         .sortWithinPartitions("symbol")
         .withColumn("features", array_to_vector(F.array(*scaled)))
     )
-    models = (KMeans(k=classes, seed=seed, maxIter=100, tol=1e-3).fit(points) for seed in range(starts))
-    model = min(models, key=lambda model: model.summary.trainingCost)
+    model = KMeans(k=classes, seed=seed, maxIter=100, tol=1e-3).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     ranks = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*symbols.columns, ranks[F.col("prediction")].alias("cluster_id"))

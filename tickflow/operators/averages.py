@@ -64,16 +64,15 @@ def with_lateness(trade_log: DataFrame, grace_seconds: int = GRACE_SECONDS) -> D
 
 def late_windows(trade_log: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
     """Return the full sums of every window that has a late trade, with its ``late_trades``."""
-    marked = with_lateness(trade_log, grace_seconds)
-    affected = marked.join(marked.where("is_late").select(*_WINDOW).distinct(), list(_WINDOW))
     return (
-        each_once(affected, *_WINDOW, "price", "volume", "is_late")
+        each_once(with_lateness(trade_log, grace_seconds), *_WINDOW, "price", "volume", "is_late")
         .groupBy(*_WINDOW)
         .agg(
             F.count("*").alias("trade_count"),
             F.sum(trade_value()).alias("value_sum"),
             F.count_if("is_late").alias("late_trades"),
         )
+        .where("late_trades > 0")
     )
 
 

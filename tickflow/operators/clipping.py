@@ -41,6 +41,7 @@ def clipped_prices(
     if large.isEmpty():
         outcomes = _clip_within_tasks(levels, deviations)
     else:
+        large = materialize(large)
         small_days = _clip_within_tasks(levels.join(large, _DAY, "left_anti"), deviations)
         large_days = _clip_across_tasks(levels.join(large, _DAY, "left_semi"), deviations)
         outcomes = small_days.unionByName(large_days)
@@ -102,7 +103,7 @@ def _moments(levels: DataFrame) -> DataFrame:
         (F.sum(F.col("price") * F.col("trades")) / count).alias("reference_price")
     )
     squares = F.sum(F.col("trades") * F.pow(F.col("price") - F.col("reference_price"), 2))
-    return levels.join(means, _DAY).groupBy(*_DAY, "reference_price").agg(
+    return levels.join(materialize(means), _DAY).groupBy(*_DAY, "reference_price").agg(
         count.alias("kept_trades"),
         F.min("price").alias("low_price"),
         F.max("price").alias("high_price"),

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.columns import holds
 from tickflow.functions.numbers import finite_or_zero
-from tickflow.functions.times import DAY, MICROS, micros_between, period_number, plus_seconds
+from tickflow.functions.times import DAY, HOUR, MICROS, floor_time, micros_between, period_number, plus_seconds
+from tickflow.operators.delays import delay_percentiles
+from tickflow.operators.joins import join_hot_keys
 from tickflow.operators.messages import message_status, read_messages
 from tickflow.operators.ordered import Slices
 from tickflow.sources.topics import POSITION
@@ -57,6 +59,14 @@ def consumer_lag(log: DataFrame, records: DataFrame, retention_seconds: int = DA
     )
 
 
+def consumer_delays(log: DataFrame, records: DataFrame) -> DataFrame:
+    """Report exact percentiles of the time until a group first handles a record, per hour of production."""
+    first_handlings = log.groupBy("group_name", *POSITION).agg(F.min("processed_at").alias("processed_at"))
+    handled = first_handlings.join(records.select(*POSITION, "produced_at").distinct(), ["msg_offset", "partition_id"])
+    hourly = handled.withColumn("hour_start", floor_time("produced_at", HOUR))
+    return delay_percentiles(hourly, ["group_name", "hour_start"], "produced_at", "processed_at", "record_count")
+
+
 def reprocessed_records(log: DataFrame) -> DataFrame:
     """Return the records that a group handled more than once, with the time the repeats took."""
     handlings = _handlings(log, "group_name", *POSITION, "processed_at")
@@ -93,10 +103,9 @@ def metrics_at_commits(log: DataFrame, records: DataFrame) -> DataFrame:
 
     Only handlings of records that are messages count, and a message with a bad trade is one error.
     """
-    statuses = message_status(read_messages(records)).where("status != 'rejected'")
-    handlings = _handlings(log, "group_name", *POSITION, "processed_at", "did_commit").join(
-        statuses.select(*POSITION, "status"), list(POSITION), "left"
-    )
+    statuses = message_status(read_messages(records)).where("status != 'rejected'").select(*POSITION, "status")
+    logged = _handlings(log, "group_name", *POSITION, "processed_at", "did_commit")
+    handlings = join_hot_keys(logged, statuses, ["msg_offset", "partition_id"], "left")
     counted = F.isnotnull("status")
     totals = Slices.of(log, F.unix_micros("processed_at"), "log_id").running(
         handlings,

@@ -134,7 +134,9 @@ class Slices:
         return Window.partitionBy(*partition).orderBy(*self.order)
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+) -> DataFrame:
     """Keep the first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark applies a limit of up to 1000 before the shuffle too, so each task sends only that many

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.columns import once
 from tickflow.functions.numbers import is_positive
-from tickflow.functions.times import DAY, MINUTE, utc_date
+from tickflow.functions.times import DAY, HOUR, MICROS, MINUTE, floor_time, micros_between, plus_seconds, utc_date
 from tickflow.operators.bars import closes
 from tickflow.operators.ordered import by_trade_time
 from tickflow.operators.trades import has_turnover, trade_value
@@ -31,6 +31,24 @@ def running_vwap(stored: DataFrame) -> DataFrame:
     return totals.select(*_TICK, "day_volume", (F.col("turnover") / F.col("day_volume")).alias("vwap"))
 
 
+def time_weighted_prices(stored: DataFrame, seconds: int = HOUR) -> DataFrame:
+    """Average each symbol's price over the time that it stood, from a period's first trade to its end.
+
+    Unlike a mean over trades, this is not drawn toward a burst of trades at one price.
+    """
+    trades = ticks(stored)
+    held = by_trade_time(trades).neighbours(
+        trades, ["symbol"], 1, lambda window: {"replaced_at": F.lead("trade_timestamp").over(window)}
+    )
+    start = floor_time("trade_timestamp", seconds)
+    micros = micros_between("trade_timestamp", F.least("replaced_at", plus_seconds(start, seconds)))
+    return held.groupBy("symbol", start.alias("period_start")).agg(
+        F.count("*").alias("trade_count"),
+        (F.sum(micros) / MICROS).alias("covered_seconds"),
+        (F.sum(F.col("price") * micros) / F.sum(micros)).alias("twap"),
+    )
+
+
 def max_drawdown(stored: DataFrame) -> DataFrame:
     """Find each symbol's deepest fall from an earlier peak; ties go to the earliest trade."""
     trades = ticks(stored)

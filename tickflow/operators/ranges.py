@@ -9,6 +9,7 @@ blocks of each size.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.operators.joins import join_hot_keys
 from tickflow.operators.ordered import Slices
 from tickflow.operators.trades import has_turnover
 from tickflow.workspace import materialize
@@ -31,12 +32,12 @@ def range_summaries(lookups: DataFrame, stored: DataFrame) -> DataFrame:
     bounds = ranges.select("lookup_id", "symbol", F.explode(F.array("start", "end")).alias("at"))
     segments = materialize(_segments(bounds, stored))
     spans = (
-        bounds.join(segments, ["symbol", "at"])
+        bounds.join(segments, ["at", "symbol"])
         .groupBy("lookup_id", "symbol")
         .agg(F.min("segment").alias("first"), F.max("segment").alias("end"))
     )
     needed = spans.select("lookup_id", "symbol", F.inline(_cover(F.col("first"), F.col("end"))))
-    totals = needed.join(_blocks(segments), ["symbol", "level", "block"]).groupBy("lookup_id")
+    totals = join_hot_keys(needed, _blocks(segments), ["block", "level", "symbol"]).groupBy("lookup_id")
     answers = lookups.select("lookup_id").join(totals.agg(*_totals()), "lookup_id", "left")
     return answers.fillna({"trade_count": 0, "total_volume": 0.0})
 
@@ -60,11 +61,10 @@ def _segments(bounds: DataFrame, stored: DataFrame) -> DataFrame:
         F.col("price").alias("low_price"),
         F.col("price").alias("high_price"),
     )
-    cuts = bounds.select("symbol", "at", F.lit(0).alias("trade_count")).distinct()
-    timeline = trades.unionByName(cuts, allowMissingColumns=True)
-    numbered = Slices.of(trades, "at", "trade_count").running(
-        timeline, ["symbol"], segment=(F.sum, 1 - F.col("trade_count"))
-    )
+    cuts = bounds.select("symbol", "at", F.lit(0).alias("trade_count"))
+    timeline = trades.unionByName(cuts.distinct(), allowMissingColumns=True)
+    slices = Slices.of(trades.select(*cuts.columns).union(cuts), "at", "trade_count")
+    numbered = slices.running(timeline, ["symbol"], segment=(F.sum, 1 - F.col("trade_count")))
     grouped = numbered.where("segment > 0").groupBy("symbol", "segment")
     return grouped.agg(F.min("at").alias("at"), *_totals())
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import is_positive
+from tickflow.operators.joins import join_hot_keys
 from tickflow.operators.ordered import Slices, top_per_key, with_recency
 
 _TRADE = ("uuid", "trade_timestamp", "price", "volume", "trade_conditions")
@@ -41,7 +42,7 @@ def trades_by_id(lookups: DataFrame, stored: DataFrame) -> DataFrame:
         "lookup_id", F.translate("uuid", _ASCII_UPPER, _ASCII_UPPER.lower()).alias("uuid")
     )
     matches = stored.join(asked.select("uuid").distinct(), "uuid", "left_semi")
-    return asked.join(matches, "uuid", "left").select(
+    return join_hot_keys(asked, matches, ["uuid"], "left").select(
         "lookup_id", F.isnotnull("symbol").alias("found"), "symbol", "trade_timestamp", "price", "volume"
     )
 
@@ -58,9 +59,9 @@ def prices_as_of(lookups: DataFrame, stored: DataFrame) -> DataFrame:
         F.lit(0).alias("is_moment"),
         F.struct("trade_timestamp", "uuid", "price").alias("trade"),
     )
-    moments = lookups.select("symbol", "to_time", F.lit(1).alias("is_moment")).dropna().distinct()
-    timeline = trades.unionByName(moments, allowMissingColumns=True)
-    slices = Slices.of(trades, F.unix_micros("to_time"), "is_moment")
+    moments = lookups.select("symbol", "to_time", F.lit(1).alias("is_moment")).dropna()
+    timeline = trades.unionByName(moments.distinct(), allowMissingColumns=True)
+    slices = Slices.of(trades.drop("trade").union(moments), F.unix_micros("to_time"), "is_moment")
     answers = slices.running(timeline, ["symbol"], trade=(F.max, "trade")).where("is_moment = 1")
     asked = lookups.select("lookup_id", "symbol", "to_time")
     return asked.join(answers, ["symbol", "to_time"], "left").select(

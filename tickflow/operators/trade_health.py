@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from tickflow.functions.columns import holds
 from tickflow.functions.numbers import is_positive, positive_or_zero
 from tickflow.functions.times import DAY, HOUR, floor_time, from_epoch_ms, plus_seconds, utc_date
+from tickflow.operators.delays import delay_percentiles
 from tickflow.operators.envelopes import decode_records, topic_trades
 from tickflow.operators.ordered import Slices
 from tickflow.operators.trades import each_once, has_key, keyed
 from tickflow.sources.topics import POSITION
-from tickflow.workspace import materialize
 
 _KEY = ["symbol", "trade_timestamp"]
-_PERCENTILES = (50, 95, 99)
 
 
 def quality_profile(trade_log: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -66,24 +65,9 @@ def overwrite_loss(trade_log: DataFrame) -> DataFrame:
 
 
 def ingest_latency(stored: DataFrame) -> DataFrame:
-    """Report exact nearest-rank percentiles of the delay from trade to storage, per hour.
-
-    Trades are counted per millisecond of delay, and the percentiles are read off the running count.
-    """
-    latency = F.unix_millis("ingest_timestamp") - F.unix_millis("trade_timestamp")
-    hour = floor_time("ingest_timestamp", HOUR).alias("hour_start")
-    histogram = materialize(stored.groupBy(hour, latency.alias("latency")).count())
-    hours = histogram.groupBy("hour_start").agg(F.sum("count").alias("trade_count"))
-    ranked = Slices.of(histogram, "latency").running(histogram, ["hour_start"], rank=(F.sum, "count"))
-    percentiles = (
-        F.min(F.when(F.col("rank") * 100 >= F.col("trade_count") * percent, F.col("latency"))).alias(f"p{percent}_ms")
-        for percent in _PERCENTILES
-    )
-    return ranked.join(hours, "hour_start").groupBy("hour_start", "trade_count").agg(
-        F.sum(F.when(F.col("latency") < 0, F.col("count")).otherwise(0)).alias("negative_count"),
-        *percentiles,
-        F.max("latency").alias("max_ms"),
-    )
+    """Report exact percentiles of the delay from trade to storage, per hour of storage."""
+    hourly = stored.withColumn("hour_start", floor_time("ingest_timestamp", HOUR))
+    return delay_percentiles(hourly, ["hour_start"], "trade_timestamp", "ingest_timestamp", "trade_count")
 
 
 def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.running_vwap(Dataset(spark, data_dir).read("stored_trades"))
 
 
+def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average each symbol's price per hour over the time that each price stood."""
+    return prices.time_weighted_prices(Dataset(spark, data_dir).read("stored_trades"))
+
+
 def trailing_average_15s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every raw trade the mean of price times volume over the 15 seconds that end with it."""
     return averages.trailing_averages(Dataset(spark, data_dir).read("trade_log"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import consumer_health, feed_health, subscriptions, throttle, topic_health, trade_health
+from tickflow.operators import census, consumer_health, feed_health, subscriptions, throttle, topic_health, trade_health
 from tickflow.sources.dataset import Dataset
 
 
@@ -11,6 +11,12 @@ def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.silences(Dataset(spark, data_dir).read("feed_frames"))
 
 
+def feed_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per symbol how many published trades reach the table, and why the others do not."""
+    data = Dataset(spark, data_dir)
+    return feed_health.trade_funnel(data.read("feed_frames"), data.read("subscriptions"))
+
+
 def resent_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trade frames that the feed sent again, whose trades would count twice."""
     return feed_health.resent_frames(Dataset(spark, data_dir).read("feed_frames"))
@@ -18,7 +24,7 @@ def resent_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the keys and value types that the feed sends, to see changes before they hurt."""
-    return feed_health.field_census(Dataset(spark, data_dir).read("feed_frames"))
+    return census.field_census(Dataset(spark, data_dir).read("feed_frames"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +49,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer_health.consumer_lag(data.read("consumer_log"), data.read("topic_records"))
 
 
+def consumer_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report exact hourly percentiles of the time that each group takes to get to a record."""
+    data = Dataset(spark, data_dir)
+    return consumer_health.consumer_delays(data.read("consumer_log"), data.read("topic_records"))
+
+
 def reprocessed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records that a group handled more than once, and the time that this wasted."""
     return consumer_health.reprocessed_records(Dataset(spark, data_dir).read("consumer_log"))

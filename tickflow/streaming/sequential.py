@@ -65,7 +65,7 @@ def start_throttle(
 ) -> StreamingQuery:
     """Decide each request as it arrives, and append the decision to a :func:`decisions_table`."""
     quotas = state.state_table(
-        f"{progress.checkpoint}/quotas", "client_id bigint, history array<timestamp>", ("client_id",)
+        f"{progress.checkpoint}/quotas", "client_id bigint, history array<timestamp>", ("client_id",), null_keys=True
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:

@@ -44,7 +44,8 @@ def for_each_new(
 ) -> StreamingQuery:
     """Start a query that hands ``handle`` only the rows that no earlier batch had.
 
-    Copies within one batch are left to the handler, which can drop them after it has pruned columns.
+    The first batch has nothing to be compared with and is handed on as it is, so the handler must
+    allow for copies within a batch.
     """
     ids = ", ".join(f"{name} bigint" for name in identity.key)
     ledger = FolderTable(
@@ -55,14 +56,18 @@ def for_each_new(
     )
 
     def handle_new(batch: DataFrame, batch_id: int) -> None:
-        seen = ledger.scan_near(batch).where(F.col("batch_id") < batch_id)
-        handle(ledger.join_by_key(batch, seen, "left_anti"), batch_id)
+        if batch_id == 0:
+            handle(batch, batch_id)
+        else:
+            seen = ledger.scan_near(batch).where(F.col("batch_id") < batch_id).select(*identity.key).distinct()
+            with cached(ledger.join_by_key(batch.dropDuplicates(list(identity.key)), seen, "left_anti")) as new:
+                handle(new, batch_id)
         ledger.append(batch.withColumn("batch_id", F.lit(batch_id)))
 
     return for_each_batch(stream, handle_new, progress)
 
 
-def state_table(location: str, columns: str, key: tuple[str, ...], **layout: str) -> KeyedTable:
+def state_table(location: str, columns: str, key: tuple[str, ...], **layout: object) -> KeyedTable:
     """Describe a keyed table whose rows are ranked by the batch that wrote them."""
     return KeyedTable(
         location=location, columns=f"{columns}, batch_id bigint", key=key, version=("batch_id",), **layout

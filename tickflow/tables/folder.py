@@ -5,13 +5,14 @@
     <location>/<date column>=<UTC date>/generation=<n>/layer=<name>/part-*.parquet
 
 Writers only ever add files, so a failed write cannot damage stored rows. The first write to a date
-is its ``base`` layer and later ones go to ``changes``. Compaction adds the next generation of a
-date, and readers use the highest. A table has one writer at a time.
+is its ``base`` layer, and later ones go to layers of changes. Compaction adds the next generation of
+a date, and readers use the highest. A table has one writer at a time.
 """
 
+import operator
 from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow import filesystem
-from tickflow.functions.columns import all_of, any_of
+from tickflow.functions.columns import any_of
 from tickflow.functions.times import DAY, HOUR, MICROS, period_number, utc_date
 from tickflow.session import STANDARD_TIMESTAMPS, temporary_settings
 from tickflow.settings import require
 
 BASE = "base"
-CHANGES = "changes"
 EPOCH = date(1970, 1, 1)
+_CHANGES = "changes"
+_HOURLY_CHANGES = "changes-%02dh"
+_HOUR_MICROS = HOUR * MICROS
 _MAX_TIME_RANGES = 32
 _OPEN_FILES_PER_TASK = 8
 
@@ -44,6 +47,13 @@ class Partition:
         """True if nothing was added since the first write or the last compaction."""
         return self.layers == (BASE,)
 
+    def limited_to(self, epoch_hours: set[int]) -> "Partition":
+        """Leave out the layers that cannot hold a row of the given hours."""
+        midnight = (self.day - EPOCH).days * 24
+        others = {_HOURLY_CHANGES % hour for hour in range(24) if midnight + hour not in epoch_hours}
+        layers = () if len(others) == 24 else tuple(layer for layer in self.layers if layer not in others)
+        return replace(self, layers=layers)
+
 
 @dataclass(frozen=True, kw_only=True)
 class FolderTable:
@@ -57,7 +67,9 @@ class FolderTable:
             one key. Without it all rows are filed under the epoch's date.
         date_column: The name of the date folders.
         indexed: Columns that get a Bloom filter, for reads by exact value.
-        clustered: Whether every write sorts its files by key. Compaction always does.
+        clustered: Set for a table that is read by key, so that every write sorts its files. Other
+            tables are mostly read around a time, and file their changes by the hour instead.
+        null_keys: Set if null is a value of the key like any other.
     """
 
     location: str
@@ -67,6 +79,7 @@ class FolderTable:
     date_column: str = "date"
     indexed: tuple[str, ...] = ()
     clustered: bool = False
+    null_keys: bool = False
 
     def __post_init__(self) -> None:
         require(table_location=self.location)
@@ -96,7 +109,7 @@ class FolderTable:
 
     def scan(self, spark: SparkSession, partitions: Iterable[Partition]) -> DataFrame:
         """Read every row in the files of the given partitions."""
-        folders = [self.folder(part.day, part.generation) for part in partitions]
+        folders = [f"{self.folder(p.day, p.generation)}/layer={layer}" for p in partitions for layer in p.layers]
         if not folders:
             return spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
         return spark.read.schema(self.columns).parquet(*folders, recursiveFileLookup=True)
@@ -122,8 +135,8 @@ class FolderTable:
     def scan_near(self, rows: DataFrame, margin_seconds: int = 0) -> DataFrame:
         """Read the files' rows around the times that ``rows`` has in the table's time column.
 
-        This keeps the cost of a micro-batch apart from the size of the table: other dates are not
-        listed, and row groups outside the batch's time ranges are skipped.
+        This keeps the cost of a micro-batch apart from the size of the table: the files of other
+        dates and hours are not listed, and row groups outside the batch's time ranges are skipped.
         """
         spark = rows.sparkSession
         partitions = self.partitions(spark)
@@ -132,14 +145,12 @@ class FolderTable:
         ranges = _time_ranges(rows, self.time_column, partitions, margin_seconds)
         if not ranges:
             return self.scan(spark, [])
-        days = [range(start // (DAY * MICROS), end // (DAY * MICROS) + 1) for start, end in ranges]
-        touched = {day for span in days for day in span}
+        hours = {hour for start, end in ranges for hour in range(start // _HOUR_MICROS, end // _HOUR_MICROS + 1)}
         within = any_of(
             F.col(self.time_column).between(*(F.timestamp_micros(F.lit(at)) for at in bounds))
             for bounds in _merge_closest(ranges, _MAX_TIME_RANGES)
         )
-        near = [part for part in partitions if (part.day - EPOCH).days in touched]
-        return self.scan(spark, near).where(within)
+        return self.scan(spark, (part.limited_to(hours) for part in partitions)).where(within)
 
     def append(self, rows: DataFrame, layer: Column | None = None) -> None:
         """Add rows, at most one per key, as new files. ``layer`` names their folders instead."""
@@ -149,7 +160,7 @@ class FolderTable:
             current = ",".join(f"{part.day}:{part.generation}" for part in partitions)
             generation = F.str_to_map(F.lit(current)).cast("map<date,int>")[day]
         if layer is None:
-            layer = F.when(generation.isNull(), BASE).otherwise(CHANGES)
+            layer = F.when(generation.isNull(), BASE).otherwise(self._changes_layer())
         folders = {
             self.date_column: day,
             "generation": F.coalesce(generation, F.lit(0)),
@@ -179,17 +190,23 @@ class FolderTable:
         with temporary_settings(rows.sparkSession, STANDARD_TIMESTAMPS | open_files):
             self._with_indexes(rows.write.mode("append").partitionBy(*folders)).parquet(location)
 
+    def join_by_key(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        """Semi or anti join on the table's key."""
+        keys = right.select(*(F.col(name).alias(f"other_{name}") for name in self.key))
+        equal = F.equal_null if self.null_keys else operator.eq
+        return left.join(keys, [equal(F.col(name), F.col(f"other_{name}")) for name in self.selective_key()], how)
+
+    def _changes_layer(self) -> Column:
+        if self.clustered or self.time_column is None:
+            return F.lit(_CHANGES)
+        names = F.lit([_HOURLY_CHANGES % hour for hour in range(24)])
+        return names[F.pmod(period_number(self.time_column, HOUR), F.lit(24))]
+
     def _with_indexes(self, writer: DataFrameWriter) -> DataFrameWriter:
         for name in self.indexed:
             writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
         return writer.option("parquet.bloom.filter.adaptive.enabled", "true")
 
-    def join_by_key(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        """Semi or anti join on the table's key, in which null equals null."""
-        keys = right.select(*(F.col(name).alias(f"other_{name}") for name in self.key))
-        same_key = all_of(F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.selective_key())
-        return left.join(keys, same_key, how)
-
 
 def _time_ranges(
     rows: DataFrame, time_column: str, partitions: list[Partition], margin_seconds: int
