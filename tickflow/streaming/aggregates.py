@@ -1,5 +1,7 @@
 """Tables of aggregates that streams keep current: averages, bars, bursts and the ticker."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from tickflow.operators.trades import keyed, trade_value
 from tickflow.schemas.avro_schema import load_schema
 from tickflow.sources.topics import Topic
 from tickflow.streaming import state
-from tickflow.streaming.runner import BatchHandler, Progress, cached, for_each_batch
+from tickflow.streaming.runner import BatchHandler, Progress, cached, for_each_update
 from tickflow.tables.keyed import KeyedTable
 
 
@@ -63,9 +65,7 @@ def start_timely_averages(
         .agg(F.count("*").alias("trade_count"), F.sum("value").alias("value_sum"))
         .withColumn("window_start", F.col("window.start"))
     )
-    return for_each_batch(
-        sums, lambda rows, batch_id: state.save(table, averages.average_rows(rows), batch_id), progress, "update"
-    )
+    return for_each_update(averages.average_rows(sums), partial(state.save, table), progress)
 
 
 def bars_table(location: str) -> KeyedTable:
@@ -139,7 +139,7 @@ def start_ticker(trade_log: DataFrame, table: KeyedTable, progress: Progress) ->
         .agg(F.max(trade).alias("latest"), F.min("price").alias("low_price"), F.max("price").alias("high_price"))
         .select("symbol", "latest.*", "low_price", "high_price")
     )
-    return for_each_batch(ticker, lambda rows, batch_id: state.save(table, rows, batch_id), progress, "update")
+    return for_each_update(ticker, partial(state.save, table), progress)
 
 
 def _for_each_new_trade(

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickflow.session import temporary_settings
 from tickflow.settings import require, require_positive
@@ -60,15 +60,28 @@ class Retries:
         return write()
 
 
-def for_each_batch(
-    stream: DataFrame, handle: BatchHandler, progress: Progress, mode: str = "append"
-) -> StreamingQuery:
+def for_each_batch(stream: DataFrame, handle: BatchHandler, progress: Progress) -> StreamingQuery:
     """Start a query that hands every micro-batch to ``handle``.
 
     If ``handle`` fails, the query ends with its error, and the next start offers the same batch
     again under the same number. Handlers must therefore be safe to repeat.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    return _start(stream.writeStream.foreachBatch(handle), progress)
+
+
+def for_each_update(aggregates: DataFrame, handle: BatchHandler, progress: Progress) -> StreamingQuery:
+    """Start a streaming aggregation that hands ``handle`` the rows that each micro-batch changed.
+
+    Every partition of the state costs a commit per batch, so unless the session sets their number
+    there is one per core.
+    """
+    spark, setting = aggregates.sparkSession, "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, {setting: partitions}):
+        return _start(aggregates.writeStream.outputMode("update").foreachBatch(handle), progress)
+
+
+def _start(writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
     if progress.interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
