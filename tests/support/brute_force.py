@@ -203,6 +203,14 @@ def tail_topic_from_latest(data: str) -> Iterator[dict]:
                 yield dict(position, pos=pos, trade_timestamp=_timestamp(trade["t"]), **values)
 
 
+def stream_running_averages(data: str) -> Iterator[dict]:
+    trades = (trade for _, _, envelope in _records(data) for trade in wire.elements(envelope) or ())
+    usable = (trade for trade in trades if isfinite(trade["p"]) and isfinite(trade["v"]) and _timestamp(trade["t"]))
+    for (symbol, start), own in grouped(usable, lambda trade: (trade["s"], trade["t"] // 15_000 * 15_000)).items():
+        window = dict(symbol=symbol, window_start=from_ms(start), window_end=from_ms(start + 15_000))
+        yield dict(window, trade_count=len(own), price_volume_multiply=statistics.fmean(t["p"] * t["v"] for t in own))
+
+
 def reconcile_topic_with_table(data: str) -> Iterator[dict]:
     table = _stored_table(data)
     for row in ingest_trade_stream(data):

@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, plan_of, rows_of, run_sql
+from tickflow.plans import estimation
 from tickflow.plans.index import named_queries, sql_statements
 
 QUERIES = named_queries()
@@ -62,3 +63,8 @@ def test_json_lines_read_back_as_the_decoded_envelopes(spark, awkward_data):
 
 def test_every_statement_belongs_to_a_query():
     assert STATEMENTS.keys() <= QUERIES.keys()
+
+
+def test_only_estimates_and_free_text_lack_an_exact_comparison():
+    inexact = {name for name, query in QUERIES.items() if query.__module__ == estimation.__name__}
+    assert QUERIES.keys() - set(EXACT) <= inexact | {"topic_to_json"}

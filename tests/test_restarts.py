@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import awkward
+from tests.support import awkward, brute_force
 from tests.support.tables import assert_same_rows, deliver, rows_of
 from tickflow.models.anomalies import save_profiles
 from tickflow.sources.dataset import Dataset
@@ -19,7 +19,8 @@ from tickflow.streaming import aggregates, audit, processor, sequential, state,
 from tickflow.streaming.consumer import Consumer
 from tickflow.streaming.flow import run_flow
 from tickflow.streaming.runner import Progress
-from tickflow.tables.market import Market, averages_table, trades_table
+from tickflow.tables.compaction import compact
+from tickflow.tables.market import WINDOW_COLUMNS, Market, averages_table, trades_table
 from tickflow.tables.quarantine import dead_letters_table, rejected_frames_table
 
 DELIVERIES = 3
@@ -170,3 +171,18 @@ def test_batching_restarts_and_a_crash_change_nothing(spark, tmp_path, monkeypat
         wanted = rows_of(wanted.drop(*PER_RUN_COLUMNS))
         assert wanted
         assert_same_rows(got.drop(*PER_RUN_COLUMNS), wanted)
+
+
+def test_averages_may_be_compacted_between_a_crash_and_the_restart(spark, tmp_path, monkeypatch):
+    tables, table = awkward.dataset(seed=3), averages_table(str(tmp_path / "out"))
+    settings = (Dataset(spark, str(tmp_path)), table.location, Progress(str(tmp_path / "progress")))
+    deliver_part(tmp_path, tables, 0, 2, None)
+    topic_averages(*settings)
+    deliver_part(tmp_path, tables, 1, 2, None)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_after_writing(patch)
+        topic_averages(*settings)
+    compact(spark, table)
+    (averages,) = topic_averages(*settings)
+    assert averages.count() == table.versions(spark).count()
+    assert_same_rows(averages.select(*WINDOW_COLUMNS), brute_force.stream_running_averages(str(tmp_path)))

@@ -92,6 +92,13 @@ def test_an_insert_compares_only_with_the_dates_it_touches(spark, tmp_path):
     assert column(table.read(spark), "seq", "seq") == [*range(60), *range(60, 96, 2)]
 
 
+def test_files_left_uncommitted_by_a_killed_application_never_join_the_table(spark, tmp_path):
+    table, rows = lossless_table(str(tmp_path)), frame(spark, "trade_log", [dict(seq=1, received_at=at(0))])
+    lossless_table(str(tmp_path / "_temporary/0/task_202503040000_0001_m_000000")).insert_new(rows)
+    table.insert_new(rows)
+    assert table.read(spark).count() == 1
+
+
 def test_a_batch_does_not_open_the_changes_of_other_hours(spark, tmp_path):
     table = lossless_table(str(tmp_path))
     batches = [frame(spark, "trade_log", [dict(seq=hour, received_at=at(hour * 3600))]) for hour in range(4)]
@@ -150,10 +157,13 @@ def test_sql_users_see_one_row_per_key_through_writes_and_compaction(spark, mark
     assert before < files(market.trades)
 
 
-def test_set_up_refuses_a_name_that_belongs_to_another_location(spark, market, tmp_path):
+def test_a_name_that_belongs_to_another_location_is_refused(spark, market, tmp_path):
     market.set_up(spark)
-    with pytest.raises(SettingError, match="is stored in"):
-        Market(str(tmp_path / "elsewhere"), market.namespace).set_up(spark)
+    elsewhere = Market(str(tmp_path / "elsewhere"), market.namespace)
+    with pytest.raises(SettingError, match="exists and is not"):
+        elsewhere.set_up(spark)
+    with pytest.raises(SettingError, match="exists and is not"):
+        elsewhere.trades.upsert(streamed(spark, (1, 0, 1.0)))
 
 
 def test_a_merge_that_stopped_halfway_is_completed_by_running_it_again(spark, data, tmp_path):

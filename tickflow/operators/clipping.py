@@ -24,7 +24,7 @@ _OUTCOME = "kept_trades bigint, rounds int, reference_price double, low_price do
 
 
 def clipped_prices(
-    stored: DataFrame, deviations: float = 3.0, prices_per_task: int = 500_000
+    stored: DataFrame, deviations: float = 3.0, prices_per_task: int = 1_000_000
 ) -> DataFrame:
     """Remove, round after round, the prices more than ``deviations`` from the day's mean.
 

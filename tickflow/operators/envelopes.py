@@ -75,15 +75,23 @@ def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
 def unusable_parts(decoded: DataFrame) -> DataFrame:
     """Return a dead letter for each undecodable payload and each trade with an impossible time."""
 
-    def bad_position(trade: Column, pos: Column) -> Column:
-        return F.when(~holds(in_calendar(trade.t)), pos)
-
-    bad_trades = F.array_compact(F.transform("envelope.data", bad_position))
-    positions = F.coalesce(bad_trades, F.lit([WHOLE_RECORD]))
-    return decoded.select("*", F.posexplode(positions).alias("letter_number", "pos")).withColumns(
-        {
-            "reason": F.when(F.col("pos") == WHOLE_RECORD, "undecodable").otherwise("bad_value"),
-            "field_name": F.when(F.col("pos") != WHOLE_RECORD, "t"),
-            "payload": F.when(F.col("letter_number") == 0, F.col("payload")),
-        }
-    )
+    def time_fault(trade: Column, pos: Column) -> Column:
+        return F.when(~holds(in_calendar(trade.t)), fault("bad_value", "t").withField("pos", pos))
+
+    whole_record = F.array(fault("undecodable").withField("pos", F.lit(WHOLE_RECORD)))
+    return as_dead_letters(decoded, F.coalesce(F.array_compact(F.transform("envelope.data", time_fault)), whole_record))
+
+
+def fault(reason: Column | str, field_name: str | None = None) -> Column:
+    """Describe why a record or a trade cannot be used, and the field that is to blame."""
+    return F.struct(F.lit(reason).alias("reason"), F.lit(field_name).cast("string").alias("field_name"))
+
+
+def as_dead_letters(records: DataFrame, faults: Column) -> DataFrame:
+    """Make a row of each of a record's ``faults``, which also have a ``pos``.
+
+    A payload may hold thousands of bad trades, so only its first row carries its bytes.
+    """
+    letters = F.transform(faults, lambda found, i: found.withField("payload", F.when(i == 0, F.col("payload"))))
+    rows = records.select(*POSITION, "produced_at", F.inline(letters))
+    return rows.select(*POSITION, "pos", "reason", "field_name", "payload", "produced_at")

@@ -4,15 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.columns import once
-from tickflow.functions.json_values import (
-    is_object,
-    member,
-    to_codes,
-    to_double,
-    to_integer,
-    to_text,
-)
-from tickflow.operators.envelopes import TRADE_FIELDS, WHOLE_RECORD, decode_records
+from tickflow.functions.json_values import is_object, member, to_codes, to_double, to_integer, to_text
+from tickflow.operators.envelopes import TRADE_FIELDS, WHOLE_RECORD, as_dead_letters, decode_records, fault
 from tickflow.operators.frames import check_frames, data_elements, parse_frames, parse_texts, plain_envelope
 from tickflow.schemas.avro_schema import envelope_schema
 from tickflow.sources.topics import POSITION
@@ -49,29 +42,16 @@ def valid_trades(messages: DataFrame, *keep: str) -> DataFrame:
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
-    """Return one row per unusable record or trade, with its cause and the raw payload.
-
-    A record with several bad trades stores its payload on the first of them only.
-    """
+    """Return one row per unusable record or trade, with its cause and the raw payload."""
     cause = F.when(F.col("encoding") == "none", "undecodable").otherwise("invalid_message")
-    whole_record = F.array(F.struct(F.lit(WHOLE_RECORD).alias("pos"), _fault(cause).alias("fault")))
-    placed = F.transform("elements", lambda e, pos: F.struct(pos.alias("pos"), e.fault.alias("fault")))
-    faults = F.coalesce(F.filter(placed, lambda letter: letter.fault.isNotNull()), whole_record)
-    letters = messages.select("*", F.posexplode(faults).alias("letter_number", "letter"))
-    return letters.select(
-        *POSITION,
-        "letter.pos",
-        "letter.fault.*",
-        F.when(F.col("letter_number") == 0, F.col("payload")).alias("payload"),
-        "produced_at",
-    )
+    whole_record = F.array(fault(cause).withField("pos", F.lit(WHOLE_RECORD)))
+    of_trades = F.array_compact(F.transform("elements", lambda element, pos: element.fault.withField("pos", pos)))
+    return as_dead_letters(messages, F.coalesce(of_trades, whole_record))
 
 
 def message_status(messages: DataFrame) -> DataFrame:
     """Tell for each record whether it is ``ok``, ``failed`` in some trade, or ``rejected`` whole."""
-    counted = messages.withColumn(
-        "valid", F.array_size(F.filter("elements", lambda element: element.fault.isNull()))
-    )
+    counted = messages.withColumn("valid", F.array_size(F.filter("elements", lambda element: element.fault.isNull())))
     invalid = F.array_size("elements") - F.col("valid")
     status = F.when(invalid == 0, "ok").when(invalid > 0, "failed").otherwise("rejected")
     return counted.select(
@@ -129,13 +109,6 @@ def _element(trade: Column | dict[str, Column], **notes: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _fault(reason: Column | str | None, field_name: Column | str | None = None) -> Column:
-    return F.struct(
-        F.lit(reason).cast("string").alias("reason"),
-        F.lit(field_name).cast("string").alias("field_name"),
-    )
-
-
 def _sound_element(trade: Column) -> Column:
     """A trade that fits the schema has no way to be invalid."""
     return _element(trade, fault=F.lit(None).cast("struct<reason: string, field_name: string>"))
@@ -147,14 +120,12 @@ def _judged_elements(elements: Column) -> Column:
 
 def _converted_element(element: Column) -> Column:
     typed = {key: convert(member(element, key)) for key, convert in _CONVERSIONS.items()}
-    fault = F.when(~is_object(element), _fault("not_an_object"))
+    first_fault = F.when(~is_object(element), fault("not_an_object"))
     for key in _REQUIRED_KEYS:
-        fault = fault.when(member(element, key).isNull(), _fault("missing_field", key))
-    return _element(typed, fault=fault)
+        first_fault = first_fault.when(member(element, key).isNull(), fault("missing_field", key))
+    return _element(typed, fault=first_fault)
 
 
 def _with_value_fault(trade: Column) -> Column:
-    bad_values = (
-        F.when(trade[TRADE_FIELDS[key]].isNull(), _fault("bad_value", key)) for key in _NUMERIC_KEYS
-    )
+    bad_values = (F.when(trade[TRADE_FIELDS[key]].isNull(), fault("bad_value", key)) for key in _NUMERIC_KEYS)
     return trade.withField("fault", F.coalesce(trade.fault, *bad_values))

@@ -18,7 +18,8 @@ from tickflow.functions.columns import ColumnOrName, as_column
 SLICE = "slice_number"
 SLICE_ROWS_SETTING = "spark.tickflow.sliceRows"
 _DEFAULT_SLICE_ROWS = 100_000
-_MAX_SLICES = 2**15
+# Beyond this the slices grow instead; there is still about one for each core of a large cluster.
+_MAX_SLICES = 2**13
 _SAMPLES_PER_SLICE = 16
 
 # An aggregate that can be applied to its own results, such as F.sum or F.max, and its input.
@@ -51,7 +52,7 @@ class Slices:
             return cls(order)
         fraction = min(1.0, slices * _SAMPLES_PER_SLICE / count)
         sample = sorted(map(tuple, rows.select(*order).sample(fraction, seed=0).collect()))
-        step = max(1, len(sample) // slices)
+        step = max(1, math.ceil(len(sample) / slices))
         crowded = any(place == later for place, later in zip(sample, sample[step:]))
         return cls(order, tuple(sorted(set(sample[step::step]))), crowded)
 

@@ -34,9 +34,8 @@ class Run:
         """Return a location within the run's folder."""
         return f"{self.folder}/{name}"
 
-    def new_market(self) -> Market:
-        """Describe empty market tables. If the namespace ``market`` is taken, they get their own."""
-        market = Market(self.path("market"))
-        if self.spark.catalog.databaseExists(market.namespace):
-            return Market(market.location, f"{market.namespace}_{uuid.uuid4().hex}")
-        return market
+    def new_market(self, namespace: str | None = None) -> Market:
+        """Describe empty market tables, in ``namespace`` if that is free and else in one of their own."""
+        if namespace is None or self.spark.catalog.databaseExists(namespace):
+            namespace = f"market_{uuid.uuid4().hex}"
+        return Market(self.path("market"), namespace)

@@ -102,7 +102,11 @@ def bursts_table(location: str) -> KeyedTable:
 def start_bursts(
     trade_log: DataFrame, table: KeyedTable, progress: Progress, gap_seconds: int = bursts.GAP_SECONDS
 ) -> StreamingQuery:
-    """Keep a :func:`bursts_table` current. A late trade can extend a burst or join two."""
+    """Keep a :func:`bursts_table` current. A late trade can extend a burst or join two.
+
+    A repeated batch needs the bursts as they were before it, so compact the table only after the
+    job has ended without an error.
+    """
 
     def update(trades: DataFrame, batch_id: int) -> None:
         with cached(bursts.burst_pieces(trades, gap_seconds)) as pieces:

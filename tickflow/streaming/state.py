@@ -3,14 +3,14 @@
 Repeated rows may come days apart and late trades count however late, so no watermark could ever
 clear a state store. Tables filed by time hold that history instead, and a batch reads only the
 part around its own rows. All state carries the number of the batch that wrote it, and a batch
-looks only at lower numbers, which makes it safe to repeat.
+builds only on lower numbers, which makes it safe to repeat.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -106,9 +106,15 @@ def save(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
 def merged_with_stored(
     table: KeyedTable, parts: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int
 ) -> Iterator[DataFrame]:
-    """Merge a batch's partial aggregates with what the table had for the same keys before it."""
+    """Merge a batch's partial aggregates with the stored ones of the same keys.
+
+    A repeated batch leaves out the keys that it has already saved.
+    """
     if not table.partitions(parts.sparkSession):
         yield parts
         return
     with cached(parts):
-        yield merge(parts.unionByName(load(table, parts, batch_id).select(*parts.columns)))
+        stored = table.lookup(parts).select(*parts.columns, (F.col("batch_id") >= batch_id).alias("saved"))
+        both = parts.withColumn("saved", F.lit(False)).union(stored)
+        unsaved = both.withColumn("saved", F.bool_or("saved").over(Window.partitionBy(*table.key))).where("NOT saved")
+        yield merge(unsaved.drop("saved"))

@@ -33,16 +33,16 @@ class CatalogTable(KeyedTable):
         super().create(spark)
         if not self.catalog_name:
             return
-        if spark.catalog.tableExists(self.catalog_name):
-            self._check_location(spark)
+        self._is_registered(spark)
         for statement in self._definitions(filesystem.qualify(spark, self.location)):
             spark.sql(statement)
         self._update_partitions(spark)
 
     def append(self, rows: DataFrame, layer: Column | None = None) -> None:
         """Add rows as new files, and tell the catalog about new folders."""
+        registered = self.catalog_name and self._is_registered(rows.sparkSession)
         super().append(rows, layer)
-        if self.catalog_name and rows.sparkSession.catalog.tableExists(self.catalog_name):
+        if registered:
             self._update_partitions(rows.sparkSession)
 
     def filled_columns(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
@@ -80,11 +80,15 @@ class CatalogTable(KeyedTable):
             """,
         ]
 
-    def _check_location(self, spark: SparkSession) -> None:
-        description = spark.sql(f"DESCRIBE EXTENDED {self.catalog_name} AS JSON").first()[0]
-        registered = json.loads(description)["location"]
-        if filesystem.qualify(spark, registered) != filesystem.qualify(spark, self.location):
-            raise SettingError(f"{self.catalog_name} is stored in {registered}, not {self.location}")
+    def _is_registered(self, spark: SparkSession) -> bool:
+        """Tell whether the catalog has this table, refusing a name that belongs to any other."""
+        if not spark.catalog.tableExists(self.catalog_name):
+            return False
+        found = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.catalog_name} AS JSON").first()[0])
+        own = filesystem.qualify(spark, self.location)
+        if found["type"] != "EXTERNAL" or filesystem.qualify(spark, found["location"]) != own:
+            raise SettingError(f"{self.catalog_name} exists and is not the external table in {own}")
+        return True
 
     def _update_partitions(self, spark: SparkSession) -> None:
         """Change the catalog's list of folders. The table is external, so no file is touched."""

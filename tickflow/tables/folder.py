@@ -9,13 +9,15 @@ is its ``base`` layer, and later ones go to layers of changes. Compaction adds t
 a date, and readers use the highest. A table has one writer at a time.
 """
 
+import math
 import operator
+import secrets
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,7 +155,7 @@ class FolderTable:
         return self.scan(spark, (part.limited_to(hours) for part in partitions)).where(within)
 
     def append(self, rows: DataFrame, layer: Column | None = None) -> None:
-        """Add rows, at most one per key, as new files. ``layer`` names their folders instead."""
+        """Add rows as new files. By default their ``layer`` is the base of a new date, else a layer of changes."""
         day = self.day_of_row()
         generation = F.lit(None).cast("int")
         if partitions := self.partitions(rows.sparkSession):
@@ -188,7 +190,7 @@ class FolderTable:
         # With a few files open at once, Spark need not sort unordered rows by folder.
         open_files = {"spark.sql.maxConcurrentOutputFileWriters": "0" if sort else str(_OPEN_FILES_PER_TASK)}
         with temporary_settings(rows.sparkSession, STANDARD_TIMESTAMPS | open_files):
-            self._with_indexes(rows.write.mode("append").partitionBy(*folders)).parquet(location)
+            rows.write.mode("append").partitionBy(*folders).options(**self._write_options()).parquet(location)
 
     def join_by_key(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         """Semi or anti join on the table's key."""
@@ -202,10 +204,14 @@ class FolderTable:
         names = F.lit([_HOURLY_CHANGES % hour for hour in range(24)])
         return names[F.pmod(period_number(self.time_column, HOUR), F.lit(24))]
 
-    def _with_indexes(self, writer: DataFrameWriter) -> DataFrameWriter:
-        for name in self.indexed:
-            writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
-        return writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+    def _write_options(self) -> dict[str, object]:
+        return {
+            # Hadoop commits all pending files of one attempt number. With the default number those
+            # would include what a killed application left behind, on top of the repeated write.
+            "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
+            "parquet.bloom.filter.adaptive.enabled": True,
+            **{f"parquet.bloom.filter.enabled#{name}": True for name in self.indexed},
+        }
 
 
 def _time_ranges(
@@ -216,7 +222,7 @@ def _time_ranges(
     Only hours in or next to a stored date are collected, so the result is bounded by the number
     of the table's folders.
     """
-    reach = -(-margin_seconds // DAY)
+    reach = math.ceil(margin_seconds / DAY)
     days = {(p.day - EPOCH).days + step for p in partitions for step in range(-reach, reach + 1)}
     micros = F.unix_micros(time_column)
     hours = (
