@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support.tables import START_MS, assert_same_rows, at, column, frame, rows_of
 from tickflow.operators.averages import with_lateness
 from tickflow.operators.trades import table_rows
+from tickflow.session import temporary_settings
 from tickflow.settings import SettingError
 from tickflow.sources.dataset import Dataset
 from tickflow.streaming.trade_filters import lossless_table
@@ -59,10 +60,12 @@ def test_the_highest_position_wins_in_any_order_and_a_replay_changes_nothing(spa
     assert_same_rows(table.read(spark), before)
 
 
-def test_an_upsert_leaves_every_stored_file_in_place(spark, table):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_upsert_leaves_every_stored_file_in_place(spark, table, ansi):
     table.upsert(streamed(spark, (1, 0, 10.0)))
     before = files(table)
-    table.upsert(streamed(spark, (2, 0, None)))
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        table.upsert(streamed(spark, (2, 0, None)))
     assert before < files(table)
     assert column(table.read(spark), "price", "trade_timestamp") == [None]
 

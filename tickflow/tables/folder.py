@@ -160,7 +160,7 @@ class FolderTable:
         generation = F.lit(None).cast("int")
         if partitions := self.partitions(rows.sparkSession):
             current = ",".join(f"{part.day}:{part.generation}" for part in partitions)
-            generation = F.str_to_map(F.lit(current)).cast("map<date,int>")[day]
+            generation = F.str_to_map(F.lit(current))[day.cast("string")].cast("int")
         if layer is None:
             layer = F.when(generation.isNull(), BASE).otherwise(self._changes_layer())
         folders = {
