@@ -1,5 +1,6 @@
 """The command line, from captured frames to reads."""
 
+import json
 import uuid
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from tests.support import brute_force
 from tests.support.awkward import LEADER
 from tests.support.tables import assert_same_rows
 from tickflow.cli import main
+from tickflow.schemas.avro_schema import envelope_schema
 
 
 @pytest.fixture
@@ -70,6 +72,12 @@ def test_every_stream_can_be_started(run, tmp_path, command):
     assert list((tmp_path / "result").rglob("*.parquet"))
 
 
+def test_schema_versions_are_read_from_a_folder(run, tmp_path):
+    (tmp_path / "1.avsc").write_text(json.dumps(envelope_schema()))
+    run("ingest-versions", "--schema-registry", tmp_path, "--output", tmp_path / "result")
+    assert list((tmp_path / "result").rglob("*.parquet"))
+
+
 def test_queries_are_listed_and_run_by_name(run, awkward_data):
     assert "offset_gaps" in run("queries")
     assert "first_missing" in run("query", "--name", "offset_gaps", "--data", awkward_data)

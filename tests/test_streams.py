@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import wire
-from tests.support.tables import START_MS, assert_same_rows, at, column, deliver, rows_of
+from tests.support.tables import START_MS, assert_same_rows, at, column, deliver, rows_of, run_sql
+from tickflow.plans.index import sql_statements
 from tickflow.schemas.avro_schema import envelope_schema
 from tickflow.settings import SettingError
 from tickflow.sources.dataset import Dataset
@@ -23,7 +24,8 @@ from tickflow.streaming.producer import start_producer
 from tickflow.streaming.runner import Progress, Retries
 from tickflow.tables.compaction import compact
 from tickflow.tables.connector import ConnectorTrades
-from tickflow.tables.market import Market, trades_table
+from tickflow.tables.maintenance import repair_averages
+from tickflow.tables.market import WINDOW_COLUMNS, Market, averages_table, trades_table
 from tickflow.tables.quarantine import dead_letters_table, rejected_frames_table
 
 TRADE = {"c": None, "p": 1.5, "s": "A", "t": START_MS, "v": 2.0}
@@ -218,6 +220,14 @@ def test_a_late_trade_joins_two_bursts_also_across_a_compaction(spark, tmp_path,
     assert sorted(bursts) == [(at(-20), at(15), 4), (at(31), at(31), 1)]
 
 
+def test_a_repair_adds_all_that_the_timely_averages_left_out(spark, awkward_data, out, progress):
+    data, table = Dataset(spark, awkward_data), averages_table(out)
+    aggregates.start_timely_averages(data.stream("trade_log", in_order=True), table, progress).awaitTermination()
+    repair_averages(table, data.read("trade_log"))
+    complete = run_sql(awkward_data, sql_statements()["running_averages_15s"])
+    assert_same_rows(table.read(spark).select(*WINDOW_COLUMNS), complete)
+
+
 def test_a_table_of_aggregates_is_not_continued_under_another_checkpoint(spark, tmp_path, out, progress):
     log_trades(tmp_path, (1, "A", 0))
     trades, table = Dataset(spark, str(tmp_path)).stream("trade_log"), aggregates.bars_table(out)

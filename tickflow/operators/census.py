@@ -13,7 +13,8 @@ from tickflow.schemas.avro_schema import envelope_schema, kind, trade_schema
 def field_census(frames: DataFrame) -> DataFrame:
     """Count per day the keys and value types in messages and their trades, and mark unknown keys.
 
-    Frames are grouped by their shape first, as a day has few shapes and very many frames.
+    Frames are grouped by their shape first, as a day has few shapes and very many frames. The
+    shape of a plain frame is its ``counts`` of the schema's keys; any other lists its keys in ``others``.
     """
     records = {"message": envelope_schema(), "trade": trade_schema(envelope_schema())}
     plain = {(place, *field): count for place in records for field, count in _plain_counts(records[place]).items()}
@@ -52,8 +53,8 @@ def _field(place: str, name: Column | str, type_name: Column | str) -> Column:
 
 def _tally(field: Column, per_frame: Column | int | None, counts_frame: int) -> Column:
     """Credit a field with occurrences in each frame of a shape, with those frames, or with both."""
-    credits = F.lit(per_frame).alias("per_frame"), F.lit(counts_frame).alias("counts_frame")
-    return F.struct(field.alias("field"), *credits)
+    amounts = F.lit(per_frame).alias("per_frame"), F.lit(counts_frame).alias("counts_frame")
+    return F.struct(field.alias("field"), *amounts)
 
 
 def _plain_counts(record: dict) -> dict[tuple[str, str], Column]:

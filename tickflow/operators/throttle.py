@@ -34,7 +34,7 @@ class RateLimit:
     def digest(self, values: np.ndarray) -> np.ndarray:
         """Keep the times that can still matter when the slice ends.
 
-        A pause of a whole window frees all quota, and of equal times only the first can be admitted.
+        A pause of a whole window frees all quota, and of equal times at most a quota can be admitted.
         """
         pauses = np.flatnonzero(np.diff(values) >= self.window_seconds * MICROS)
         times = values[pauses[-1] :] if len(pauses) else values

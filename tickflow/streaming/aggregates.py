@@ -54,10 +54,9 @@ def start_timely_averages(
     """
     state.claim(trade_log.sparkSession, table, progress)
     window = f"{averages.WINDOW_SECONDS} seconds"
-    not_ahead = F.col("trade_timestamp") <= plus_seconds("received_at", grace_seconds)
     sums = (
         averages.with_lateness(trade_log, grace_seconds)
-        .where(~F.col("is_late") & not_ahead)
+        .where("NOT is_late AND NOT is_early")
         .withWatermark("trade_timestamp", f"{averages.WINDOW_SECONDS + 2 * grace_seconds + 1} seconds")
         .select("seq", "symbol", "trade_timestamp", trade_value().alias("value"))
         .dropDuplicates(["seq", "trade_timestamp"])
@@ -174,8 +173,6 @@ def _stored_bursts(table: KeyedTable, pieces: DataFrame, gap_seconds: int, batch
         plus_seconds(F.max("last_trade_at"), gap_seconds).alias("span_end"),
     )
     earliest = spans.agg(F.min("span_start")).scalar()
-    versions = table.versions(spark).where(
-        (F.col("batch_id") < batch_id) & (F.col("last_trade_at") >= earliest)
-    )
+    versions = table.versions(spark).where((F.col("batch_id") < batch_id) & (F.col("last_trade_at") >= earliest))
     reaches = (F.col("last_trade_at") >= F.col("span_start")) & (F.col("first_trade_at") <= F.col("span_end"))
     return table.resolve(versions.join(spans, "symbol").where(reaches)).select(*pieces.columns)
