@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tickflow.models.evaluation import evaluate
 from tickflow.workspace import materialize
 
-_PENALTY = 1e-3
+# The penalty weighs like so many examples that show no effect, so it fades as the history grows.
+_PRIOR_EXAMPLES = 50
 # Sums come out in no fixed order; dropping the last digits of the weights makes reruns agree.
 _WEIGHT_DECIMALS = 8
 
@@ -45,10 +46,10 @@ class Forecaster:
         examples = materialize(self.examples(stored))
         training = examples.where(F.col("settled_at") < split)
         held_out = examples.where((F.col("made_at") >= split) & F.isnotnull("label"))
-        if training.isEmpty():
+        model = self.fit(training)
+        if model is None:
             scored = held_out.withColumn("estimate", F.lit(self.untrained))
         else:
-            model = self.fit(training)
             model.save(f"{location}/model")
             scored = held_out.withColumn("estimate", self.estimate(model))
         evaluate(training, scored, F.col("estimate")).report(stored.sparkSession, f"{location}/evaluation")
@@ -59,10 +60,14 @@ class Forecaster:
         model = LinearRegressionModel.load(f"{location}/model")
         return self.examples(stored).withColumn("estimate", self.estimate(model))
 
-    def fit(self, training: DataFrame) -> LinearRegressionModel:
-        """Fit ``label`` to the features."""
+    def fit(self, training: DataFrame) -> LinearRegressionModel | None:
+        """Fit ``label`` to the features; None if there are no examples."""
+        count = training.count()
+        if count == 0:
+            return None
         vectors = VectorAssembler(inputCols=list(self.features), outputCol="features").transform(training)
-        return LinearRegression(solver="normal", regParam=_PENALTY).fit(vectors.select("features", "label"))
+        regression = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / count)
+        return regression.fit(vectors.select("features", "label"))
 
     def estimate(self, model: LinearRegressionModel) -> Column:
         """Express a model's prediction as a column, kept within the bounds."""

@@ -134,6 +134,13 @@ class FolderTable:
         """Read the table's rows in the given partitions."""
         return self.scan(spark, partitions)
 
+    def resolve(self, versions: DataFrame, *derived: str) -> DataFrame:
+        """Reduce scanned rows to those that a reader sees, which here is all of them.
+
+        ``derived`` names columns that follow from the key and that ``versions`` is partitioned by.
+        """
+        return versions
+
     def scan_near(self, rows: DataFrame, margin_seconds: int = 0) -> DataFrame:
         """Read the files' rows around the times that ``rows`` has in the table's time column.
 

@@ -37,10 +37,10 @@ class KeyedTable(FolderTable):
         rows = self._present(settled)
         return rows.union(self.resolve(self.scan(spark, changed))) if changed else rows
 
-    def resolve(self, versions: DataFrame) -> DataFrame:
-        """Reduce scanned versions to the rows that a reader sees."""
+    def resolve(self, versions: DataFrame, *derived: str) -> DataFrame:
+        """Reduce scanned versions to the highest one of each key that is not deleted."""
         order = [F.desc(name) for name in self.version] + ([F.asc(self.written_at)] if self.written_at else [])
-        return self._present(first_per_key(versions, self.selective_key(), order))
+        return self._present(first_per_key(versions, [*self.selective_key(), *derived], order))
 
     def lookup(self, keys: DataFrame, visible: Column | None = None) -> DataFrame:
         """Read the stored rows of some keys, counting only the versions that are ``visible``."""
