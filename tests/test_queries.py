@@ -2,6 +2,7 @@
 
 import json
 import re
+from pathlib import Path
 
 import pytest
 
@@ -65,6 +66,11 @@ def test_every_statement_belongs_to_a_query():
     assert STATEMENTS.keys() <= QUERIES.keys()
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) == QUERIES.keys()
+
+
 def test_only_estimates_and_free_text_lack_an_exact_comparison():
     inexact = {name for name, query in QUERIES.items() if query.__module__ == estimation.__name__}
     assert QUERIES.keys() - set(EXACT) <= inexact | {"topic_to_json"}
