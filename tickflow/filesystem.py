@@ -22,6 +22,12 @@ def qualify(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """Return the size of a file, or of all files below a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, path = _resolve(spark, location)

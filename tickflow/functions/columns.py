@@ -1,7 +1,7 @@
 """Small helpers for building column expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -37,3 +37,8 @@ def once(costly: Column) -> Column:
     generator where it is. Use this as a whole column of ``select`` or ``withColumn``.
     """
     return F.explode(F.array(costly))
+
+
+def let(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``costly`` once and pass it to ``use``, which may refer to it for every element of an array."""
+    return F.transform(F.array(costly), lambda value: use(value))[0]
