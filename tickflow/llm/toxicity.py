@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.columns import any_of
@@ -25,6 +25,7 @@ from tickflow.llm.corpus import labelled_sample, with_fields
 from tickflow.llm.optimize import minimize, sigmoid
 from tickflow.llm.text import Words, as_lists, map_texts, owners_of
 from tickflow.settings import SettingError
+from tickflow.workspace import materialize
 
 # Words that tell which kind of abuse a text is, once it is known to be toxic. They never make a text toxic.
 ABUSE_WORDS = {
@@ -35,6 +36,8 @@ ABUSE_CATEGORIES = (*ABUSE_WORDS, "other_abuse", "toxic")
 
 # The G statistic from which a word's link to a category is taken for real; chance reaches it once in 1,000.
 _MIN_EVIDENCE = 10.83
+# A word must be this many times as common within a category as outside it to be considered.
+_MIN_LEAN = 1.5
 _PENALTY = 1.0
 _STEM_LETTERS = 4
 
@@ -123,11 +126,12 @@ def train_chain(sample: DataFrame, categories: Sequence[str], folds: int = 4, ma
     """
     if folds < 2 or not categories:
         raise SettingError("a chain needs at least one category and two folds")
-    labels = [F.col(category).cast("boolean").alias(f"label_{at}") for at, category in enumerate(categories)]
-    rows = sample.select("draw", map_texts(_list_words, "array<int>").alias("words"), *labels).toArrow()
-    rows = rows.sort_by("draw")
-    targets = [rows[f"label_{at}"].to_numpy() for at in range(len(categories))]
-    presence = _candidate_words(rows["words"].combine_chunks(), targets)
+    labels = {f"label_{at}": F.col(category).cast("boolean") for at, category in enumerate(categories)}
+    listed = sample.withColumns({**labels, "words": map_texts(_list_words, "array<int>")})
+    listed = materialize(listed.select("draw", "words", *labels))
+    rows = listed.drop("words").toArrow().sort_by("draw")
+    targets = [rows[label].to_numpy() for label in labels]
+    presence = _candidate_words(listed, rows)
     fold_of = rows["draw"].to_numpy() % folds
 
     links, out_of_fold = {}, []
@@ -165,12 +169,20 @@ def _list_words(texts: pa.Array) -> pa.Array:
     return as_lists(presence.hashes[presence.words], np.searchsorted(presence.texts, np.arange(len(texts) + 1)))
 
 
-def _candidate_words(lists: pa.ListArray, targets: list[np.ndarray]) -> _Presence:
-    """Build the matrix of the sample, without the words that under two texts of any category have."""
-    encoded = lists.flatten().dictionary_encode()
-    texts = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
-    presence = _Presence(len(lists), encoded.dictionary.to_numpy(), texts, encoded.indices.to_numpy())
-    return presence.only(np.sort(presence.hashes[presence.texts_with(np.any(targets, axis=0)) >= 2]))
+def _candidate_words(listed: DataFrame, rows: pa.Table) -> _Presence:
+    """Fetch the sample's matrix, but only the few words that lean towards some category at all."""
+    labels = [name for name in rows.column_names if name != "draw"]
+
+    def leans_to(label: str) -> Column:
+        n_positive, having = int(rows[label].to_numpy().sum()), F.count_if(label)
+        return (having >= 2) & (having * (len(rows) - n_positive) > _MIN_LEAN * n_positive * (F.count("*") - having))
+
+    entries = listed.withColumn("word", F.explode("words"))
+    candidates = entries.groupBy("word").agg(any_of(map(leans_to, labels)).alias("leans")).where("leans")
+    kept = entries.join(F.broadcast(candidates), "word", "left_semi").select("draw", "word").toArrow()
+    kept = kept.sort_by([("draw", "ascending"), ("word", "ascending")])
+    hashes, words = np.unique(kept["word"].to_numpy(), return_inverse=True)
+    return _Presence(len(rows), hashes, np.searchsorted(rows["draw"].to_numpy(), kept["draw"].to_numpy()), words)
 
 
 def _with_bias(earlier: Sequence[np.ndarray], n_texts: int) -> np.ndarray:

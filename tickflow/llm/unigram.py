@@ -22,7 +22,7 @@ from tickflow.workspace import materialize
 
 SMOOTHING = 0.5
 # Words are counted in large chunks, so that fewer partial counts are shuffled.
-_COUNTING_BYTES = 32 * 1024**2
+_COUNTING_BYTES = 16 * 1024**2
 
 
 @dataclass(frozen=True)
