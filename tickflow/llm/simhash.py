@@ -64,10 +64,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     key, number = unused_name(docs, "row_key"), unused_name(docs, "copy")
     leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = leaders.groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias(key)).select(key)
-    copies = Window.partitionBy(key).orderBy(F.col("doc_id"))
-    numbered = docs.withColumn(key, row_key()).withColumn(number, F.row_number().over(copies))
-    return numbered.where(F.col(number) == 1).join(kept, key, "left_semi").drop(key, number)
+    kept = materialize(leaders.groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias(key)).select(key))
+    # With keys of exactly one type, the join's shuffle of the texts also serves to tell copies apart.
+    staying = docs.withColumn(key, row_key().cast(kept.schema[key].dataType)).join(kept.hint("shuffle_hash"), key)
+    numbered = staying.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
+    return numbered.where(F.col(number) == 1).drop(key, number)
 
 
 def similar_pairs(fingerprints: DataFrame, max_distance: int = 2, bucket_rows: int | None = None) -> DataFrame:
