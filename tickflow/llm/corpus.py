@@ -62,10 +62,11 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
 def attach(docs: DataFrame, answers: DataFrame, name: str) -> DataFrame:
     """Add the column ``name`` from ``answers``, which has a unique :func:`row_key` and one value per row.
 
-    Documents without an answer get null.
+    Documents without an answer get null. Answers grow with the corpus and can be far larger than their
+    files, so they are never broadcast. They are hashed per partition, which spares sorting the texts.
     """
     key, value = unused_name(docs, "attached_key"), unused_name(docs, "attached_value")
-    joined = docs.withColumn(key, row_key()).join(answers.toDF(key, value), key, "left")
+    joined = docs.withColumn(key, row_key()).join(answers.toDF(key, value).hint("shuffle_hash"), key, "left")
     return joined.withColumn(name, F.col(value)).drop(key, value)
 
 
