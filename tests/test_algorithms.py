@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, at, rows_of, run_sql, write_dataset
 from tickflow.operators.clipping import clipped_prices
@@ -25,12 +23,11 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert roots == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(501, 800), 999], 500) | {901: 900}
 
 
-@pytest.mark.parametrize("prices_per_task", [3, 1000])
-def test_clipping_gives_the_same_within_one_task_as_across_many(spark, tmp_path, prices_per_task):
+def test_clipping_goes_on_until_every_day_is_settled(spark, tmp_path):
     ladder = [100.0 + n % 3 for n in range(60)] + [100.0 + 20**n for n in range(1, 5)]
     trades = stored("ladder", ladder) + stored("flat", [0.1] * 30) + stored("calm", [1.0, 2.0, 3.0, 4.0])
     data_dir = write_dataset(tmp_path, {"stored_trades": trades + stored("to one", [0.1] * 99 + [1.0, 9.0, 99.0])})
-    clipped = rows_of(clipped_prices(Dataset(spark, data_dir).read("stored_trades"), prices_per_task=prices_per_task))
+    clipped = rows_of(clipped_prices(Dataset(spark, data_dir).read("stored_trades")))
     assert max(row["rounds"] for row in clipped) == 4
     assert_same_rows(clipped, brute_force.clipped_reference_prices(data_dir))
 

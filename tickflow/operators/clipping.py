@@ -1,111 +1,56 @@
 """A daily reference price per symbol that bad ticks cannot distort (sigma clipping).
 
-Trades are first counted per distinct price. A day with few enough prices is then clipped inside
-one task; any other is clipped by one distributed pass per round.
+The prices are written once. Clipping only ever narrows a day's range of prices, so all that goes from
+pass to pass is one row per unsettled day, and each pass is one aggregation that splits a busy day freely.
 """
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from tickflow.functions.columns import holds
 from tickflow.functions.times import utc_date
 from tickflow.operators.prices import ticks
 from tickflow.settings import SettingError
 from tickflow.workspace import materialize
 
 _DAY = ["symbol", "trade_date"]
-_OUTCOME = "kept_trades bigint, rounds int, reference_price double, low_price double, high_price double"
 
 
-def clipped_prices(
-    stored: DataFrame, deviations: float = 3.0, prices_per_task: int = 1_000_000
-) -> DataFrame:
-    """Remove, round after round, the prices more than ``deviations`` from the day's mean.
+def clipped_prices(stored: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Remove, again and again, the prices more than ``deviations`` from the day's mean.
 
     Returns one row per symbol and date with the mean and the extremes of what is left.
     """
     if deviations < 1:
         raise SettingError("clipping at less than one deviation could remove every price")
-    levels = materialize(
-        ticks(stored)
-        .groupBy("symbol", utc_date("trade_timestamp").alias("trade_date"), "price")
-        .agg(F.count("*").alias("trades"))
-    )
-    large = levels.groupBy(*_DAY).count().where(F.col("count") > prices_per_task).select(*_DAY)
-    if large.isEmpty():
-        outcomes = _clip_within_tasks(levels, deviations)
-    else:
-        large = materialize(large)
-        small_days = _clip_within_tasks(levels.join(large, _DAY, "left_anti"), deviations)
-        large_days = _clip_across_tasks(levels.join(large, _DAY, "left_semi"), deviations)
-        outcomes = small_days.unionByName(large_days)
-    totals = levels.groupBy(*_DAY).agg(F.sum("trades").alias("trades"))
-    removed = (F.col("trades") - F.col("kept_trades")).alias("removed_trades")
-    return outcomes.join(totals, _DAY).select(
-        *_DAY, "kept_trades", removed, "rounds", "reference_price", "low_price", "high_price"
-    )
-
-
-def _clip_within_tasks(levels: DataFrame, deviations: float) -> DataFrame:
-    outcome_type = T.StructType.fromDDL(_OUTCOME)
-
-    @F.arrow_udf(outcome_type)
-    def clip(prices: pa.Array, trades: pa.Array) -> pa.Array:
-        outcomes = [
-            _clip(day_prices.values.to_numpy(), day_trades.values.to_numpy(), deviations)
-            for day_prices, day_trades in zip(prices, trades)
-        ]
-        return pa.array(outcomes, to_arrow_type(outcome_type))
-
-    packed = F.sort_array(F.collect_list(F.struct("price", "trades"))).alias("levels")
-    days = levels.groupBy(*_DAY).agg(packed)
-    return days.withColumn("outcome", clip("levels.price", "levels.trades")).select(*_DAY, "outcome.*")
-
 
-def _clip(prices: np.ndarray, trades: np.ndarray, deviations: float) -> tuple:
-    """Clip sorted distinct prices, each standing for a number of trades."""
-    rounds = 0
-    while len(prices) > 1:
-        distance = prices - np.average(prices, weights=trades)
-        limit = deviations * np.sqrt(np.sum(trades * distance**2) / (trades.sum() - 1))
-        outlying = np.abs(distance) > limit
-        if not outlying.any():
-            break
-        prices, trades, rounds = prices[~outlying], trades[~outlying], rounds + 1
-    return trades.sum(), rounds, np.average(prices, weights=trades), prices[0], prices[-1]
-
-
-def _clip_across_tasks(levels: DataFrame, deviations: float) -> DataFrame:
     def outlying(price: str) -> Column:
-        return holds(F.abs(F.col(price) - F.col("reference_price")) > deviations * F.col("deviation"))
+        return F.abs(F.col(price) - F.col("reference_price")) > deviations * F.col("deviation")
 
-    unsettled = outlying("low_price") | outlying("high_price")
+    low, high = F.col("low_price"), F.col("high_price")
+    unsettled = (low < high) & (outlying("low_price") | outlying("high_price"))
+    prices = materialize(ticks(stored).select("symbol", utc_date("trade_timestamp").alias("trade_date"), "price"))
+    days = materialize(_moments(prices, _DAY).withColumn("trades", F.col("kept_trades")))
     settled = []
     while True:
-        days = materialize(_moments(levels))
         settled.append(days.where(~unsettled).withColumn("rounds", F.lit(len(settled))))
         if days.where(unsettled).isEmpty():
-            return reduce(DataFrame.union, settled).drop("deviation")
-        kept = levels.join(days.where(unsettled), _DAY).where(~outlying("price"))
-        levels = materialize(kept.select(*_DAY, "price", "trades"))
-
+            break
+        kept = prices.join(days.where(unsettled), _DAY).where(F.col("price").between(low, high) & ~outlying("price"))
+        days = materialize(_moments(kept, [*_DAY, "trades"]))
 
-def _moments(levels: DataFrame) -> DataFrame:
-    """Return each day's count, mean, extremes and sample deviation, which is null for one price."""
-    count = F.sum("trades")
-    means = levels.groupBy(*_DAY).agg(
-        (F.sum(F.col("price") * F.col("trades")) / count).alias("reference_price")
+    removed = (F.col("trades") - F.col("kept_trades")).alias("removed_trades")
+    return reduce(DataFrame.unionByName, settled).select(
+        *_DAY, "kept_trades", removed, "rounds", "reference_price", "low_price", "high_price"
     )
-    squares = F.sum(F.col("trades") * F.pow(F.col("price") - F.col("reference_price"), 2))
-    return levels.join(materialize(means), _DAY).groupBy(*_DAY, "reference_price").agg(
-        count.alias("kept_trades"),
+
+
+def _moments(prices: DataFrame, keys: list[str]) -> DataFrame:
+    return prices.groupBy(*keys).agg(
+        F.count("*").alias("kept_trades"),
+        F.avg("price").alias("reference_price"),
+        F.stddev_samp("price").alias("deviation"),
         F.min("price").alias("low_price"),
         F.max("price").alias("high_price"),
-        F.when(F.count("*") > 1, F.sqrt(squares / (count - 1))).alias("deviation"),
     )
