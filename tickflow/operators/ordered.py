@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.functions.columns import ColumnOrName, as_column
@@ -45,9 +45,8 @@ class Slices:
         so a cheaper frame with similar values will do, such as the input before a join.
         """
         order = tuple(as_column(value).cast("bigint") for value in order)
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
         count = rows.count()
-        slices = min(math.ceil(count / slice_rows), _MAX_SLICES)
+        slices = min(math.ceil(count / slice_rows(rows.sparkSession)), _MAX_SLICES)
         if slices <= 1:
             return cls(order)
         fraction = min(1.0, slices * _SAMPLES_PER_SLICE / count)
@@ -135,6 +134,11 @@ class Slices:
         return Window.partitionBy(*partition).orderBy(*self.order)
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """Return how many rows a slice should have."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:

@@ -3,9 +3,12 @@
 No window function can express such a rule. It is run over the slices of each key in three steps:
 every slice is reduced to a digest, the digests of a key pass its state from slice to slice, and
 every slice is then decided from the state in which it begins. Only the middle step is sequential.
+Where a key's digests are large it runs as a relay of bounded legs, so that no task gets most of them.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -15,7 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.operators.ordered import SLICE, Slices
+from tickflow.operators.ordered import SLICE, Slices, slice_rows
+from tickflow.workspace import materialize
+
+# A leg takes as many numbers of one key as this many full slices have.
+_LEG_SLICES = 64
+# The slice numbers of the rows that carry a key's state into a leg and out of it.
+_LEG_START, _LEG_END = -1, 2**31 - 1
 
 
 class Rule(Protocol):
@@ -72,17 +81,38 @@ def _entry_states(labelled: DataFrame, slices: Slices, key: str, rule: Rule) ->
         current_key, state = object(), None
         for batch in batches:
             states = []
-            for row_key, digest in zip(batch[key].to_pylist(), batch["state"].to_numpy(zero_copy_only=False)):
+            digests = batch["state"].to_numpy(zero_copy_only=False)
+            for row_key, number, digest in zip(batch[key].to_pylist(), batch[SLICE].to_pylist(), digests):
                 if row_key != current_key:
                     current_key, state = row_key, digest[:0]
                 states.append(state)
-                state = rule.advance(state, digest)
+                state = digest if number in (_LEG_START, _LEG_END) else rule.advance(state, digest)
             yield batch.set_column(2, "state", pa.array(states, batch["state"].type))
 
     numbers = T.ArrayType(labelled.schema["rule_input"].dataType)
     schema = T.StructType([*labelled.select(key, SLICE).schema, T.StructField("state", numbers)]).toNullable()
     digests = _in_order(labelled, slices, key).mapInArrow(reduce_slices, schema)
-    return digests.repartition(key).sortWithinPartitions(key, SLICE).mapInArrow(hand_over, schema)
+
+    def run_leg(rows: DataFrame) -> DataFrame:
+        return rows.repartition(key).sortWithinPartitions(key, SLICE).mapInArrow(hand_over, schema)
+
+    n_slices = len(slices.cuts) + 1
+    return run_leg(digests) if n_slices <= _LEG_SLICES else _relay(materialize(digests), key, n_slices, run_leg)
+
+
+def _relay(digests: DataFrame, key: str, n_slices: int, run_leg: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Hand the states over in as many legs as the largest key needs. Only states go from leg to leg."""
+    sizes = materialize(digests.groupBy(key).agg(F.sum(F.size("state")).alias("numbers")))
+    largest = sizes.agg(F.max("numbers")).first()[0] or 1
+    slices_per_leg = math.ceil(n_slices / math.ceil(largest / (_LEG_SLICES * slice_rows(digests.sparkSession))))
+    ends = sizes.select(key, F.lit(_LEG_END), F.array().cast(digests.schema["state"].dataType))
+    carried, entry_states = digests.limit(0), []
+    for first in range(0, n_slices, slices_per_leg):
+        in_leg = F.col(SLICE).between(first, first + slices_per_leg - 1)
+        states = materialize(run_leg(digests.where(in_leg).union(carried).union(ends)))
+        carried = states.where(F.col(SLICE) == _LEG_END).withColumn(SLICE, F.lit(_LEG_START))
+        entry_states.append(states.where(in_leg))
+    return reduce(DataFrame.union, entry_states)
 
 
 def _in_order(rows: DataFrame, slices: Slices, key: str) -> DataFrame:
