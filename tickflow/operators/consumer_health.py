@@ -24,8 +24,8 @@ def saved_positions(log: DataFrame, records: DataFrame) -> DataFrame:
     """
     commit_order = F.when(F.col("did_commit"), F.struct("processed_at", "log_id"))
     commits = log.groupBy(*_READER).agg((F.max_by("msg_offset", commit_order) + 1).alias("saved_position"))
-    # Groups are hashed into lanes and every partition is offered to each lane, so that neither
-    # list has to fit in one place.
+    # This is the product of groups and partitions. Groups are hashed into lanes and every partition
+    # is offered to each lane, so that neither list has to fit in one place.
     groups = log.select("group_name", F.pmod(F.hash("group_name"), F.lit(_GROUP_LANES)).alias("lane"))
     lanes = F.explode(F.lit(list(range(_GROUP_LANES))))
     partitions = records.select("partition_id").distinct().withColumn("lane", lanes)
@@ -70,14 +70,16 @@ def consumer_delays(log: DataFrame, records: DataFrame) -> DataFrame:
 def reprocessed_records(log: DataFrame) -> DataFrame:
     """Return the records that a group handled more than once, with the time the repeats took."""
     handlings = _handlings(log, "group_name", *POSITION, "processed_at")
-    first_seconds = F.min_by("seconds", F.struct("processed_at", "log_id"))
-    records = handlings.groupBy("group_name", *POSITION).agg(
-        F.count("*").alias("handlings"),
+    record = ["msg_offset", "partition_id", "group_name"]
+    repeated = handlings.groupBy(*record).agg(
+        F.count("*").alias("handlings"), F.min(F.struct("processed_at", "log_id"))["log_id"].alias("first_id")
+    )
+    marked = join_hot_keys(handlings, repeated.where("handlings > 1"), record)
+    return marked.groupBy("group_name", *POSITION, "handlings").agg(
         F.min("processed_at").alias("first_at"),
         F.max("processed_at").alias("last_at"),
-        (F.sum("seconds") - first_seconds).alias("wasted_seconds"),
+        F.sum(F.when(F.col("log_id") != F.col("first_id"), F.col("seconds"))).alias("wasted_seconds"),
     )
-    return records.where("handlings > 1")
 
 
 def processing_times(log: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def metrics_at_commits(log: DataFrame, records: DataFrame) -> DataFrame:
     """
     statuses = message_status(read_messages(records)).where("status != 'rejected'").select(*POSITION, "status")
     logged = _handlings(log, "group_name", *POSITION, "processed_at", "did_commit")
-    handlings = join_hot_keys(logged, statuses, ["msg_offset", "partition_id"], "left")
+    handlings = materialize(join_hot_keys(logged, statuses, ["msg_offset", "partition_id"], "left"))
     counted = F.isnotnull("status")
     totals = Slices.of(log, F.unix_micros("processed_at"), "log_id").running(
         handlings,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.times import MICROS, MINUTE, in_calendar, micros_between, period_number
 from tickflow.operators.envelopes import explode_trades
 from tickflow.operators.frames import accepted_frames, check_frames, data_elements, parse_texts
+from tickflow.operators.joins import join_hot_keys
 from tickflow.operators.ordered import Slices
 from tickflow.operators.subscriptions import subscribed_since
 from tickflow.schemas.avro_schema import envelope_schema
@@ -42,8 +43,10 @@ def resent_frames(frames: DataFrame) -> DataFrame:
     with_trades = parse_texts(frames, "frame_text", envelope_schema()).where(has_trades)
     digest = F.unhex(F.sha2("frame_text", 256)).alias("digest")
     prints = materialize(with_trades.select(digest, "frame_id", "connection_id").distinct())
-    copies = Slices.of(prints, "frame_id").running(
-        prints,
+    recurring = prints.groupBy("digest").count().where("count > 1")
+    repeated = materialize(join_hot_keys(prints, recurring, ["digest"], "left_semi"))
+    copies = Slices.of(repeated, "frame_id").running(
+        repeated,
         ["digest"],
         times_sent=(F.sum, F.lit(1)),
         original=(F.min, F.struct("frame_id", "connection_id")),

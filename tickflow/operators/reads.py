@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.numbers import is_positive
 from tickflow.operators.joins import join_hot_keys
 from tickflow.operators.ordered import Slices, top_per_key, with_recency
+from tickflow.workspace import materialize
 
 _TRADE = ("uuid", "trade_timestamp", "price", "volume", "trade_conditions")
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -60,8 +61,8 @@ def prices_as_of(lookups: DataFrame, stored: DataFrame) -> DataFrame:
         F.struct("trade_timestamp", "uuid", "price").alias("trade"),
     )
     moments = lookups.select("symbol", "to_time", F.lit(1).alias("is_moment")).dropna()
-    timeline = trades.unionByName(moments.distinct(), allowMissingColumns=True)
-    slices = Slices.of(trades.drop("trade").union(moments), F.unix_micros("to_time"), "is_moment")
+    timeline = materialize(trades.unionByName(moments.distinct(), allowMissingColumns=True))
+    slices = Slices.of(timeline, F.unix_micros("to_time"), "is_moment")
     answers = slices.running(timeline, ["symbol"], trade=(F.max, "trade")).where("is_moment = 1")
     asked = lookups.select("lookup_id", "symbol", "to_time")
     return asked.join(answers, ["symbol", "to_time"], "left").select(

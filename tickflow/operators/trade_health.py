@@ -8,6 +8,7 @@ from tickflow.functions.numbers import is_positive, positive_or_zero
 from tickflow.functions.times import DAY, HOUR, floor_time, from_epoch_ms, plus_seconds, utc_date
 from tickflow.operators.delays import delay_percentiles
 from tickflow.operators.envelopes import decode_records, topic_trades
+from tickflow.operators.joins import join_hot_keys
 from tickflow.operators.ordered import Slices
 from tickflow.operators.trades import each_once, has_key, keyed
 from tickflow.sources.topics import POSITION
@@ -52,15 +53,14 @@ def late_trades(trade_log: DataFrame, tolerance_ms: int = 15_000) -> DataFrame:
 def overwrite_loss(trade_log: DataFrame) -> DataFrame:
     """Measure per symbol and date what is lost by keeping only one trade per millisecond."""
     trades = each_once(keyed(trade_log).withColumn("volume", positive_or_zero("volume")), *_KEY, "volume")
-    keys = trades.groupBy(*_KEY).agg(
-        F.count("*").alias("writes"), F.sum("volume").alias("volume"), F.max_by("volume", "seq").alias("kept")
-    )
-    return keys.groupBy("symbol", utc_date("trade_timestamp").alias("trade_date")).agg(
-        F.sum("writes").alias("trade_count"),
-        F.sum(F.col("writes") - 1).alias("lost_trades"),
+    keys = trades.groupBy(*_KEY).agg(F.count("*").alias("writes"), F.max("seq").alias("kept_seq"))
+    marked, lost = join_hot_keys(trades, keys.where("writes > 1"), _KEY, "left"), F.col("seq") != F.col("kept_seq")
+    return marked.groupBy("symbol", utc_date("trade_timestamp").alias("trade_date")).agg(
+        F.count("*").alias("trade_count"),
+        F.count_if(lost).alias("lost_trades"),
         F.sum("volume").alias("total_volume"),
-        F.sum(F.col("volume") - F.col("kept")).alias("lost_volume"),
-        F.max("writes").alias("largest_collision"),
+        F.sum(F.when(lost, F.col("volume")).otherwise(0.0)).alias("lost_volume"),
+        F.coalesce(F.max("writes"), F.lit(1)).alias("largest_collision"),
     )
 
 
