@@ -41,13 +41,13 @@ def small_slices(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """The folder of the medium sample data set."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_data() -> str:
     """The folder of the largest sample data set, for statistical checks."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +60,9 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data set whose tables have no rows."""
     return tables.write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
+def _sample_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample data set {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -18,6 +18,7 @@ from tickflow.sources.dataset import Dataset
 from tickflow.sources.frames import FrameSource
 from tickflow.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns, records_table
 from tickflow.streaming import aggregates, processor, trade_filters
+from tickflow.streaming.arrival import run_in_order
 from tickflow.streaming.consumer import Consumer
 from tickflow.streaming.flow import run_flow
 from tickflow.streaming.producer import start_producer
@@ -222,7 +223,8 @@ def test_a_late_trade_joins_two_bursts_also_across_a_compaction(spark, tmp_path,
 
 def test_a_repair_adds_all_that_the_timely_averages_left_out(spark, awkward_data, out, progress):
     data, table = Dataset(spark, awkward_data), averages_table(out)
-    aggregates.start_timely_averages(data.stream("trade_log", in_order=True), table, progress).awaitTermination()
+    trades = data.stream("trade_log", at_once=True)
+    run_in_order(aggregates.start_timely_averages, trades, "received_at", table, progress)
     repair_averages(table, data.read("trade_log"))
     complete = run_sql(awkward_data, sql_statements()["running_averages_15s"])
     assert_same_rows(table.read(spark).select(*WINDOW_COLUMNS), complete)

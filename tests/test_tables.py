@@ -153,10 +153,10 @@ def test_sql_users_see_one_row_per_key_through_writes_and_compaction(spark, mark
     market.trades.upsert(streamed(spark, (1, 0, 1.0)))
     market.trades.upsert(streamed(spark, (2, 0, 2.0), (3, DAY_MS, 3.0)))
     market.set_up(spark)
-    assert column(spark.table(f"{market.namespace}.trades_current"), "price", "price") == [2.0, 3.0]
+    assert column(spark.table(f"{market.namespace}.trades"), "price", "price") == [2.0, 3.0]
     before = files(market.trades)
     compact(spark, market.trades)
-    assert column(spark.table(f"{market.namespace}.trades"), "price", "price") == [2.0, 3.0]
+    assert column(spark.table(f"{market.namespace}.trades_versions"), "price", "price") == [2.0, 3.0]
     assert before < files(market.trades)
 
 

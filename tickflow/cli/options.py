@@ -1,6 +1,7 @@
 """The options that commands share, and the objects that they describe."""
 
 import argparse
+import json
 import os
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -12,10 +13,11 @@ from tickflow.session import open_session
 from tickflow.settings import SettingError
 from tickflow.sources.frames import FRAME_FORMATS, FrameSource
 from tickflow.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic, Topic
+from tickflow.streaming.kinds import STREAM_TABLES
 from tickflow.streaming.runner import Progress
 from tickflow.tables.market import Market
 
-TOPIC = "topic_folder kafka_servers topic_name start"
+TOPIC = "topic_folder kafka_servers kafka_options topic_name start"
 
 
 def moment(text: str) -> datetime:
@@ -24,11 +26,20 @@ def moment(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def connector_options(text: str) -> dict[str, str]:
+    """Parse a JSON object of options. It may hold logins, so an error does not repeat it."""
+    try:
+        return {key: value if isinstance(value, str) else json.dumps(value) for key, value in json.loads(text).items()}
+    except (ValueError, AttributeError):
+        raise argparse.ArgumentTypeError("expected a JSON object") from None
+
+
 OPTIONS = {
     "frames": {"help": "file or folder of captured frames"},
     "frame_format": {"help": "format of the captured frames", "choices": FRAME_FORMATS, "default": "parquet"},
     "topic_folder": {"help": "file or folder that holds the topic"},
     "kafka_servers": {"help": "bootstrap servers of the Kafka cluster that holds the topic"},
+    "kafka_options": {"help": "further connector options as a JSON object", "type": connector_options, "default": "{}"},
     "topic_name": {"help": "name of the topic", "default": "trades"},
     "start": {"help": "where to begin without saved progress", "choices": START_POSITIONS, "default": "earliest"},
     "group": {"help": "name of the consumer group"},
@@ -42,6 +53,8 @@ OPTIONS = {
     "interval": {"help": "seconds between batches; without it the job stops when its input is used up", "type": float},
     "run": {"help": "number of this run, stored with the rows it writes", "type": int, "default": 1},
     "on_corrupt": {"help": "what a corrupt payload does", "choices": ("quarantine", "fail"), "default": "quarantine"},
+    "kind": {"help": "what a stream's table holds", "choices": STREAM_TABLES},
+    "location": {"help": "that table's folder; for the kinds seen-..., the job's checkpoint"},
     "quarantine": {"help": "folder for refused input"},
     "output": {"help": "folder for the result"},
     "subscriptions": {"help": "subscriptions table that limits the symbols"},
@@ -85,7 +98,7 @@ class Invocation(argparse.Namespace):
             raise SettingError("give either --topic-folder or --kafka-servers")
         if self.topic_folder:
             return FolderTopic(self.topic_folder, self.topic_name, self.start)
-        return KafkaTopic(self.kafka_servers, self.topic_name, self.start)
+        return KafkaTopic(self.kafka_servers, self.topic_name, self.start, self.kafka_options)
 
     @property
     def market(self) -> Market:

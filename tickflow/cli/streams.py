@@ -10,6 +10,7 @@ from tickflow.operators.throttle import RateLimit
 from tickflow.schemas.registry import SchemaRegistry
 from tickflow.sources.dataset import stream_table
 from tickflow.streaming import aggregates, processor, sequential, trade_filters
+from tickflow.streaming.arrival import run_in_order
 from tickflow.streaming.audit import overdue_table, start_audit
 from tickflow.streaming.consumer import Consumer
 from tickflow.streaming.flow import run_flow
@@ -90,7 +91,7 @@ def averages(job: Invocation) -> None:
 @commands.add("trade_log tables checkpoint", "namespace interval")
 def timely_averages(job: Invocation) -> None:
     """Keep the averages table current from raw trades, leaving late ones to repair-averages."""
-    _on_trades(job, aggregates.start_timely_averages, job.market.averages, in_order=True)
+    _on_trades(job, aggregates.start_timely_averages, job.market.averages, order="received_at")
 
 
 @commands.add("trade_log output checkpoint", "interval")
@@ -134,21 +135,21 @@ def subscribed(job: Invocation) -> None:
 def alerts(job: Invocation) -> None:
     """Raise an alert whenever a price has moved far enough since its last one."""
     table = sequential.alerts_table(job.output)
-    _on_trades(job, sequential.start_alerts, table, PriceMove(job.threshold), in_order=True)
+    _on_trades(job, sequential.start_alerts, table, PriceMove(job.threshold), order="seq")
 
 
 @commands.add("trade_log profiles output checkpoint", "interval")
 def anomalies(job: Invocation) -> None:
     """Score raw trades against the learned profiles."""
-    _on_trades(job, sequential.start_anomaly_scores, sequential.scores_table(job.output), job.profiles, in_order=True)
+    _on_trades(job, sequential.start_anomaly_scores, sequential.scores_table(job.output), job.profiles, order="seq")
 
 
 @commands.add("requests output checkpoint", "max_requests window_seconds interval")
 def throttle(job: Invocation) -> None:
     """Admit or refuse API requests as they arrive."""
     limit, table = RateLimit(job.max_requests, job.window_seconds), sequential.decisions_table(job.output)
-    requests = stream_table(job.spark, "api_requests", job.requests, in_order=True)
-    sequential.start_throttle(requests, table, job.progress, limit).awaitTermination()
+    requests = stream_table(job.spark, "api_requests", job.requests, at_once=True)
+    run_in_order(sequential.start_throttle, requests, "request_id", table, job.progress, limit)
 
 
 @commands.add("consumer_log group output checkpoint", f"{TOPIC} interval")
@@ -160,7 +161,10 @@ def audit(job: Invocation) -> None:
 
 
 def _on_trades(
-    job: Invocation, start: Callable[..., StreamingQuery], table: FolderTable, *settings: object, in_order: bool = False
+    job: Invocation, start: Callable[..., StreamingQuery], table: FolderTable, *settings: object, order: str = ""
 ) -> None:
-    trades = stream_table(job.spark, "trade_log", job.trade_log, in_order=in_order)
-    start(trades, table, job.progress, *settings).awaitTermination()
+    trades = stream_table(job.spark, "trade_log", job.trade_log, at_once=bool(order))
+    if order:
+        run_in_order(start, trades, order, table, job.progress, *settings)
+    else:
+        start(trades, table, job.progress, *settings).awaitTermination()

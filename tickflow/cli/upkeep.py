@@ -3,7 +3,9 @@
 from tickflow.cli.options import Commands, Invocation
 from tickflow.models.anomalies import save_profiles
 from tickflow.sources.dataset import read_table
+from tickflow.streaming.kinds import STREAM_TABLES
 from tickflow.tables import compaction, maintenance
+from tickflow.tables.connector import cassandra_definitions
 from tickflow.tables.quarantine import unkeyed_trades_table
 
 commands = Commands()
@@ -55,6 +57,19 @@ def compact(job: Invocation) -> None:
             print(superseded)
 
 
+@commands.add("kind location")
+def compact_table(job: Invocation) -> None:
+    """Compact a table or the ledger of a stopped stream, and print the folders that are no longer read."""
+    for superseded in compaction.compact(job.spark, STREAM_TABLES[job.kind](job.location)):
+        print(superseded)
+
+
+@commands.add("cassandra_keyspace", "cassandra_table")
+def store_definitions(job: Invocation) -> None:
+    """Print the statements that create the trades table in an existing Cassandra keyspace."""
+    print(cassandra_definitions(job.cassandra_keyspace, job.cassandra_table))
+
+
 @commands.add("tables profiles", "namespace")
 def learn_profiles(job: Invocation) -> None:
     """Learn from the trades table what is normal for each symbol."""

@@ -54,6 +54,14 @@ def find(spark: SparkSession, location: str, pattern: str) -> list[str]:
     return ["/".join(name.split("/")[-depth:]) for name in found.splitlines()]
 
 
+def set_time(spark: SparkSession, location: str, epoch_ms: int) -> None:
+    """Change when a file counts as last modified. A file system that ignores this is an error."""
+    system, path = _resolve(spark, location)
+    system.setTimes(path, epoch_ms, -1)
+    if system.getFileStatus(path).getModificationTime() != epoch_ms:
+        raise OSError(f"the file system of {location} cannot set a file's time to the millisecond")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder. An existing target is an error and is never replaced."""
     system, source_path = _resolve(spark, source)

@@ -54,31 +54,21 @@ def average_rows(sums: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
 
 
 def with_lateness(trade_log: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
-    """Keep the trades that count in averages, and mark those that a timely stream leaves out.
-
-    ``is_late`` marks a trade received more than the grace after its window's end, and ``is_early``
-    one received more than the grace before its own time.
-    """
+    """Keep the trades that count in averages. ``is_late`` marks those received after their window's grace."""
     start = floor_time("trade_timestamp", WINDOW_SECONDS)
-    return keyed(trade_log.where(has_value())).withColumns(
-        {
-            "window_start": start,
-            "is_late": F.col("received_at") > plus_seconds(start, WINDOW_SECONDS + grace_seconds),
-            "is_early": F.col("received_at") < plus_seconds("trade_timestamp", -grace_seconds),
-        }
-    )
+    is_late = F.col("received_at") > plus_seconds(start, WINDOW_SECONDS + grace_seconds)
+    return keyed(trade_log.where(has_value())).withColumns({"window_start": start, "is_late": is_late})
 
 
 def incomplete_windows(trade_log: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
-    """Return the full sums of every window with a late or early trade, and its ``late_trades``."""
-    trades = each_once(with_lateness(trade_log, grace_seconds), *_WINDOW, "price", "volume", "is_late", "is_early")
+    """Return the full sums of every window with a late trade, and its ``late_trades``."""
+    trades = each_once(with_lateness(trade_log, grace_seconds), *_WINDOW, "price", "volume", "is_late")
     windows = trades.groupBy(*_WINDOW).agg(
         F.count("*").alias("trade_count"),
         F.sum(trade_value()).alias("value_sum"),
         F.count_if("is_late").alias("late_trades"),
-        F.bool_or("is_early").alias("has_early"),
     )
-    return windows.where("late_trades > 0 OR has_early").drop("has_early")
+    return windows.where("late_trades > 0")
 
 
 def trailing_averages(trade_log: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:

@@ -23,8 +23,12 @@ def decode_records(records: DataFrame, schema: dict | None = None) -> DataFrame:
     The shuffle that drops the copies also spreads the decoding over the cluster, however few
     partitions or files the topic has.
     """
-    envelope = decode_avro("payload", schema or envelope_schema())
-    return records.dropDuplicates(list(POSITION)).withColumn("envelope", envelope)
+    return with_envelope(records.dropDuplicates(list(POSITION)), schema)
+
+
+def with_envelope(records: DataFrame, schema: dict | None = None) -> DataFrame:
+    """Add the ``envelope`` of every record as it comes, copies included."""
+    return records.withColumn("envelope", decode_avro("payload", schema or envelope_schema()))
 
 
 def encode_envelopes(envelopes: DataFrame) -> DataFrame:

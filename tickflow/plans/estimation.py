@@ -8,6 +8,7 @@ from tickflow.models import activity, anomalies, direction, liquidity
 from tickflow.operators import estimates
 from tickflow.plans.runs import Run
 from tickflow.sources.dataset import Dataset
+from tickflow.streaming.arrival import run_in_order
 from tickflow.streaming.sequential import scores_table, start_anomaly_scores
 from tickflow.workspace import store
 
@@ -57,6 +58,6 @@ def score_trade_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each symbol's normal moves, sizes and pace, and score every streamed trade against them."""
     data, run = Dataset(spark, data_dir), Run.new(spark, "score_trade_anomalies")
     anomalies.save_profiles(data.read("stored_trades"), run.path("profiles"))
-    table, trades = scores_table(run.path("scores")), data.stream("trade_log", in_order=True)
-    start_anomaly_scores(trades, table, run.progress, run.path("profiles")).awaitTermination()
+    table, trades = scores_table(run.path("scores")), data.stream("trade_log", at_once=True)
+    run_in_order(start_anomaly_scores, trades, "seq", table, run.progress, run.path("profiles"))
     return table.read(spark)

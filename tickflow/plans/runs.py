@@ -1,5 +1,6 @@
 """The places that one run of a ready-made job writes to."""
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from tickflow.streaming.runner import Progress
 from tickflow.tables.market import Market
 from tickflow.workspace import job_folder
 
+log = logging.getLogger(__name__)
+
 # The symbol that single-symbol reads and the market model use unless they are given another.
 LEADING_SYMBOL = "ZORVEX:ABRX-NUMR"
 
@@ -35,7 +38,11 @@ class Run:
         return f"{self.folder}/{name}"
 
     def new_market(self, namespace: str | None = None) -> Market:
-        """Describe empty market tables, in ``namespace`` if that is free and else in one of their own."""
-        if namespace is None or self.spark.catalog.databaseExists(namespace):
-            namespace = f"market_{uuid.uuid4().hex}"
+        """Describe empty market tables, known to SQL only if a ``namespace`` is asked for.
+
+        A namespace that exists already is left alone, and one with a random suffix is used instead.
+        """
+        if namespace and self.spark.catalog.databaseExists(namespace):
+            taken, namespace = namespace, f"{namespace}_{uuid.uuid4().hex}"
+            log.warning("the namespace %s exists already, so this run uses %s", taken, namespace)
         return Market(self.path("market"), namespace)

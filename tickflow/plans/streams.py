@@ -6,6 +6,7 @@ from tickflow.plans.runs import Run
 from tickflow.sources.dataset import Dataset
 from tickflow.sources.topics import FolderTopic
 from tickflow.streaming import aggregates, audit, sequential, trade_filters
+from tickflow.streaming.arrival import run_in_order
 from tickflow.tables.market import WINDOW_COLUMNS, averages_table
 
 
@@ -28,8 +29,8 @@ def stream_sliding_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_timely_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep 15-second averages whose windows close after a minute, with a watermark, and return them."""
     data, run = Dataset(spark, data_dir), Run.new(spark, "stream_timely_averages")
-    table, trades = averages_table(run.path("averages")), data.stream("trade_log", in_order=True)
-    aggregates.start_timely_averages(trades, table, run.progress).awaitTermination()
+    table, trades = averages_table(run.path("averages")), data.stream("trade_log", at_once=True)
+    run_in_order(aggregates.start_timely_averages, trades, "received_at", table, run.progress)
     return table.read(spark).select(*WINDOW_COLUMNS)
 
 
@@ -77,16 +78,16 @@ def subscribed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a symbol has moved one percent since its last, and return the alerts."""
     data, run = Dataset(spark, data_dir), Run.new(spark, "stream_price_alerts")
-    table, trades = sequential.alerts_table(run.path("alerts")), data.stream("trade_log", in_order=True)
-    sequential.start_alerts(trades, table, run.progress).awaitTermination()
+    table, trades = sequential.alerts_table(run.path("alerts")), data.stream("trade_log", at_once=True)
+    run_in_order(sequential.start_alerts, trades, "seq", table, run.progress)
     return table.read(spark).drop("received_at")
 
 
 def stream_throttle_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enforce 30 requests per minute and client as requests arrive, and return the decisions."""
     data, run = Dataset(spark, data_dir), Run.new(spark, "stream_throttle_requests")
-    table, requests = sequential.decisions_table(run.path("decisions")), data.stream("api_requests", in_order=True)
-    sequential.start_throttle(requests, table, run.progress).awaitTermination()
+    table, requests = sequential.decisions_table(run.path("decisions")), data.stream("api_requests", at_once=True)
+    run_in_order(sequential.start_throttle, requests, "request_id", table, run.progress)
     return table.read(spark).drop("requested_at")
 
 

@@ -36,6 +36,7 @@ SCHEMAS = {
     "instruments": "symbol string, venue string, base_asset string, quote_asset string",
 }
 
+BATCH_BYTES_SETTING = "spark.tickflow.batchBytes"
 _BATCH_BYTES_PER_CORE = 512 * 1024**2
 
 
@@ -54,9 +55,9 @@ class Dataset:
         """Read a whole table."""
         return read_table(self.spark, table, self.location(table))
 
-    def stream(self, table: str, *, in_order: bool = False) -> DataFrame:
+    def stream(self, table: str, *, at_once: bool = False) -> DataFrame:
         """Stream a table; see :func:`stream_table`."""
-        return stream_table(self.spark, table, self.location(table), in_order=in_order)
+        return stream_table(self.spark, table, self.location(table), at_once=at_once)
 
 
 def read_table(spark: SparkSession, table: str, location: str) -> DataFrame:
@@ -64,19 +65,21 @@ def read_table(spark: SparkSession, table: str, location: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(location, recursiveFileLookup=True)
 
 
-def stream_table(spark: SparkSession, table: str, location: str, *, in_order: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, table: str, location: str, *, at_once: bool = False) -> DataFrame:
     """Stream a table's files as they appear, working off a backlog in bounded batches.
 
-    Set ``in_order`` for a job that depends on arrival order. The files of a backlog need not be in
-    that order, so they then make one batch, which the job sorts.
+    With ``at_once`` a backlog makes one batch, for a stage that has to sort it.
     """
-    return file_stream(spark, split_backlog=not in_order).schema(SCHEMAS[table]).parquet(location)
+    return file_stream(spark, at_once).schema(SCHEMAS[table]).parquet(location)
 
 
-def file_stream(spark: SparkSession, split_backlog: bool = True) -> DataStreamReader:
+def file_stream(spark: SparkSession, at_once: bool = False) -> DataStreamReader:
     """Start a reader for one file, or for all files below a folder."""
     reader = spark.readStream.option("recursiveFileLookup", "true")
-    if not split_backlog:
-        return reader
-    cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    return reader if at_once else reader.option("maxBytesPerTrigger", batch_bytes(spark))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """Return how many bytes of files a micro-batch takes: :data:`BATCH_BYTES_SETTING`, or 512 MB per core."""
+    default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))

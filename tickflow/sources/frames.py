@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.settings import require, require_choice
@@ -10,6 +10,7 @@ from tickflow.sources.dataset import SCHEMAS, file_stream
 
 FRAME_FORMATS = ("parquet", "json", "text")
 _LINES_PER_FILE = 2**32
+_SPLIT = ["file_path", "file_name", "file_block_start"]
 
 
 @dataclass(frozen=True)
@@ -30,26 +31,36 @@ class FrameSource:
         require_choice("frame format", self.format, FRAME_FORMATS)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Stream ``frame_id``, ``received_at`` and ``frame_text``."""
+        """Stream the captures. :meth:`frames` turns each micro-batch into frames."""
         if self.format == "text":
-            return _numbered_lines(file_stream(spark).text(self.location, wholetext=True))
+            lines = file_stream(spark).text(self.location, lineSep="\n")
+            return lines.select("value", *(f"_metadata.{name}" for name in (*_SPLIT, "file_modification_time")))
         reader = file_stream(spark).format(self.format).option("mode", "FAILFAST")
         return reader.schema(SCHEMAS["feed_frames"]).load(self.location).drop("connection_id")
 
+    def frames(self, batch: DataFrame) -> DataFrame:
+        """Return the ``frame_id``, ``received_at`` and ``frame_text`` of a micro-batch."""
+        return _numbered_lines(batch) if self.format == "text" else batch
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
+
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number lines within each split of a file, and add the lines of the splits before it.
+
+    The numbers are thus those of the whole file, however it is split.
+    """
+    name = F.col("file_name")
     number = F.coalesce(
         F.regexp_extract(name, r"\A\D*(\d{1,9})\D*\z", 1).try_cast("bigint"),
         F.raise_error(F.concat(F.lit("a capture file needs one number in its name: "), name)),
     )
-    lines = files.select(
-        number.alias("file_number"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")),
-    )
-    return lines.select(
-        (F.col("file_number") * _LINES_PER_FILE + F.col("pos")).alias("frame_id"),
-        "received_at",
-        F.col("col").alias("frame_text"),
+    # A scan reads its lines in order, so it counts them alike every time.
+    counted = lines.withColumn("serial", F.monotonically_increasing_id())
+    splits = counted.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
+    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("lines")
+    shifts = splits.select(*_SPLIT, (number * _LINES_PER_FILE + lines_before - F.col("first_serial")).alias("shift"))
+    # There is one row per split, and a micro-batch has a bounded number of bytes.
+    return counted.join(F.broadcast(shifts), _SPLIT).select(
+        (F.col("serial") + F.col("shift")).alias("frame_id"),
+        F.col("file_modification_time").alias("received_at"),
+        F.regexp_replace("value", r"\r\z", "").alias("frame_text"),
     )

@@ -18,6 +18,7 @@ from tickflow.tables.insert_only import InsertOnlyTable
 
 POSITION = ("partition_id", "msg_offset")
 START_POSITIONS = ("earliest", "latest")
+_RECORDS_PER_CORE = 500_000
 
 
 def records_table(location: str) -> InsertOnlyTable:
@@ -117,8 +118,7 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Stream the records. The connector itself saves the start offsets in ``checkpoint``."""
-        reader = spark.readStream.format("kafka").option("startingOffsets", self.start)
-        return from_kafka_columns(reader.load(**self.source_options(spark)))
+        return from_kafka_columns(spark.readStream.format("kafka").load(**self.stream_options(spark)))
 
     def create(self, spark: SparkSession) -> None:
         """Do nothing: topics are created on the broker."""
@@ -129,6 +129,11 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         values.write.format("kafka").options(**options).mode("append").save()
 
+    def stream_options(self, spark: SparkSession) -> dict[str, str]:
+        """Return a stream's options. Unless they say otherwise, a backlog is worked off in bounded batches."""
+        bound = str(_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism)
+        return {"startingOffsets": self.start, "maxOffsetsPerTrigger": bound, **self.source_options(spark)}
+
     def source_options(self, spark: SparkSession) -> dict[str, str]:
         """Return the reader's options. Even a single partition is split over all cores."""
         return {

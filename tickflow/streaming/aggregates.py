@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.numbers import is_positive
-from tickflow.functions.times import MINUTE, plus_seconds
+from tickflow.functions.times import HOUR, MINUTE, plus_seconds
 from tickflow.operators import averages, bars, bursts
 from tickflow.operators.envelopes import decode_records, topic_trades
-from tickflow.operators.trades import keyed, trade_value
+from tickflow.operators.trades import keyed
 from tickflow.schemas.avro_schema import load_schema
 from tickflow.sources.topics import Topic
 from tickflow.streaming import state
@@ -46,25 +46,25 @@ def start_sliding_averages(
 def start_timely_averages(
     trade_log: DataFrame, table: KeyedTable, progress: Progress, grace_seconds: int = averages.GRACE_SECONDS
 ) -> StreamingQuery:
-    """Keep 15-second averages of the trades that arrive in time, with state of a few minutes only.
+    """Keep 15-second averages of the trades that are not late, with state of about one batch.
 
-    A window closes ``grace_seconds`` after its end; later trades are left to the repair job. So
-    are trades dated further ahead than that, one of which would move the watermark past all others.
-    The stream must deliver trades in the order they were received.
+    A window closes ``grace_seconds`` after its end; later trades are left to the repair job. The
+    watermark follows the time of arrival, which no wrong trade time can move, so the stream must
+    deliver trades in the order they were received.
     """
     state.claim(trade_log.sparkSession, table, progress)
-    window = f"{averages.WINDOW_SECONDS} seconds"
-    sums = (
+    on_time = (
         averages.with_lateness(trade_log, grace_seconds)
-        .where("NOT is_late AND NOT is_early")
-        .withWatermark("trade_timestamp", f"{averages.WINDOW_SECONDS + 2 * grace_seconds + 1} seconds")
-        .select("seq", "symbol", "trade_timestamp", trade_value().alias("value"))
-        .dropDuplicates(["seq", "trade_timestamp"])
-        .groupBy("symbol", F.window("trade_timestamp", window))
-        .agg(F.count("*").alias("trade_count"), F.sum("value").alias("value_sum"))
-        .withColumn("window_start", F.col("window.start"))
+        .where("NOT is_late")
+        .select("seq", "received_at", "symbol", "trade_ms", "price", "volume")
+        .withWatermark("received_at", f"{grace_seconds + 1} seconds")
+        .dropDuplicates(["seq", "received_at"])
     )
-    return for_each_update(averages.average_rows(sums), partial(state.save, table), progress)
+
+    def update(trades: DataFrame, batch_id: int) -> None:
+        _add_to_averages(table, averages.window_sums(trades), batch_id)
+
+    return for_each_update(on_time, update, progress)
 
 
 def bars_table(location: str) -> KeyedTable:
@@ -105,12 +105,23 @@ def start_bursts(
 
     A repeated batch needs the bursts as they were before it, so compact the table only after the
     job has ended without an error.
+
+    Bursts are filed by their start, and a batch reads the hours around its trades. The few bursts of
+    over an hour, which could reach it from further away, are also noted with the job's progress.
     """
+    columns = "symbol string, first_trade_at timestamp, last_trade_at timestamp"
+    long_bursts = state.state_table(f"{progress.checkpoint}/long_bursts", columns, table.key)
+    is_long = F.col("last_trade_at") > plus_seconds("first_trade_at", HOUR)
 
     def update(trades: DataFrame, batch_id: int) -> None:
         with cached(bursts.burst_pieces(trades, gap_seconds)) as pieces:
-            touched = _stored_bursts(table, pieces, gap_seconds, batch_id)
-            state.save(table, bursts.burst_changes(touched, pieces, gap_seconds), batch_id)
+            far_starts = _reaching(long_bursts.versions(trades.sparkSession), pieces, gap_seconds)
+            times = far_starts.select("first_trade_at").union(keyed(trades).select("trade_timestamp"))
+            nearby = table.scan_near(times, HOUR + gap_seconds).where(F.col("batch_id") < batch_id)
+            touched = table.resolve(_reaching(nearby, pieces, gap_seconds)).select(*pieces.columns)
+            with cached(bursts.burst_changes(touched, pieces, gap_seconds)) as changes:
+                state.save(table, changes, batch_id)
+                state.save(long_bursts, changes.where(is_long), batch_id)
 
     return _for_each_new_trade(trade_log, table, update, progress)
 
@@ -159,20 +170,17 @@ def _for_each_new_trade(
 
 def _add_to_averages(table: KeyedTable, sums: DataFrame, batch_id: int) -> None:
     with state.merged_with_stored(table, sums, averages.add_sums, batch_id) as merged:
-        state.save(table, averages.average_rows(merged), batch_id)
+        state.save(table, averages.average_rows(merged).withColumn("revision", F.lit(0)), batch_id)
 
 
-def _stored_bursts(table: KeyedTable, pieces: DataFrame, gap_seconds: int, batch_id: int) -> DataFrame:
-    """Read the stored bursts that reach into the time span of their symbol's new pieces.
+def _reaching(versions: DataFrame, pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Keep the versions of bursts that reach into the time span of their symbol's new pieces.
 
     A burst's end only ever moves forward, so filtering versions by it never brings back an old one.
     """
-    spark = pieces.sparkSession
     spans = pieces.groupBy("symbol").agg(
         plus_seconds(F.min("first_trade_at"), -gap_seconds).alias("span_start"),
         plus_seconds(F.max("last_trade_at"), gap_seconds).alias("span_end"),
     )
-    earliest = spans.agg(F.min("span_start")).scalar()
-    versions = table.versions(spark).where((F.col("batch_id") < batch_id) & (F.col("last_trade_at") >= earliest))
     reaches = (F.col("last_trade_at") >= F.col("span_start")) & (F.col("first_trade_at") <= F.col("span_end"))
-    return table.resolve(versions.join(spans, "symbol").where(reaches)).select(*pieces.columns)
+    return versions.join(spans, "symbol").where(reaches)

@@ -22,6 +22,20 @@ from tickflow.tables.quarantine import dead_letters_table
 log = logging.getLogger(__name__)
 
 
+def consumed_trades_table(location: str) -> InsertOnlyTable:
+    """Describe the table of the valid trades that a consumer group has read."""
+    return InsertOnlyTable(
+        location=location,
+        columns="""
+            partition_id bigint, msg_offset bigint, pos int, encoding string, symbol string,
+            price double, volume double, trade_ms bigint, conditions array<string>,
+            produced_at timestamp
+        """,
+        key=(*POSITION, "pos"),
+        time_column="produced_at",
+    )
+
+
 @dataclass(frozen=True)
 class Consumer:
     """One consumer group of a topic. Each group has its own position, tables and counters.
@@ -44,16 +58,7 @@ class Consumer:
     @property
     def trades(self) -> InsertOnlyTable:
         """The valid trades, typed."""
-        return InsertOnlyTable(
-            location=f"{self.location}/{self.group}/trades",
-            columns="""
-                partition_id bigint, msg_offset bigint, pos int, encoding string, symbol string,
-                price double, volume double, trade_ms bigint, conditions array<string>,
-                produced_at timestamp
-            """,
-            key=(*POSITION, "pos"),
-            time_column="produced_at",
-        )
+        return consumed_trades_table(f"{self.location}/{self.group}/trades")
 
     @property
     def dead_letters(self) -> InsertOnlyTable:
@@ -95,25 +100,24 @@ class Consumer:
 
     def _count(self, messages: DataFrame, batch_id: int, started: float) -> None:
         """Add a batch to the counters and report them. Time is measured per batch, not per message."""
-        counts = message_counts(messages).first()
-        spark = messages.sparkSession
-        group = F.lit(self.group).alias("group_name")
-        batch = spark.range(1, numPartitions=1).select(
-            group,
-            *(F.lit(count).alias(name) for name, count in counts.asDict().items()),
-            F.when(F.lit(counts.messages_processed > 0), F.current_timestamp()).alias("last_processed"),
-            F.lit(time.monotonic() - started).alias("processing_time"),
-        )
-        totals = _totals(batch.unionByName(state.load(self._counters, batch, batch_id)))
-        state.save(self._counters, totals.select(group, "*"), batch_id)
-        report = self.counters(spark).first()
+        spark, counts = messages.sparkSession, message_counts(messages).first().asDict()
+        counts["processing_time"] = time.monotonic() - started
+        group = spark.range(1, numPartitions=1).select(F.lit(self.group).alias("group_name"))
+        stored = state.load(self._counters, group, batch_id).withColumn("last_micros", F.unix_micros("last_processed"))
+        before = stored.first() if batch_id else None
+        totals = {name: count + (before[name] if before else 0) for name, count in counts.items()}
+        last_processed = F.current_timestamp()
+        if not counts["messages_processed"]:
+            last_processed = F.timestamp_micros(F.lit(before and before.last_micros).cast("bigint"))
+        row = group.withColumns({"last_processed": last_processed, **{name: F.lit(n) for name, n in totals.items()}})
+        state.save(self._counters, row, batch_id)
         log.info(
             "group %s: %d messages, %d errors, %d rejected, %.3fs per message",
             self.group,
-            report.messages_processed,
-            report.errors,
-            report.rejected,
-            report.mean_processing_time,
+            totals["messages_processed"],
+            totals["errors"],
+            totals["rejected"],
+            totals["processing_time"] / max(1, totals["messages_processed"]),
         )
 
 

@@ -1,14 +1,15 @@
 """The whole flow in one application: set-up, producer and processor."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.settings import require
 from tickflow.sources.frames import FrameSource
 from tickflow.sources.topics import Topic
 from tickflow.streaming.processor import start_ingest
 from tickflow.streaming.producer import start_producer
-from tickflow.streaming.runner import Progress
+from tickflow.streaming.runner import Progress, run_stages
 from tickflow.tables.market import Market
 
 
@@ -25,40 +26,14 @@ def run_flow(
 ) -> None:
     """Carry frames through the topic into the trades table. Each stage saves its own progress.
 
-    Without an interval the stages run one after the other until nothing is left. With one they run
-    side by side until either is stopped or fails, which stops the other.
+    With an interval the stages run side by side, and without one in turn.
     """
     require(market=market, quarantine=quarantine, progress=progress)
     market.set_up(spark)
-    stages = []
-    try:
-        stages.append(
-            start_producer(
-                spark, source, topic, f"{quarantine}/frames", progress.of("producer"), schema_path=schema_path
-            )
-        )
-        if progress.interval_seconds is None:
-            stages[0].awaitTermination()
-            stages.clear()
-        stages.append(
-            start_ingest(
-                spark,
-                topic,
-                market.trades,
-                f"{quarantine}/records",
-                progress.of("processor"),
-                schema_path=schema_path,
-                subscriptions=subscriptions,
-            )
-        )
-        _await_any(stages)
-    finally:
-        for stage in stages:
-            stage.stop()
-
-
-def _await_any(stages: list[StreamingQuery]) -> None:
-    """Wait until one stage ends, raising its error if it failed."""
-    ended = False
-    while not ended:
-        ended = any(stage.awaitTermination(1) for stage in stages)
+    producer = (source, topic, f"{quarantine}/frames", progress.of("producer"))
+    processor = (topic, market.trades, f"{quarantine}/records", progress.of("processor"))
+    run_stages(
+        progress,
+        partial(start_producer, spark, *producer, schema_path=schema_path),
+        partial(start_ingest, spark, *processor, schema_path=schema_path, subscriptions=subscriptions),
+    )

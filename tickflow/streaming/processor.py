@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.times import from_epoch_ms
-from tickflow.operators.envelopes import decode_records, topic_trades, unusable_parts
+from tickflow.operators.envelopes import decode_records, topic_trades, unusable_parts, with_envelope
 from tickflow.operators.subscriptions import only_symbols
 from tickflow.operators.trades import table_rows
 from tickflow.schemas.avro_schema import load_schema
@@ -14,6 +14,7 @@ from tickflow.sources.dataset import read_table
 from tickflow.sources.topics import POSITION, Topic, records_table
 from tickflow.streaming.runner import Progress, cached, for_each_batch
 from tickflow.tables.connector import ConnectorTrades
+from tickflow.tables.epochs import batch_precedence, with_batch_time
 from tickflow.tables.insert_only import InsertOnlyTable
 from tickflow.tables.keyed import KeyedTable
 from tickflow.tables.market import Precedence
@@ -49,24 +50,26 @@ def start_ingest(
     table.create(spark)
 
     def ingest(records: DataFrame, _batch_id: int) -> None:
-        with cached(decode_records(records, schema)) as decoded:
+        precedence = batch_precedence(table, records) if isinstance(table, KeyedTable) else Precedence.STREAMED
+        # The shuffle only spreads the decoding. Copies need no sort here, since the upsert collapses them.
+        with cached(with_envelope(records.repartition(*POSITION), schema)) as decoded:
             if fail_fast and (corrupt := decoded.where(F.isnull("envelope")).select(*POSITION).first()):
                 raise ValueError(f"the payload at {corrupt} does not decode")
             trades = topic_trades(decoded)
             if subscriptions:
                 trades = only_symbols(trades, read_table(spark, "subscriptions", subscriptions))
-            table.upsert(streamed_rows(trades, run))
-            letters.insert_new(unusable_parts(decoded))
+            table.upsert(streamed_rows(trades, precedence, run))
+            letters.insert_new(unusable_parts(decoded).dropDuplicates(list(letters.key)))
 
-    return for_each_batch(topic.stream(spark, progress.checkpoint), ingest, progress)
+    return for_each_batch(with_batch_time(topic.stream(spark, progress.checkpoint)), ingest, progress)
 
 
-def streamed_rows(trades: DataFrame, run: int = 1) -> DataFrame:
+def streamed_rows(trades: DataFrame, precedence: int, run: int = 1) -> DataFrame:
     """Shape topic trades for the trades table, where the latest position in the topic wins."""
     return table_rows(
         trades,
         source=F.col("topic"),
-        precedence=Precedence.STREAMED,
+        precedence=precedence,
         partition="partition_id",
         offset="msg_offset",
         pos="pos",

@@ -9,7 +9,7 @@ from tickflow.settings import require
 from tickflow.sources.frames import FrameSource
 from tickflow.sources.topics import FolderTopic, Topic
 from tickflow.streaming.runner import Progress, Retries, cached, for_each_batch
-from tickflow.streaming.state import FEED_FRAME, for_each_new
+from tickflow.streaming.state import FEED_FRAME, only_new
 from tickflow.tables.quarantine import rejected_frames_table
 
 
@@ -38,7 +38,6 @@ def start_producer(
             retries.run(lambda: topic.publish(messages))
             retries.run(lambda: rejects.insert_new(rejected_frames(checked, schema)))
 
-    if isinstance(topic, FolderTopic):
-        return for_each_batch(source.stream(spark), publish, progress)
     # Unlike a folder, a broker does not recognise a frame that an earlier batch already sent.
-    return for_each_new(source.stream(spark), FEED_FRAME, publish, progress)
+    handle = publish if isinstance(topic, FolderTopic) else only_new(FEED_FRAME, publish, progress)
+    return for_each_batch(source.stream(spark), lambda batch, number: handle(source.frames(batch), number), progress)

@@ -70,7 +70,7 @@ def for_each_batch(stream: DataFrame, handle: BatchHandler, progress: Progress)
 
 
 def for_each_update(aggregates: DataFrame, handle: BatchHandler, progress: Progress) -> StreamingQuery:
-    """Start a streaming aggregation that hands ``handle`` the rows that each micro-batch changed.
+    """Start a stream with state that hands ``handle`` the rows that each micro-batch changed.
 
     Every partition of the state costs a commit per batch, so unless the session sets their number
     there is one per core.
@@ -81,6 +81,25 @@ def for_each_update(aggregates: DataFrame, handle: BatchHandler, progress: Progr
         return _start(aggregates.writeStream.outputMode("update").foreachBatch(handle), progress)
 
 
+def run_stages(progress: Progress, *starts: Callable[[], StreamingQuery]) -> None:
+    """Run streams of which each feeds the next.
+
+    Without an interval they run one after the other until nothing is left. With one they run side by
+    side until any is stopped or fails, which stops the others.
+    """
+    running = []
+    try:
+        for start in starts:
+            running.append(start())
+            if progress.interval_seconds is None:
+                running[-1].awaitTermination()
+        while not any(stage.awaitTermination(1) for stage in running):
+            continue
+    finally:
+        for stage in running:
+            stage.stop()
+
+
 def _start(writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
     if progress.interval_seconds is None:
         writer = writer.trigger(availableNow=True)

@@ -39,22 +39,30 @@ API_REQUEST = Identity(("request_id",), "requested_at")
 FEED_FRAME = Identity(("frame_id",), "received_at")
 
 
-def for_each_new(
-    stream: DataFrame, identity: Identity, handle: BatchHandler, progress: Progress
-) -> StreamingQuery:
-    """Start a query that hands ``handle`` only the rows that no earlier batch had.
-
-    The first batch has nothing to be compared with and is handed on as it is, so the handler must
-    allow for copies within a batch.
-    """
+def ledger_table(identity: Identity, checkpoint: str) -> FolderTable:
+    """Describe the table of the rows that the job with this checkpoint has seen."""
     ids = ", ".join(f"{name} bigint" for name in identity.key)
-    ledger = FolderTable(
-        location=f"{progress.checkpoint}/seen",
+    return FolderTable(
+        location=f"{checkpoint}/seen",
         columns=f"{ids}, {identity.time_column} timestamp, batch_id bigint",
         key=identity.key,
         time_column=identity.time_column,
     )
 
+
+def for_each_new(stream: DataFrame, identity: Identity, handle: BatchHandler, progress: Progress) -> StreamingQuery:
+    """Start a query that hands ``handle`` :func:`only_new` rows."""
+    return for_each_batch(stream, only_new(identity, handle, progress), progress)
+
+
+def only_new(identity: Identity, handle: BatchHandler, progress: Progress) -> BatchHandler:
+    """Wrap a handler so that it gets only the rows that no earlier batch had.
+
+    The first batch has nothing to be compared with and is handed on as it is, so the handler must
+    allow for copies within a batch.
+    """
+    ledger = ledger_table(identity, progress.checkpoint)
+
     def handle_new(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
             handle(batch, batch_id)
@@ -64,7 +72,7 @@ def for_each_new(
                 handle(new, batch_id)
         ledger.append(batch.withColumn("batch_id", F.lit(batch_id)))
 
-    return for_each_batch(stream, handle_new, progress)
+    return handle_new
 
 
 def state_table(location: str, columns: str, key: tuple[str, ...], **layout: object) -> KeyedTable:

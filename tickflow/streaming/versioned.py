@@ -12,6 +12,7 @@ from tickflow.schemas.registry import SchemaRegistry
 from tickflow.sources.topics import Topic
 from tickflow.streaming.processor import streamed_rows
 from tickflow.streaming.runner import Progress, cached, for_each_batch
+from tickflow.tables.epochs import batch_precedence, with_batch_time
 from tickflow.tables.keyed import KeyedTable
 from tickflow.tables.market import trades_table
 from tickflow.tables.quarantine import dead_letters_table
@@ -43,7 +44,7 @@ def start_versioned_ingest(
 
     def ingest(records: DataFrame, _batch_id: int) -> None:
         with cached(decode_versions(records, registry)) as decoded:
-            table.upsert(streamed_rows(topic_trades(decoded, "schema_version")))
+            table.upsert(streamed_rows(topic_trades(decoded, "schema_version"), batch_precedence(table, records)))
             letters.insert_new(unusable_parts(decoded))
 
-    return for_each_batch(topic.stream(spark, progress.checkpoint), ingest, progress)
+    return for_each_batch(with_batch_time(topic.stream(spark, progress.checkpoint)), ingest, progress)

@@ -15,10 +15,10 @@ from tickflow.tables.keyed import KeyedTable
 
 @dataclass(frozen=True, kw_only=True)
 class CatalogTable(KeyedTable):
-    """A keyed table that, given a ``catalog_name`` like ``market.trades``, is an external table too.
+    """A keyed table that, given a ``catalog_name`` like ``market.trades``, can be read in SQL too.
 
-    That table shows every write since the last compaction. The view ``<name>_current`` beside it
-    shows one row per key.
+    That name is a view with one row per key. The external table ``<name>_versions`` below it shows
+    every write since the last compaction.
     """
 
     catalog_name: str | None = None
@@ -47,7 +47,7 @@ class CatalogTable(KeyedTable):
 
     def filled_columns(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
         """Return a row per column with its type and its non-null rows, read through the catalog."""
-        rows = spark.table(f"{self.catalog_name}_current")
+        rows = spark.table(self.catalog_name)
         types = dict(rows.dtypes)
         census = (
             F.struct(
@@ -68,31 +68,34 @@ class CatalogTable(KeyedTable):
         return [
             f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_text(parent)}",
             f"""
-            CREATE TABLE IF NOT EXISTS {name} ({self.columns}) USING parquet
+            CREATE TABLE IF NOT EXISTS {name}_versions ({self.columns}) USING parquet
             PARTITIONED BY ({self.date_column} date, generation int, layer string)
             LOCATION {_text(location)}
             """,
             f"""
-            CREATE VIEW IF NOT EXISTS {name}_current AS
+            CREATE VIEW IF NOT EXISTS {name} AS
             SELECT * EXCEPT (generation, layer, version_rank)
-            FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS version_rank FROM {name})
+            FROM (
+                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS version_rank FROM {name}_versions
+            )
             WHERE version_rank = 1 AND NOT {self.deleted or "false"}
             """,
         ]
 
     def _is_registered(self, spark: SparkSession) -> bool:
         """Tell whether the catalog has this table, refusing a name that belongs to any other."""
-        if not spark.catalog.tableExists(self.catalog_name):
+        versions, own = f"{self.catalog_name}_versions", filesystem.qualify(spark, self.location)
+        if spark.catalog.tableExists(versions):
+            found = json.loads(spark.sql(f"DESCRIBE EXTENDED {versions} AS JSON").first()[0])
+            if found["type"] == "EXTERNAL" and filesystem.qualify(spark, found["location"]) == own:
+                return True
+        elif not spark.catalog.tableExists(self.catalog_name):
             return False
-        found = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.catalog_name} AS JSON").first()[0])
-        own = filesystem.qualify(spark, self.location)
-        if found["type"] != "EXTERNAL" or filesystem.qualify(spark, found["location"]) != own:
-            raise SettingError(f"{self.catalog_name} exists and is not the external table in {own}")
-        return True
+        raise SettingError(f"{self.catalog_name} exists and is not the table in {own}")
 
     def _update_partitions(self, spark: SparkSession) -> None:
         """Change the catalog's list of folders. The table is external, so no file is touched."""
-        name = self.catalog_name
+        name = f"{self.catalog_name}_versions"
         known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
         current = {
             f"{self.date_column}={part.day}/generation={part.generation}/layer={layer}"

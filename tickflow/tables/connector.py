@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.settings import require
-from tickflow.tables.market import TRADE_COLUMNS
+from tickflow.tables.market import TRADE_COLUMNS, TRADE_KEY
 
 
 @dataclass(frozen=True)
@@ -34,3 +34,14 @@ def cassandra_trades(keyspace: str, table: str = "trades") -> ConnectorTrades:
     """Describe a Cassandra trades table. Hosts and logins are ``spark.cassandra.*`` settings."""
     require(keyspace=keyspace, table=table)
     return ConnectorTrades("org.apache.spark.sql.cassandra", {"keyspace": keyspace, "table": table})
+
+
+def cassandra_definitions(keyspace: str, table: str = "trades") -> str:
+    """Return the CQL for a table that :func:`cassandra_trades` can write, with an index for reads by id."""
+    types = {"uuid": "uuid", "price": "double", "volume": "double"}
+    columns = (f"{name} {'timestamp' if 'timestamp' in name else types.get(name, 'text')}" for name in TRADE_COLUMNS)
+    return (
+        f"CREATE TABLE IF NOT EXISTS {keyspace}.{table} ({', '.join(columns)}, PRIMARY KEY ({', '.join(TRADE_KEY)}))\n"
+        f"WITH CLUSTERING ORDER BY ({TRADE_KEY[-1]} DESC);\n"
+        f"CREATE INDEX IF NOT EXISTS ON {keyspace}.{table} (uuid);"
+    )

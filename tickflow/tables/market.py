@@ -30,7 +30,7 @@ WINDOW_COLUMNS = ("symbol", "window_start", "window_end", "trade_count", "price_
 
 
 class Precedence(IntEnum):
-    """Which writer wins a key of the trades table. A merged correction ranks above all of these."""
+    """Which writer wins a key of the trades table. See :mod:`tickflow.tables.epochs` for merges."""
 
     BACKFILLED = -1
     LOADED = 0
@@ -65,8 +65,9 @@ def trades_table(location: str, catalog_name: str | None = None) -> CatalogTable
 def averages_table(location: str, catalog_name: str | None = None) -> CatalogTable:
     """Describe the table of the mean of price times volume per symbol and window.
 
-    ``value_sum`` lets later trades be added to a window. ``batch_id`` ranks the writes: it is the
-    number of a stream's micro-batch, or the clock time of a batch job.
+    ``value_sum`` lets later trades be added to a window. ``batch_id`` is the last micro-batch of the
+    stream that a row includes, or -1. A batch job carries it over and raises ``revision`` instead, so
+    the stream goes on adding to what the job wrote.
     """
     return CatalogTable(
         location=location,
@@ -74,36 +75,36 @@ def averages_table(location: str, catalog_name: str | None = None) -> CatalogTab
         columns="""
             uuid string, symbol string, price_volume_multiply double, ingest_timestamp timestamp,
             window_start timestamp, window_end timestamp, trade_count bigint, value_sum double,
-            batch_id bigint
+            batch_id bigint, revision bigint
         """,
         key=AVERAGE_KEY,
         time_column="window_start",
         date_column="window_date",
         clustered=True,
-        version=("batch_id",),
+        version=("batch_id", "revision"),
         written_at="ingest_timestamp",
     )
 
 
 @dataclass(frozen=True)
 class Market:
-    """Both tables below one storage location, and their names in the session's catalog."""
+    """Both tables below one storage location, and the ``namespace`` that SQL knows them in, if any."""
 
     location: str
-    namespace: str = "market"
+    namespace: str | None = "market"
 
     def __post_init__(self) -> None:
-        require(storage_location=self.location, namespace=self.namespace)
+        require(storage_location=self.location)
 
     @property
     def trades(self) -> CatalogTable:
         """The trades table."""
-        return trades_table(f"{self.location}/{TRADES}", f"{self.namespace}.{TRADES}")
+        return trades_table(f"{self.location}/{TRADES}", self._catalog_name(TRADES))
 
     @property
     def averages(self) -> CatalogTable:
         """The averages table."""
-        return averages_table(f"{self.location}/{AVERAGES}", f"{self.namespace}.{AVERAGES}")
+        return averages_table(f"{self.location}/{AVERAGES}", self._catalog_name(AVERAGES))
 
     def set_up(self, spark: SparkSession) -> None:
         """Create the namespace and both tables if absent. This is harmless on every start."""
@@ -114,3 +115,6 @@ class Market:
         """List each public column with its type and its non-null rows, as SQL users see them."""
         trades = self.trades.filled_columns(spark, TRADE_COLUMNS)
         return trades.union(self.averages.filled_columns(spark, AVERAGE_COLUMNS))
+
+    def _catalog_name(self, table: str) -> str | None:
+        return None if self.namespace is None else f"{self.namespace}.{table}"
