@@ -293,9 +293,37 @@ def topic_dead_letters(data: str) -> Iterator[dict]:
 def format_trades(data: str) -> Iterator[dict]:
     for row in read_rows(data, "trade_log", "seq"):
         if None not in (row["price"], row["volume"], row["trade_ms"]):
-            codes = ", ".join(code for code in row["conditions"] if code is not None) if row["conditions"] else "None"
-            line = "Trade(symbol='{symbol}', price={price}, volume={volume}, timestamp={trade_ms}, conditions={codes})"
-            yield dict(seq=row["seq"], conditions_text=codes, log_line=line.format(**row, codes=codes))
+            yield dict(seq=row["seq"], **_spelled(row))
+
+
+def _spelled(trade: dict) -> dict:
+    codes = ", ".join(code for code in trade["conditions"] if code is not None) if trade["conditions"] else "None"
+    line = "Trade(symbol='{symbol}', price={price}, volume={volume}, timestamp={trade_ms}, conditions={codes})"
+    return dict(conditions_text=codes, log_line=line.format(**trade, codes=codes))
+
+
+def log_consumed_trades(data: str) -> Iterator[dict]:
+    for trade in consume_trades(data):
+        yield _pick(trade | _spelled(trade), "partition_id", "msg_offset", "pos", "log_line")
+
+
+def catch_up_topic(data: str) -> Iterator[dict]:
+    records = sorted(_records(data), key=lambda record: (record[0]["msg_offset"], record[0]["partition_id"]))
+    quarter = (len(records) + 3) // 4
+    for place, (position, _, envelope) in enumerate(records):
+        usable = sum(bool(_timestamp(trade["t"])) for trade in wire.elements(envelope) or ())
+        yield dict(position, batch_no=1 + place // quarter, decoded=bool(envelope), trade_count=usable)
+
+
+def deliver_to_store(data: str) -> Iterator[dict]:
+    def window(trade: dict) -> tuple:
+        time = trade["trade_timestamp"]
+        return trade["symbol"], time.replace(second=time.second // 15 * 15, microsecond=0)
+
+    stored = grouped(ingest_trade_stream(data), window)
+    for row in stream_running_averages(data):
+        start, values = row["window_start"], _pick(row, "symbol", "price_volume_multiply")
+        yield dict(values, ingest_timestamp=start, stored_count=len(stored[row["symbol"], start]))
 
 
 def upsert_trades(data: str) -> Iterable[dict]:

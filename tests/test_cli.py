@@ -64,7 +64,7 @@ def test_upkeep_commands_work_on_one_location(run, tmp_path):
         "consume --group g --output",
         "audit --group audit --output",
         *(f"{name} --output" for name in "tail archive sliding-averages bars bursts ticker".split()),
-        *(f"{name} --output" for name in "deduplicate subscribed alerts throttle".split()),
+        *(f"{name} --output" for name in "deduplicate subscribed alerts throttle catch-up".split()),
     ],
 )
 def test_every_stream_can_be_started(run, tmp_path, command):
@@ -72,6 +72,11 @@ def test_every_stream_can_be_started(run, tmp_path, command):
     assert list((tmp_path / "result").rglob("*.parquet"))
 
 
+def test_a_store_is_named_by_its_format_and_options(run, tmp_path):
+    run("deliver", "--store-format", "json", "--store-options", json.dumps({"path": str(tmp_path / "store")}))
+    assert len(list((tmp_path / "store").glob("*/delivery=0"))) == 2
+
+
 def test_schema_versions_are_read_from_a_folder(run, tmp_path):
     (tmp_path / "1.avsc").write_text(json.dumps(envelope_schema()))
     run("ingest-versions", "--schema-registry", tmp_path, "--output", tmp_path / "result")

@@ -5,7 +5,7 @@ import pytest
 from tests.support.tables import START_MS, at, frame, write_dataset
 from tickflow.cli import main
 from tickflow.operators.messages import read_messages, valid_trades
-from tickflow.plans import conversion, monitoring, runs
+from tickflow.plans import conversion, ingestion, monitoring, runs
 from tickflow.sources.topics import FolderTopic
 
 
@@ -17,7 +17,11 @@ def run_folder(tmp_path, monkeypatch):
 
 @pytest.mark.parametrize(
     ("query", "folder", "name"),
-    [(conversion.format_trades, "lines", "log_line"), (conversion.topic_to_json, "json", "json_text")],
+    [
+        (conversion.format_trades, "lines", "log_line"),
+        (conversion.topic_to_json, "json", "json_text"),
+        (ingestion.log_consumed_trades, "side-consumer/lines/batch-0", "log_line"),
+    ],
 )
 def test_the_written_lines_are_the_returned_ones(spark, awkward_data, run_folder, query, folder, name):
     returned = "".join(f"{row[name]}\n" for row in query(spark, awkward_data).collect())

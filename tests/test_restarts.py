@@ -17,10 +17,12 @@ from tickflow.sources.frames import FrameSource
 from tickflow.sources.topics import FolderTopic, records_table
 from tickflow.streaming import aggregates, audit, processor, sequential, state, trade_filters
 from tickflow.streaming.consumer import Consumer
+from tickflow.streaming.delivery import start_delivery
 from tickflow.streaming.flow import run_flow
 from tickflow.streaming.runner import Progress
 from tickflow.tables.compaction import compact
-from tickflow.tables.market import WINDOW_COLUMNS, Market, averages_table, trades_table
+from tickflow.tables.connector import OutsideStore
+from tickflow.tables.market import AVERAGES, WINDOW_COLUMNS, Market, averages_table, trades_table
 from tickflow.tables.quarantine import dead_letters_table, rejected_frames_table
 
 DELIVERIES = 3
@@ -55,8 +57,16 @@ def ingest(data, out, progress):
 
 def consume(data, out, progress):
     consumer = Consumer(topic_of(data), "group", out)
-    consumer.start(data.spark, progress).awaitTermination()
-    return [consumer.trades.read(data.spark), consumer.dead_letters.read(data.spark), consumer.counters(data.spark)]
+    consumer.start(data.spark, progress, log_lines=True).awaitTermination()
+    tables = [table.read(data.spark) for table in (consumer.trades, consumer.dead_letters)]
+    lines = data.spark.read.text(f"{out}/group/lines", recursiveFileLookup=True)
+    return [*tables, lines, consumer.counters(data.spark)]
+
+
+def delivery(data, out, progress):
+    store = OutsideStore("parquet", {"path": out})
+    start_delivery(data.spark, topic_of(data), store, progress).awaitTermination()
+    return [store.read(data.spark, AVERAGES), store.read(data.spark, "trades").select("symbol", "trade_timestamp")]
 
 
 def tail(data, out, progress):
@@ -103,6 +113,7 @@ JOBS = {
     "flow": Job(flow),
     "ingest": Job(ingest),
     "consume": Job(consume),
+    "delivery": Job(delivery),
     "tail": Job(tail),
     "archive": Job(archive),
     "topic_averages": Job(topic_averages),

@@ -217,3 +217,11 @@ def test_an_outside_store_gets_one_row_per_key_and_only_its_own_columns(spark, t
     written = spark.read.parquet(str(tmp_path))
     assert tuple(written.columns) == TRADE_COLUMNS
     assert column(written, "price", "price") == [11.0]
+
+
+def test_curating_again_leaves_every_trade_in_one_table_even_if_the_listings_changed(spark, data, tmp_path):
+    table, quarantine = (maintenance.curated_table(str(tmp_path / name)) for name in ("clean", "bad"))
+    log, instruments = data.read("trade_log"), data.read("instruments")
+    maintenance.curate_trades(table, quarantine, log.where("seq % 2 = 0"), instruments.limit(0))
+    maintenance.curate_trades(table, quarantine, log, instruments)
+    assert_same_rows(table.read(spark).union(quarantine.read(spark)).select("seq"), log.select("seq").distinct())

@@ -13,6 +13,7 @@ from tickflow.session import open_session
 from tickflow.settings import SettingError
 from tickflow.sources.frames import FRAME_FORMATS, FrameSource
 from tickflow.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic, Topic
+from tickflow.streaming.catch_up import MAX_RECORDS
 from tickflow.streaming.kinds import STREAM_TABLES
 from tickflow.streaming.runner import Progress
 from tickflow.tables.market import Market
@@ -49,6 +50,9 @@ OPTIONS = {
     "namespace": {"help": "catalog namespace of those tables", "default": "market"},
     "cassandra_keyspace": {"help": "write trades to this Cassandra keyspace instead of --tables"},
     "cassandra_table": {"help": "name of the table in that keyspace", "default": "trades"},
+    "store_format": {"help": "Spark format of the outside store", "default": "org.apache.spark.sql.cassandra"},
+    "store_options": {"help": "that format's options as a JSON object", "type": connector_options, "default": "{}"},
+    "max_records": {"help": "records per batch", "type": int, "default": MAX_RECORDS},
     "checkpoint": {"help": "shared folder for the job's saved progress"},
     "interval": {"help": "seconds between batches; without it the job stops when its input is used up", "type": float},
     "run": {"help": "number of this run, stored with the rows it writes", "type": int, "default": 1},

@@ -12,11 +12,14 @@ from tickflow.sources.dataset import stream_table
 from tickflow.streaming import aggregates, processor, sequential, trade_filters
 from tickflow.streaming.arrival import run_in_order
 from tickflow.streaming.audit import overdue_table, start_audit
+from tickflow.streaming.catch_up import run_catch_up
 from tickflow.streaming.consumer import Consumer
+from tickflow.streaming.delivery import start_delivery
 from tickflow.streaming.flow import run_flow
 from tickflow.streaming.producer import start_producer
+from tickflow.streaming.runner import Progress
 from tickflow.streaming.versioned import start_versioned_ingest
-from tickflow.tables.connector import cassandra_trades
+from tickflow.tables.connector import OutsideStore, cassandra_trades
 from tickflow.tables.folder import FolderTable
 from tickflow.tables.market import averages_table
 
@@ -49,6 +52,20 @@ def ingest(job: Invocation) -> None:
     ).awaitTermination()
 
 
+@commands.add("tables quarantine output checkpoint", f"{TOPIC} namespace max_records")
+def catch_up(job: Invocation) -> None:
+    """Upsert a topic's backlog in bounded batches, and note which batch took each record."""
+    settings = (job.topic, job.market.trades, job.quarantine, job.output, Progress(job.checkpoint))
+    run_catch_up(job.spark, *settings, job.max_records)
+
+
+@commands.add("checkpoint", f"{TOPIC} store_format store_options namespace interval")
+def deliver(job: Invocation) -> None:
+    """Keep the trades and averages tables of an outside store current from the topic."""
+    store = OutsideStore(job.store_format, job.store_options, job.namespace)
+    start_delivery(job.spark, job.topic, store, job.progress).awaitTermination()
+
+
 @commands.add("frames tables quarantine checkpoint", f"frame_format {TOPIC} namespace schema subscriptions interval")
 def flow(job: Invocation) -> None:
     """Run set-up, producer and processor together."""
@@ -65,8 +82,9 @@ def ingest_versions(job: Invocation) -> None:
 
 @commands.add("group output checkpoint", f"{TOPIC} schema interval")
 def consume(job: Invocation) -> None:
-    """Read Avro and JSON payloads as a consumer group, keeping trades, dead letters and counters."""
-    Consumer(job.topic, job.group, job.output, job.schema).start(job.spark, job.progress).awaitTermination()
+    """Read Avro and JSON payloads as a consumer group, keeping trades, log lines, dead letters and counters."""
+    consumer = Consumer(job.topic, job.group, job.output, job.schema)
+    consumer.start(job.spark, job.progress, log_lines=True).awaitTermination()
 
 
 @commands.add("output checkpoint", f"{TOPIC} schema interval")

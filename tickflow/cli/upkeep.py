@@ -64,10 +64,10 @@ def compact_table(job: Invocation) -> None:
         print(superseded)
 
 
-@commands.add("cassandra_keyspace", "cassandra_table")
+@commands.add("cassandra_keyspace")
 def store_definitions(job: Invocation) -> None:
-    """Print the statements that create the trades table in an existing Cassandra keyspace."""
-    print(cassandra_definitions(job.cassandra_keyspace, job.cassandra_table))
+    """Print the statements that create a Cassandra keyspace with the trades and averages tables."""
+    print(*cassandra_definitions(job.cassandra_keyspace), sep="\n")
 
 
 @commands.add("tables profiles", "namespace")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import averages, bars, clipping, correlations, markets, prices
+from tickflow.operators import averages, bars, clipping, correlations, markets, prices, signals
 from tickflow.plans.runs import LEADING_SYMBOL, Run
 from tickflow.sources.dataset import Dataset
 from tickflow.workspace import store
@@ -108,3 +108,13 @@ def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_betas(spark: SparkSession, data_dir: str, leader: str = LEADING_SYMBOL) -> DataFrame:
     """Fit each symbol's sensitivity to the leading symbol's hourly returns."""
     return correlations.betas(Dataset(spark, data_dir).read("stored_trades"), leader)
+
+
+def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from price moves how much of each symbol was bought and sold per minute."""
+    return signals.order_flow(Dataset(spark, data_dir).read("stored_trades"))
+
+
+def backtest_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay a breakout rule over the stored trades, and list every position with its result."""
+    return signals.breakout_positions(Dataset(spark, data_dir).read("stored_trades"))

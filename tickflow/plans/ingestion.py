@@ -1,23 +1,29 @@
 """From the feed through the topic into the trades table."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.avro_encoding import leading_count
+from tickflow.functions.log_lines import trade_line
+from tickflow.functions.times import floor_time
+from tickflow.operators.averages import WINDOW_SECONDS
 from tickflow.operators.reads import latest_trades
 from tickflow.operators.topic_health import archive_manifest
 from tickflow.plans.runs import Run
 from tickflow.sources.dataset import Dataset
 from tickflow.sources.frames import FrameSource
-from tickflow.sources.topics import FolderTopic, records_table
-from tickflow.streaming import processor
+from tickflow.sources.topics import POSITION, FolderTopic, records_table
+from tickflow.streaming import catch_up, processor
 from tickflow.streaming.consumer import Consumer
+from tickflow.streaming.delivery import start_delivery
 from tickflow.streaming.flow import run_flow
 from tickflow.streaming.producer import start_producer
+from tickflow.tables.connector import OutsideStore, cassandra_definitions
 from tickflow.tables.maintenance import load_trades
-from tickflow.tables.market import TRADE_COLUMNS, trades_table
+from tickflow.tables.market import AVERAGES, TRADE_COLUMNS, TRADES, trades_table
 
 STOPPED_AT = datetime(2025, 3, 4, 12, tzinfo=UTC)
 FIRST_STARTED_AT = datetime(2025, 3, 5, tzinfo=UTC)
@@ -120,3 +126,36 @@ def stream_consumer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     consumer = Consumer(topic, CONSUMER_GROUP, run.folder)
     consumer.start(spark, run.progress, count_only=True).awaitTermination()
     return consumer.counters(spark)
+
+
+def log_consumed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the side consumer with its log of trades, and return each trade's line by its position."""
+    run = Run.new(spark, "log_consumed_trades")
+    topic = FolderTopic(Dataset(spark, data_dir).location("topic_records"))
+    consumer = Consumer(topic, CONSUMER_GROUP, run.folder)
+    consumer.start(spark, run.progress, log_lines=True).awaitTermination()
+    return consumer.trades.read(spark).select(*POSITION, "pos", trade_line().alias("log_line"))
+
+
+def catch_up_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic's backlog a quarter at a time, and return which batch took each record."""
+    run = Run.new(spark, "catch_up_topic")
+    topic = FolderTopic(Dataset(spark, data_dir).location("topic_records"))
+    quarter = max(1, math.ceil(topic.read(spark).select(*POSITION).distinct().count() / 4))
+    settings = (topic, trades_table(run.path("trades")), run.path("quarantine"), run.path("account"), run.progress)
+    catch_up.run_catch_up(spark, *settings, max_records=quarter)
+    return catch_up.account_table(run.path("account")).read(spark).drop("produced_at")
+
+
+def deliver_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define and fill an outside store of folders, and return its averages with their stored trades."""
+    run = Run.new(spark, "deliver_to_store")
+    topic = FolderTopic(Dataset(spark, data_dir).location("topic_records"))
+    store = OutsideStore("parquet", {"path": run.path("store")})
+    definitions = spark.range(1, numPartitions=1).select(F.explode(F.lit(cassandra_definitions(store.namespace))))
+    definitions.write.text(run.path("definitions"))
+    start_delivery(spark, topic, store, run.progress).awaitTermination()
+    window = floor_time("trade_timestamp", WINDOW_SECONDS).alias("ingest_timestamp")
+    counts = store.read(spark, TRADES).groupBy("symbol", window).agg(F.count("*").alias("stored_count"))
+    averages = store.read(spark, AVERAGES)
+    return averages.join(counts, ["ingest_timestamp", "symbol"]).select(*averages.columns, "stored_count")

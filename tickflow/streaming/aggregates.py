@@ -27,7 +27,7 @@ def start_topic_averages(
 
     def update(records: DataFrame, batch_id: int) -> None:
         sums = averages.window_sums(topic_trades(decode_records(records, schema)))
-        _add_to_averages(table, sums, batch_id)
+        add_to_averages(table, sums, batch_id)
 
     return state.for_each_new(topic.stream(spark, progress.checkpoint), state.TOPIC_RECORD, update, progress)
 
@@ -38,7 +38,7 @@ def start_sliding_averages(
     """Keep 15-second averages that advance by ``slide_seconds``, however late a trade comes."""
 
     def update(trades: DataFrame, batch_id: int) -> None:
-        _add_to_averages(table, averages.window_sums(trades, slide_seconds=slide_seconds), batch_id)
+        add_to_averages(table, averages.window_sums(trades, slide_seconds=slide_seconds), batch_id)
 
     return _for_each_new_trade(trade_log, table, update, progress)
 
@@ -62,7 +62,7 @@ def start_timely_averages(
     )
 
     def update(trades: DataFrame, batch_id: int) -> None:
-        _add_to_averages(table, averages.window_sums(trades), batch_id)
+        add_to_averages(table, averages.window_sums(trades), batch_id)
 
     return for_each_update(on_time, update, progress)
 
@@ -168,7 +168,8 @@ def _for_each_new_trade(
     )
 
 
-def _add_to_averages(table: KeyedTable, sums: DataFrame, batch_id: int) -> None:
+def add_to_averages(table: KeyedTable, sums: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch's window sums to an averages table, once however often the batch is repeated."""
     with state.merged_with_stored(table, sums, averages.add_sums, batch_id) as merged:
         state.save(table, averages.average_rows(merged).withColumn("revision", F.lit(0)), batch_id)
 

@@ -21,39 +21,51 @@ from tickflow.tables.folder import FolderTable
 
 # Generous for a trade or a request, so that a batch has room for several files.
 _BYTES_PER_ROW = 128
+_LEAST_FILE_ROWS = 10_000
 
 
 def run_in_order(
     start: Callable[..., StreamingQuery],
     arrivals: DataFrame,
-    order: str,
+    order: str | list[str],
     table: FolderTable,
     progress: Progress,
     *settings: object,
+    max_rows: int | None = None,
 ) -> None:
     """Run the job ``start(stream, table, progress, *settings)`` on ``arrivals`` sorted by ``order``, until it ends.
 
     ``arrivals`` must offer its whole backlog at once. The sorted copy is kept with the job's progress.
+    Batches are bounded in bytes, or else to ``max_rows`` rows that differ in ``order``.
     """
     spark, folder = arrivals.sparkSession, f"{progress.checkpoint}/sorted"
     filesystem.make_folder(spark, folder)
-    in_order = file_stream(spark).schema(arrivals.schema).parquet(folder)
+    order = [order] if isinstance(order, str) else order
+    reader, file_rows = file_stream(spark), batch_bytes(spark) // _BYTES_PER_ROW + 1
+    if max_rows:
+        files = min(spark.sparkContext.defaultParallelism, max_rows // _LEAST_FILE_ROWS + 1)
+        reader, file_rows = file_stream(spark, at_once=True).option("maxFilesPerTrigger", files), max_rows // files
+
+    def sort(rows: DataFrame, batch_id: int) -> None:
+        ranges = rows.repartitionByRange(*order)
+        ordered = (ranges.dropDuplicates(order) if max_rows else ranges).sortWithinPartitions(*order)
+        _write_in_order(ordered, folder, batch_id, file_rows)
+
     run_stages(
         progress,
-        partial(for_each_batch, arrivals, partial(_sort_into, folder, order), progress.of("sorting")),
-        partial(start, in_order, table, progress, *settings),
+        partial(for_each_batch, arrivals, sort, progress.of("sorting")),
+        partial(start, reader.schema(arrivals.schema).parquet(folder), table, progress, *settings),
     )
 
 
-def _sort_into(folder: str, order: str, rows: DataFrame, batch_id: int) -> None:
+def _write_in_order(rows: DataFrame, folder: str, batch_id: int, file_rows: int) -> None:
     """Write rows as files whose times follow their order, since a stream takes the oldest files first."""
     spark, finished = rows.sparkSession, f"{folder}/batch-{batch_id}"
     if filesystem.exists(spark, finished):
         return
     unfinished, started_ms = f"{folder}/_unfinished-{uuid.uuid4().hex}", time.time_ns() // 10**6
-    ordered = rows.repartitionByRange(order).sortWithinPartitions(order)
     with temporary_settings(spark, STANDARD_TIMESTAMPS):
-        ordered.write.option("maxRecordsPerFile", batch_bytes(spark) // _BYTES_PER_ROW + 1).parquet(unfinished)
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(unfinished)
     names = sorted(filesystem.find(spark, unfinished, "part-*"), key=_part_numbers)
     for place, name in enumerate(names):
         filesystem.set_time(spark, f"{unfinished}/{name}", started_ms + place)

@@ -2,12 +2,15 @@
 
 import logging
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow import filesystem
+from tickflow.functions.log_lines import trade_line
 from tickflow.operators.consumer_health import mean_seconds
 from tickflow.operators.messages import dead_letters, message_counts, read_messages, valid_trades
 from tickflow.schemas.avro_schema import load_schema
@@ -65,8 +68,14 @@ class Consumer:
         """The payloads and trades that could not be used, with their causes."""
         return dead_letters_table(f"{self.location}/{self.group}/dead_letters")
 
-    def start(self, spark: SparkSession, progress: Progress, *, count_only: bool = False) -> StreamingQuery:
-        """Consume from the group's saved position. With ``count_only`` only the counters are kept."""
+    def start(
+        self, spark: SparkSession, progress: Progress, *, count_only: bool = False, log_lines: bool = False
+    ) -> StreamingQuery:
+        """Consume from the group's saved position.
+
+        With ``count_only`` only the counters are kept. With ``log_lines`` every valid trade is also
+        written once as text, below the group's folder ``lines``.
+        """
         schema = load_schema(self.schema_path)
         progress = progress.of(self.group)
         state.claim(spark, self._counters, progress)
@@ -80,6 +89,8 @@ class Consumer:
             with cached(messages):
                 self.trades.insert_new(valid_trades(messages, *POSITION, "encoding", "produced_at"))
                 self.dead_letters.insert_new(dead_letters(messages))
+                if log_lines:
+                    self._write_lines(valid_trades(messages), batch_id)
                 self._count(messages, batch_id, started)
 
         records = self.topic.stream(spark, progress.checkpoint)
@@ -98,6 +109,14 @@ class Consumer:
         """
         return state.state_table(f"{self.location}/{self.group}/counters", columns, ("group_name",))
 
+    def _write_lines(self, trades: DataFrame, batch_id: int) -> None:
+        """Give a batch's lines their folder only when all are written, so that a replay adds none."""
+        spark, folder = trades.sparkSession, f"{self.location}/{self.group}/lines"
+        finished, unfinished = f"{folder}/batch-{batch_id}", f"{folder}/_unfinished-{uuid.uuid4().hex}"
+        if not filesystem.exists(spark, finished):
+            trades.select(trade_line()).write.text(unfinished)
+            filesystem.move(spark, unfinished, finished)
+
     def _count(self, messages: DataFrame, batch_id: int, started: float) -> None:
         """Add a batch to the counters and report them. Time is measured per batch, not per message."""
         spark, counts = messages.sparkSession, message_counts(messages).first().asDict()

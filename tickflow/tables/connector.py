@@ -4,9 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickflow import filesystem
+from tickflow.operators.ordered import first_per_key
 from tickflow.settings import require
-from tickflow.tables.market import TRADE_COLUMNS, TRADE_KEY
+from tickflow.tables.market import AVERAGE_COLUMNS, AVERAGES, TRADE_COLUMNS, TRADE_KEY, TRADES
 
 
 @dataclass(frozen=True)
@@ -36,12 +39,60 @@ def cassandra_trades(keyspace: str, table: str = "trades") -> ConnectorTrades:
     return ConnectorTrades("org.apache.spark.sql.cassandra", {"keyspace": keyspace, "table": table})
 
 
-def cassandra_definitions(keyspace: str, table: str = "trades") -> str:
-    """Return the CQL for a table that :func:`cassandra_trades` can write, with an index for reads by id."""
-    types = {"uuid": "uuid", "price": "double", "volume": "double"}
-    columns = (f"{name} {'timestamp' if 'timestamp' in name else types.get(name, 'text')}" for name in TRADE_COLUMNS)
-    return (
-        f"CREATE TABLE IF NOT EXISTS {keyspace}.{table} ({', '.join(columns)}, PRIMARY KEY ({', '.join(TRADE_KEY)}))\n"
-        f"WITH CLUSTERING ORDER BY ({TRADE_KEY[-1]} DESC);\n"
-        f"CREATE INDEX IF NOT EXISTS ON {keyspace}.{table} (uuid);"
-    )
+# The columns, the key and the indexed column of each table of an outside store.
+_OUTSIDE_TABLES = {
+    TRADES: (TRADE_COLUMNS, TRADE_KEY, "uuid"),
+    AVERAGES: (AVERAGE_COLUMNS, ("uuid", "ingest_timestamp"), "symbol"),
+}
+
+
+@dataclass(frozen=True)
+class OutsideStore:
+    """Both market tables in a store that keeps the last row written per key.
+
+    With the option ``path`` the store is a folder per table, in which each delivery adds files.
+    """
+
+    format: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    namespace: str = "market"
+
+    def write(self, table: str, rows: DataFrame, delivery: int) -> None:
+        """Write rows, at most one per key, with only the columns that the table declares."""
+        place = {"keyspace": self.namespace, "table": table}
+        if "path" in self.options:
+            place = {"path": f"{self.options['path']}/{table}/delivery={delivery}"}
+        declared = rows.select(*_OUTSIDE_TABLES[table][0])
+        declared.write.format(self.format).options(**{**self.options, **place}).mode("append").save()
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """Read a table's rows, one per key."""
+        columns, key, _ = _OUTSIDE_TABLES[table]
+        reader = spark.read.format(self.format).options(**self.options)
+        if "path" not in self.options:
+            return reader.load(keyspace=self.namespace, table=table)
+        folder = f"{self.options['path']}/{table}"
+        filesystem.make_folder(spark, folder)
+        schema = ", ".join([*(f"{name} {_type_of(name)}" for name in columns), "delivery bigint"])
+        deliveries = reader.schema(schema).option("path", folder).load()
+        return first_per_key(deliveries, key, [F.desc("delivery")]).drop("delivery")
+
+
+def cassandra_definitions(keyspace: str = "market", replicas: int = 1) -> list[str]:
+    """Return the CQL statements that create the keyspace and both tables unless they exist."""
+    replication = f"{{'class': 'SimpleStrategy', 'replication_factor': {replicas}}}"
+    statements = [f"CREATE KEYSPACE IF NOT EXISTS {keyspace} WITH replication = {replication};"]
+    for table, (columns, key, indexed) in _OUTSIDE_TABLES.items():
+        typed = (f"{name} {'uuid' if name == 'uuid' else _type_of(name, 'text')}" for name in columns)
+        statements += [
+            f"CREATE TABLE IF NOT EXISTS {keyspace}.{table} ({', '.join(typed)}, PRIMARY KEY ({', '.join(key)})) "
+            f"WITH CLUSTERING ORDER BY ({key[-1]} DESC);",
+            f"CREATE INDEX IF NOT EXISTS ON {keyspace}.{table} ({indexed});",
+        ]
+    return statements
+
+
+def _type_of(column: str, text: str = "string") -> str:
+    if column.endswith("timestamp"):
+        return "timestamp"
+    return "double" if column.startswith(("price", "volume")) else text
