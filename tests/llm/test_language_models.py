@@ -14,10 +14,12 @@ from tests.llm.support import ascii_lower, frame, prose, with_clashing_columns,
 from tests.support.tables import assert_same_rows, column, rows_of
 from tickflow.llm import context_mixing, queries
 from tickflow.llm.context_mixing import train_context_mixing
+from tickflow.llm.text import scramble
 from tickflow.llm.unigram import train_unigram_model
 
 RNG = random.Random(1)
 ROWS = with_odd_rows([prose(RNG, RNG.randrange(5, 400)) for _ in range(120)])
+BYTE_HASHES = scramble(np.arange(2**16, dtype=np.uint64)).reshape(256, 256).tolist()
 
 
 def unigram_scores(training, rows):
@@ -31,7 +33,12 @@ def unigram_scores(training, rows):
 
 def windows_of(text, order):
     spelled = ("\t" * order + " ".join(words_of(ascii_lower(text))) + "\n").encode()
-    return np.array([int.from_bytes(spelled[at : at + order + 1]) for at in range(len(spelled) - order)], np.uint64)
+    windows, word_hash, word_bytes, low_bits = [], 0, 0, 8 * (order + 1)
+    for at, byte in enumerate(spelled[order:]):
+        windows.append(word_hash >> low_bits << low_bits | int.from_bytes(spelled[at : at + order + 1]))
+        word_bytes = 0 if byte == ord(" ") else word_bytes + 1
+        word_hash = (word_hash + BYTE_HASHES[word_bytes % 256][byte]) % 2**64 if word_bytes else 0
+    return np.array(windows, np.uint64)
 
 
 @pytest.fixture(scope="module")
@@ -59,15 +66,27 @@ def test_the_query_learns_only_from_documents_that_are_not_held_out(spark, tmp_p
 
 
 def test_the_table_counts_every_bit_of_the_corpus(model):
-    expected = np.zeros_like(model.counts.value)
+    expected = np.zeros(len(model.counts.value))
     for _, text in ROWS:
         np.add.at(expected, model.predictors.cells(windows_of(text, 4)).ravel(), 1)
-    assert np.array_equal(model.counts.value, expected)
+    assert np.array_equal(model.counts.value, context_mixing._rounded(expected))
 
 
-@pytest.mark.parametrize("context", [b"\t\t\t\t", b"a de", b"kilo", b"?!?!"])
+def test_small_counts_are_stored_exactly_and_large_ones_closely():
+    small, large = np.arange(33), np.geomspace(33, 1e14, 10_000)
+    assert np.array_equal(context_mixing._rounded(small), small)
+    assert context_mixing._COUNTS[context_mixing._rounded(large)] == pytest.approx(large, rel=0.072)
+
+
+def test_context_mixing_beats_the_baseline_on_held_out_documents(spark, large_sample_data):
+    held_out = queries.language_model_scores(spark, large_sample_data).where("held_out")
+    score, base_score = held_out.groupBy().sum("score", "base_score").first()
+    assert score > base_score
+
+
+@pytest.mark.parametrize("context", ["", "a de", "kilo", "?!?!", "ba kilomu"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
-    windows = np.arange(256, dtype=np.uint64) + np.uint64(int.from_bytes(context) << 8)
+    windows = np.arange(256, dtype=np.uint64) + (windows_of(context, 4)[-1] >> 8 << 8)
     chances = 1 / (1 + np.exp(-model.mix(windows).refined.astype(float)))
     assert chances.prod(axis=1).sum() == pytest.approx(1, abs=1e-5)
 
@@ -94,7 +113,7 @@ def test_learned_weights_beat_equal_ones_on_new_text_and_noise_scores_worst(spar
     text = prose(rng, 3000)
     docs = frame(spark, "documents", [(0, text), (1, "".join(rng.sample(text, len(text))))])
     fluent, shuffled = column(model.score(docs), "bits_per_byte", "doc_id")
-    untrained = replace(model, weights=np.full_like(model.weights, 0.2), corrections=0 * model.corrections)
+    untrained = replace(model, weights=np.full_like(model.weights, 1 / 6), corrections=0 * model.corrections)
     assert fluent < column(untrained.score(docs), "bits_per_byte", "doc_id")[0] < shuffled
     # The invented words carry 1.7 bits per byte.
     assert 1.7 < fluent < 1.9
