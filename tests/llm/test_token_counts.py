@@ -100,6 +100,29 @@ def test_a_crashed_batch_counts_once_after_it_is_repeated(spark, tmp_path, vocab
         ledger.commit(4, changes, vocabularies[:1])
 
 
+def test_later_batches_read_balances_instead_of_old_entries(spark, tmp_path, vocabularies, monkeypatch):
+    ledger = TokenLedger(str(tmp_path), compact_every=2)
+
+    def commit(batch_id, *changes):
+        rows = [(doc_id, "web", None, text, text is None) for doc_id, text in changes]
+        return ledger.commit(batch_id, spark.createDataFrame(rows, CHANGES).coalesce(1), vocabularies[:1])
+
+    ledger.compact(spark)
+    commit(0, (1, "one"), (2, "one two"), (3, "one two three"), (None, "one"))
+    commit(3, (1, "one two three four"), (2, None), (None, "one"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(filesystem, "make_folder", lambda *_: 1 / 0)
+        ledger.compact(spark)
+    assert commit(4, (1, "one two"), (2, "one"), (3, None)) and not commit(0, (1, "one"))
+
+    opened = {file.split("/")[-4] for file in ledger.balances(spark).inputFiles()}
+    assert opened == {"balances-3", "batch-4"}
+    balances = ledger.balances(spark).select("doc_id", "n_documents", "n_tokens").orderBy("doc_id")
+    assert balances.collect() == [(None, 2, 2), (1, 1, 2), (2, 1, 1)]
+    assert [ledger.totals(spark, as_of).first()[-2:] for as_of in (0, 3, None)] == [(4, 7), (4, 9), (4, 5)]
+    assert ledger.entries(spark).groupBy().sum("n_documents", "n_tokens").first() == (4, 5)
+
+
 def test_subtotals_tell_a_null_group_from_a_total(spark):
     totals = spark.createDataFrame(
         [("web", "en", "v", 1, 10), ("web", None, "v", 2, 5)], [*GROUP, "n_documents", "n_tokens"]

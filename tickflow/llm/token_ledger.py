@@ -3,6 +3,9 @@
 A batch tokenizes only its own documents. It books a positive entry for each new count and a negative
 one for each count that it replaces, and adds the entries to the previous totals. Files are only ever
 added: a batch counts once its folder has a mark, and an attempt that crashed before that is ignored.
+
+Now and then all entries are netted into balances, one per document and tokenizer. A batch looks up the
+counts that it replaces in those and in the entries since, so its cost does not grow with the history.
 """
 
 import uuid
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from tickflow import filesystem
 from tickflow.functions.columns import holds
 from tickflow.llm.tokenizing import Vocabulary, token_counts
-from tickflow.settings import SettingError
+from tickflow.settings import SettingError, require_positive
 from tickflow.workspace import materialize, store
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -27,9 +30,18 @@ _MARK = "committed"
 
 @dataclass(frozen=True)
 class TokenLedger:
-    """A ledger in a folder on shared storage. It has one writer at a time."""
+    """A ledger in a folder on shared storage. It has one writer at a time.
+
+    Attributes:
+        location: The ledger's folder.
+        compact_every: After this many batches the next commit first runs :meth:`compact`.
+    """
 
     location: str
+    compact_every: int = 100
+
+    def __post_init__(self) -> None:
+        require_positive(compact_every=self.compact_every)
 
     def commit(self, batch_id: int, changes: DataFrame, vocabularies: Sequence[Vocabulary]) -> bool:
         """Apply a batch, unless it is applied already; tell whether it was new. Ids must rise from 0 on.
@@ -43,7 +55,7 @@ class TokenLedger:
         and a null source or language is a group of its own. An empty batch is committed like any other.
         """
         spark = changes.sparkSession
-        batches = self._batches(spark)
+        batches = self._committed(spark, "batch")
         if batch_id in batches:
             return False
         if batch_id < max(batches, default=0):
@@ -51,28 +63,58 @@ class TokenLedger:
         if not vocabularies:
             raise SettingError("a batch needs at least one vocabulary")
 
-        folder = f"{self.location}/batch-{batch_id}/{uuid.uuid4().hex}"
+        if len(self._history(spark)[1]) >= self.compact_every:
+            self.compact(spark)
+        folder = self._new_attempt("batch", batch_id)
         counted = materialize(_count(changes, vocabularies))
-        signed = _signed_entries(counted, self.entries(spark))
+        signed = _signed_entries(counted, self._open_entries(spark))
         entries = store(signed.sortWithinPartitions("doc_id"), f"{folder}/entries")
         store(_net(self.totals(spark).unionByName(entries.drop("doc_id")), GROUP), f"{folder}/totals")
         filesystem.make_folder(spark, f"{folder}/{_MARK}")
         return True
 
+    def compact(self, spark: SparkSession) -> None:
+        """Net all entries so far into balances, in files by range of ids. Nothing is removed, and no total changes."""
+        if later := self._history(spark)[1]:
+            folder = self._new_attempt("balances", max(later))
+            balances = self.balances(spark).repartitionByRange("doc_id")
+            store(balances.sortWithinPartitions("doc_id"), f"{folder}/entries")
+            filesystem.make_folder(spark, f"{folder}/{_MARK}")
+
+    def balances(self, spark: SparkSession) -> DataFrame:
+        """Return each document's present count per tokenizer. Documents without an id are summed per group."""
+        return _net(self._open_entries(spark), ["doc_id", *GROUP])
+
     def totals(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
         """Return ``n_documents`` and ``n_tokens`` of each group with documents, now or after batch ``as_of``."""
-        folders = [folder for number, folder in self._batches(spark).items() if as_of is None or number <= as_of]
+        batches = self._committed(spark, "batch")
+        folders = [folder for number, folder in batches.items() if as_of is None or number <= as_of]
         return _read(spark, _TOTALS, [f"{folder}/totals" for folder in folders[-1:]])
 
     def entries(self, spark: SparkSession) -> DataFrame:
         """Return the signed entries of all batches. Those of a document add up to its present counts."""
-        return _read(spark, _ENTRIES, [f"{folder}/entries" for folder in self._batches(spark).values()])
+        return _read(spark, _ENTRIES, [f"{folder}/entries" for folder in self._committed(spark, "batch").values()])
+
+    def _open_entries(self, spark: SparkSession) -> DataFrame:
+        """Read the fewest rows that add up to the same as all entries."""
+        balances, later = self._history(spark)
+        return _read(spark, _ENTRIES, [f"{folder}/entries" for folder in (*balances, *later.values())])
+
+    def _history(self, spark: SparkSession) -> tuple[list[str], dict[int, str]]:
+        """Return the folder of the newest balances, if there are any, and those of the batches since."""
+        balances = self._committed(spark, "balances")
+        netted = max(balances, default=-1)
+        later = {number: folder for number, folder in self._committed(spark, "batch").items() if number > netted}
+        return list(balances.values())[-1:], later
+
+    def _new_attempt(self, kind: str, batch_id: int) -> str:
+        return f"{self.location}/{kind}-{batch_id}/{uuid.uuid4().hex}"
 
-    def _batches(self, spark: SparkSession) -> dict[int, str]:
+    def _committed(self, spark: SparkSession, kind: str) -> dict[int, str]:
         folders = {}
-        for mark in filesystem.find(spark, self.location, f"batch-*/*/{_MARK}"):
-            batch, attempt, _ = mark.split("/")
-            folders[int(batch.removeprefix("batch-"))] = f"{self.location}/{batch}/{attempt}"
+        for mark in filesystem.find(spark, self.location, f"{kind}-*/*/{_MARK}"):
+            name, attempt, _ = mark.split("/")
+            folders[int(name.removeprefix(f"{kind}-"))] = f"{self.location}/{name}/{attempt}"
         return dict(sorted(folders.items()))
 
 
