@@ -96,7 +96,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every text with surrogates for its personal data, under the key in :data:`SURROGATE_KEY_SETTING`."""
+    """Return every text with surrogates for its personal data.
+
+    The key is taken from the session's setting :data:`SURROGATE_KEY_SETTING`.
+    """
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
         log.warning("%s is not set; surrogates use a public key that is fit for trials only", SURROGATE_KEY_SETTING)
