@@ -15,8 +15,8 @@ from tickflow.plans import estimation, monitoring, runs, streams
 from tickflow.session import temporary_settings
 from tickflow.sources.dataset import BATCH_BYTES_SETTING, Dataset
 from tickflow.sources.frames import FrameSource
-from tickflow.sources.topics import KafkaTopic
-from tickflow.streaming import aggregates, state
+from tickflow.sources.topics import FolderTopic, KafkaTopic
+from tickflow.streaming import aggregates, consumer, state
 from tickflow.streaming.runner import Progress, for_each_batch
 from tickflow.tables.compaction import CompactionError
 from tickflow.tables.folder import FolderTable
@@ -119,6 +119,24 @@ def test_a_batch_of_bursts_skips_other_dates_and_its_ledger_can_be_compacted(spa
     assert column(table.read(spark), "trade_count", "first_trade_at") == [1, 1, 2002]
 
 
+def test_the_consumer_drops_the_copies_of_a_later_batch_in_one_pass(spark, tmp_path, monkeypatch):
+    payload, plans, read = b'{"data":[{"p":1,"s":"A","t":1,"v":2}],"type":"trade"}', [], consumer.read_messages
+
+    def noting(records, *schema, **options):
+        plans.append(plan_of(read(spark.createDataFrame([], records.schema), *schema, **options)))
+        return read(records, *schema, **options)
+
+    monkeypatch.setattr(consumer, "read_messages", noting)
+    for offsets in ([0, 0, 1], [1, 2, 2, 3]):
+        records = [dict(partition_id=0, msg_offset=n, payload=payload, produced_at=at(n)) for n in offsets]
+        topic = FolderTopic(deliver(tmp_path, "topic_records", records))
+        group = consumer.Consumer(topic, "audit", str(tmp_path / "groups"))
+        group.start(spark, Progress(str(tmp_path / "progress"))).awaitTermination()
+    assert column(group.trades.read(spark), "msg_offset", "msg_offset") == [0, 1, 2, 3]
+    assert group.counters(spark).first().messages_processed == 4
+    assert ["Exchange" in plan for plan in plans] == [True, False]
+
+
 def test_kafka_options_reach_the_connector_and_batches_are_bounded_by_default(spark, tmp_path, monkeypatch):
     def report_options(topic, session, _checkpoint):
         raise LookupError(topic.stream_options(session))

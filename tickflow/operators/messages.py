@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.columns import once
 from tickflow.functions.json_values import is_object, member, to_codes, to_double, to_integer, to_text
-from tickflow.operators.envelopes import TRADE_FIELDS, WHOLE_RECORD, as_dead_letters, decode_records, fault
+from tickflow.operators.envelopes import TRADE_FIELDS, WHOLE_RECORD, as_dead_letters, decode_records, fault, with_envelope
 from tickflow.operators.frames import check_frames, data_elements, parse_frames, parse_texts, plain_envelope
 from tickflow.schemas.avro_schema import envelope_schema
 from tickflow.sources.topics import POSITION
@@ -17,18 +17,20 @@ _CONVERSIONS = {"s": to_text, "p": to_double, "v": to_double, "t": to_integer, "
 _DEFAULTS = {"s": "", "p": 0.0, "v": 0.0, "t": 0}
 
 
-def read_messages(records: DataFrame, schema: dict | None = None) -> DataFrame:
+def read_messages(records: DataFrame, schema: dict | None = None, *, has_copies: bool = True) -> DataFrame:
     """Read each topic record once, as Avro or else as JSON, and judge its trades.
 
     Adds ``encoding`` (``avro``, ``json`` or ``none``) and ``elements``, which is null unless the
     payload is a message. An element is a typed trade with a ``fault`` that is null if it is valid.
+    Records that are known to be distinct are not shuffled if ``has_copies`` is off.
     """
     schema = schema or envelope_schema()
+    decoded = decode_records(records, schema) if has_copies else with_envelope(records, schema)
     is_avro, is_json = F.isnotnull("envelope"), F.isnotnull("plain_text") | F.isnotnull("document")
     text = F.when(~is_avro, F.try_validate_utf8(F.col("payload").cast("string")))
     sound = F.coalesce("envelope", plain_envelope(schema))["data"]
     elements = F.coalesce(F.transform(sound, _sound_element), _judged_elements(data_elements()))
-    return parse_texts(decode_records(records, schema).withColumn("text", once(text)), "text", schema).select(
+    return parse_texts(decoded.withColumn("text", once(text)), "text", schema).select(
         *records.columns,
         F.when(is_avro, "avro").when(is_json, "json").otherwise("none").alias("encoding"),
         once(elements).alias("elements"),

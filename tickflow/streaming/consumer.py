@@ -82,7 +82,7 @@ class Consumer:
 
         def consume(records: DataFrame, batch_id: int) -> None:
             started = time.monotonic()
-            messages = read_messages(records, schema)
+            messages = read_messages(records, schema, has_copies=state.may_have_copies(batch_id))
             if count_only:
                 self._count(messages, batch_id, started)
                 return

@@ -64,7 +64,7 @@ def only_new(identity: Identity, handle: BatchHandler, progress: Progress) -> Ba
     ledger = ledger_table(identity, progress.checkpoint)
 
     def handle_new(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
+        if may_have_copies(batch_id):
             handle(batch, batch_id)
         else:
             seen = ledger.scan_near(batch).where(F.col("batch_id") < batch_id).select(*identity.key).distinct()
@@ -75,6 +75,11 @@ def only_new(identity: Identity, handle: BatchHandler, progress: Progress) -> Ba
     return handle_new
 
 
+def may_have_copies(batch_id: int) -> bool:
+    """Tell whether :func:`only_new` hands this batch on unchecked. In all others each row is there once."""
+    return batch_id == 0
+
+
 def state_table(location: str, columns: str, key: tuple[str, ...], **layout: object) -> KeyedTable:
     """Describe a keyed table whose rows are ranked by the batch that wrote them."""
     return KeyedTable(
