@@ -9,11 +9,13 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ascii_lower, frame, prose, with_clashing_columns, with_odd_rows, words_of, write_corpus
 from tests.support.tables import assert_same_rows, column, rows_of
 from tickflow.llm import context_mixing, queries
 from tickflow.llm.context_mixing import train_context_mixing
+from tickflow.llm.text import GOLDEN
 from tickflow.llm.unigram import train_unigram_model
 
 RNG = random.Random(1)
@@ -31,7 +33,13 @@ def unigram_scores(training, rows):
 
 def windows_of(text, order):
     spelled = ("\t" * order + " ".join(words_of(ascii_lower(text))) + "\n").encode()
-    return np.array([int.from_bytes(spelled[at : at + order + 1]) for at in range(len(spelled) - order)], np.uint64)
+    windows, word, low_bits = [], b"", 8 * (order + 1)
+    for at, byte in enumerate(spelled[order:]):
+        beginning = int.from_bytes(word) << 8 | len(word) if len(word) <= 5 else 6
+        word_hash = beginning * int(GOLDEN) % 2**64 >> 4
+        windows.append(word_hash >> low_bits << low_bits | int.from_bytes(spelled[at : at + order + 1]))
+        word = b"" if byte == ord(" ") else word + bytes([byte])
+    return np.array(windows, np.uint64)
 
 
 @pytest.fixture(scope="module")
@@ -59,15 +67,27 @@ def test_the_query_learns_only_from_documents_that_are_not_held_out(spark, tmp_p
 
 
 def test_the_table_counts_every_bit_of_the_corpus(model):
-    expected = np.zeros_like(model.counts.value)
+    expected = np.zeros(len(model.counts.value))
     for _, text in ROWS:
         np.add.at(expected, model.predictors.cells(windows_of(text, 4)).ravel(), 1)
-    assert np.array_equal(model.counts.value, expected)
+    assert np.array_equal(model.counts.value, context_mixing._rounded(expected))
 
 
-@pytest.mark.parametrize("context", [b"\t\t\t\t", b"a de", b"kilo", b"?!?!"])
+def test_small_counts_are_stored_exactly_and_large_ones_closely():
+    small, large = np.arange(33), np.geomspace(33, 1e14, 10_000)
+    assert np.array_equal(context_mixing._rounded(small), small)
+    assert context_mixing._COUNTS[context_mixing._rounded(large)] == pytest.approx(large, rel=0.072)
+
+
+def test_context_mixing_beats_the_baseline_on_held_out_documents(spark, large_sample_data):
+    held_out = queries.language_model_scores(spark, large_sample_data).where("held_out")
+    score, base_score = held_out.groupBy().sum("score", "base_score").first()
+    assert score > base_score
+
+
+@pytest.mark.parametrize("context", ["", "a de", "kilo", "?!?!", "ba kilomu"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
-    windows = np.arange(256, dtype=np.uint64) + np.uint64(int.from_bytes(context) << 8)
+    windows = np.arange(256, dtype=np.uint64) + (windows_of(context, 4)[-1] >> 8 << 8)
     chances = 1 / (1 + np.exp(-model.mix(windows).refined.astype(float)))
     assert chances.prod(axis=1).sum() == pytest.approx(1, abs=1e-5)
 
@@ -94,12 +114,34 @@ def test_learned_weights_beat_equal_ones_on_new_text_and_noise_scores_worst(spar
     text = prose(rng, 3000)
     docs = frame(spark, "documents", [(0, text), (1, "".join(rng.sample(text, len(text))))])
     fluent, shuffled = column(model.score(docs), "bits_per_byte", "doc_id")
-    untrained = replace(model, weights=np.full_like(model.weights, 0.2), corrections=0 * model.corrections)
+    untrained = replace(model, weights=np.full_like(model.weights, 1 / 6), corrections=0 * model.corrections)
     assert fluent < column(untrained.score(docs), "bits_per_byte", "doc_id")[0] < shuffled
     # The invented words carry 1.7 bits per byte.
     assert 1.7 < fluent < 1.9
 
 
+def test_the_language_is_told_from_the_text_and_paid_for(spark):
+    rng, foreign = random.Random(4), str.maketrans("aeiou", "wxyqj")
+    rows = [(at, prose(rng, 200), "home") for at in range(30)]
+    rows += [(at, prose(rng, 200).translate(foreign), "abroad") for at in range(10)]
+    training = with_clashing_columns(frame(spark, "documents", rows), "language", "name")
+    bilingual = train_context_mixing(training, language=F.col("lang"))
+    texts = [prose(rng, 50), prose(rng, 50).translate(foreign)]
+    assert bilingual.languages.choose(context_mixing._spell(pa.array(texts))).tolist() == [1, 2]
+
+    free = replace(bilingual, languages=replace(bilingual.languages, name_costs=np.zeros(16)))
+    mislabelled = frame(spark, "documents", [(0, texts[0], "abroad"), (1, texts[1], None)])
+    paid = np.subtract(*(column(model.score(mislabelled), "score", "doc_id") for model in (bilingual, free)))
+    assert 10**paid == pytest.approx([0.75, 0.25])
+
+
+@pytest.mark.parametrize("names, shared", [([None], 1), ([None, *"abcdefghijklmnopqrs"], 0.25)])
+def test_rare_and_null_languages_share_their_contexts(spark, names, shared):
+    docs = frame(spark, "documents", [(at, "some words", name) for at, name in enumerate(names)])
+    chances = np.exp(-train_context_mixing(docs, language=F.col("lang")).languages.name_costs)
+    assert (chances[0], chances.sum()) == pytest.approx((shared, 1))
+
+
 def test_a_text_longer_than_a_chunk_scores_as_it_does_in_one_piece(model, monkeypatch):
     texts = pa.array([prose(random.Random(3), 5000)])
     whole = model._score_chunk(texts)

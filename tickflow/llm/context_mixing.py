@@ -4,23 +4,29 @@ See Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression"
 its words with A-Z lower-cased, joined by spaces and closed by an end byte. Each bit of it is predicted
 in four steps:
 
-1. Each order, from no bytes of context up to ``max_order``, looks up in a hashed table how often a
-   0 and a 1 followed that context in training.
-2. A mixer adds up their log odds. A gate picks its weights by the place of the bit in its byte and
-   by how many orders know their context.
+1. Each predictor looks up in a hashed table how often a 0 and a 1 followed its context in training.
+   The contexts are the last 0 to ``max_order`` bytes, and the current word so far. Far into a word,
+   where nearly every beginning is new, its last two bytes stand for it.
+2. A mixer adds up their log odds. A gate picks its weights by the place of the bit in its byte, by
+   how many orders know their context, and by how well the word is known.
 3. An adaptive probability map corrects the mixer's result.
 4. A last mixer starts anew for each text and keeps learning while that text is read. It only ever
    learns from bits that are already scored, so the result is a true probability.
 
-Steps 1 to 3 depend only on a byte's *window*: the byte and its context. So training counts the
-windows of the whole corpus in one shuffle and learns from those counts, and scoring works out each
-distinct window of a chunk only once.
+Every language has contexts of its own. Training is told each text's language. Scoring picks it from
+the text's bytes alone, and adds the bits that it takes to name that choice.
+
+Steps 1 to 3 depend only on a byte's *window*, a 64-bit number that holds the byte, the ``max_order``
+bytes before it and, in the bits left over, the language and a hash of the word so far. So training
+counts the windows of the whole corpus in one shuffle and learns from those counts, and scoring works
+out each distinct window of a chunk only once.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +37,23 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.corpus import with_fields
 from tickflow.llm.optimize import sigmoid
-from tickflow.llm.text import CHUNK_BYTES, as_lists, chunks, map_texts, raw_bytes, scramble, split_words
+from tickflow.llm.text import CHUNK_BYTES, GOLDEN, as_lists, chunks, map_texts, raw_bytes, scramble, split_words
 from tickflow.settings import SettingError
 from tickflow.workspace import materialize
 
 # White space other than the space cannot occur among the words, so it is free to mark both ends.
 _LEAD_IN, _END = "\t" * 7, "\n"
-_PRIOR_COUNT = 0.1
-# An order "knows" its context from the first count on, and knows it well from the second.
-_KNOWN, _WELL_KNOWN = 2, 64
+# A cell of the table is one byte that stands for one of these counts: small ones exactly, others within 7%.
+_EXACT = 32
+_COUNTS = np.concatenate((np.arange(_EXACT), np.geomspace(_EXACT, 2**48, 256 - _EXACT)))
+# How well a context is known is graded by how many of these counts it reaches.
+_ORDER_GRADES, _WORD_GRADES = (2, _EXACT), (1, 3, 10, _EXACT)
+# A context's two cells are read as one 16-bit pair, which indexes its log odds of a 1.
+_ONES, _ZEROS = np.divmod(np.arange(2**16), 256)
+_LOG_ODDS = np.log((_COUNTS[_ONES] + 0.1) / (_COUNTS[_ZEROS] + 0.1)).clip(-12, 12).astype(np.float32)
+# Longer beginnings of words are not told apart, since their number would grow with the vocabulary.
+_WORD_BYTES = 5
+_LANGUAGES, _LANGUAGE_SHIFT = 16, np.uint64(60)
 # The probability map has a knot at every whole log odds up to this size.
 _MAX_LOGIT = 12
 _KNOTS = 2 * _MAX_LOGIT + 1
@@ -48,8 +62,8 @@ _SHARD_WINDOWS = 2**16
 _STEP_WINDOWS = 256
 _MIXER_RATE, _MAP_RATE = 0.1, 0.02
 _BLOCK_BYTES, _ADAPTATION_RATE = 512, 2e-4
-_SLICE_WINDOWS = 2048
-_COUNTING_TASKS, _PAGE_CELLS = 256, 2**15
+_SLICE_WINDOWS, _SLICE_BYTES = 2048, 2**14
+_PAGE_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -59,12 +73,53 @@ class _Predictors:
     max_order: int
     table_bits: int
 
-    def cells(self, windows: np.ndarray) -> np.ndarray:
-        """Return by order, window and bit the cell that counts the bit. Cell ``^ 1`` counts its opposite."""
+    @property
+    def n_inputs(self) -> int:
+        """The number of predictors: the orders from the lowest up, and then the word."""
+        return self.max_order + 2
+
+    @property
+    def n_gates(self) -> int:
+        """The number of different sets of weights."""
+        return (len(_WORD_GRADES) + 2) * self.n_inputs ** len(_ORDER_GRADES) * 8
+
+    def slots(self, windows: np.ndarray) -> np.ndarray:
+        """Return by predictor and window the hash of the context."""
         orders = np.arange(self.max_order + 1, dtype=np.uint64)[:, None]
         marker = np.uint64(1) << (8 * orders)
-        slots = scramble(((windows >> 8) & (marker - 1)) | marker) >> (64 - self.table_bits)
-        return (2 * slots.astype(np.intp))[:, :, None] ^ _leading_bits(windows)
+        language = windows & _language_bits(self.max_order)
+        word = windows & (_spare_bits(self.max_order) | np.uint64(0xFFFF00))
+        contexts = np.vstack((((windows >> 8) & (marker - 1)) | marker | language, ~word))
+        return (scramble(contexts) >> (64 - self.table_bits)).astype(np.intp)
+
+    def cells(self, windows: np.ndarray) -> np.ndarray:
+        """Return by predictor, window and bit the cell that counts the bit. Cell ``^ 1`` counts its opposite."""
+        return _cells(self.slots(windows), windows)
+
+    def gates(self, pairs: np.ndarray) -> np.ndarray:
+        """Choose each bit's weights by the predictors' pairs of counts."""
+        zeros, ones = pairs & 255, pairs >> 8
+        seen = zeros + ones
+        gates = sum((seen[-1] >= count).astype(np.int16) for count in _WORD_GRADES)
+        # Counts above the highest order's come from a word that is short or very long, or from a collision.
+        gates[(zeros[-1] > zeros[-2]) | (ones[-1] > ones[-2])] = len(_WORD_GRADES) + 1
+        for count in _ORDER_GRADES:
+            gates = gates * self.n_inputs + (seen[:-1] >= count).sum(0, np.int16)
+        return gates * 8 + np.arange(8)
+
+
+@dataclass(frozen=True)
+class _Languages:
+    """The nats that it takes to name each language, and each byte within a language."""
+
+    name_costs: np.ndarray
+    byte_costs: np.ndarray
+
+    def choose(self, spelled: pa.Array) -> np.ndarray:
+        """Return for each text the language in which its bytes are likeliest, the first of equal ones."""
+        data, bounds = raw_bytes(spelled)
+        counts = [np.bincount(data[start + len(_LEAD_IN) : end], minlength=256) for start, end in pairwise(bounds)]
+        return np.array([(self.name_costs + self.byte_costs @ row).argmin() for row in counts])
 
 
 @dataclass(frozen=True)
@@ -84,6 +139,7 @@ class ContextMixingModel:
     """A trained model. Its size is bounded by ``max_table_bits``, whatever the size of the corpus."""
 
     predictors: _Predictors
+    languages: _Languages
     counts: Broadcast
     weights: np.ndarray
     corrections: np.ndarray
@@ -100,31 +156,33 @@ class ContextMixingModel:
         """Add the fields of :meth:`scores` to every row."""
         return with_fields(docs, self.scores())
 
-    def mix(self, windows: np.ndarray, left_out: int = 0) -> _Mixture:
-        """Predict the bits of each window's last byte, as if training had seen it ``left_out`` times less."""
-        cells, counts = self.predictors.cells(windows), self.counts.value
-        hits, misses = counts[cells] - np.float32(left_out), counts[cells ^ 1]
-        inputs = np.log((hits + _PRIOR_COUNT) / (misses + _PRIOR_COUNT)).clip(-_MAX_LOGIT, _MAX_LOGIT)
-        seen = hits + misses
-        gates = ((seen >= _KNOWN).sum(0) * (len(inputs) + 1) + (seen >= _WELL_KNOWN).sum(0)) * 8 + np.arange(8)
-        mixed = (self.weights.take(gates, axis=1) * inputs).sum(0)
-
+    def mix(self, windows: np.ndarray, leave_out: bool = False) -> _Mixture:
+        """Predict the bits of each window's last byte; with ``leave_out``, as if training had seen it once less."""
         leading = _leading_bits(windows)
-        signs = (2 * (leading & 1) - 1).astype(np.float32)
+        bits, nodes = (leading & 1).astype(np.uint16), leading >> 1
+        pairs = self.counts.value.view("<u2").take(self.predictors.slots(windows)[..., None] ^ nodes)
+        if leave_out:
+            pairs -= ((pairs >> 8 * bits) & 255 <= _EXACT) << 8 * bits
+        signs = 2 * bits.astype(np.float32) - 1
+        inputs, gates = _LOG_ODDS.take(pairs) * signs, self.predictors.gates(pairs)
+        mixed = np.einsum("iwb,iwb->wb", self.weights.take(gates, axis=1), inputs)
+
         upper_shares, lower = np.modf((signs * mixed + _MAX_LOGIT).clip(0, _KNOTS - 1.001))
-        knots = (leading >> 1) * _KNOTS + lower.astype(np.intp)
+        knots = nodes * _KNOTS + lower.astype(np.intp)
         correction = self.corrections[knots] * (1 - upper_shares) + self.corrections[knots + 1] * upper_shares
         return _Mixture(inputs, gates, signs, knots, upper_shares, mixed + signs * correction)
 
     def _score_chunk(self, texts: pa.Array) -> pa.Array:
-        windows, starts, ends = _windows(texts, self.predictors.max_order)
+        spelled = _spell(texts)
+        languages = self.languages.choose(spelled)
+        windows, starts, ends = _windows(spelled, languages, self.predictors.max_order)
         if len(texts) > 1:
             table, rows = self._log_odds(windows)
             nats = [_adaptive_cost([(table, rows[start:end])]) for start, end in zip(starts, ends)]
         else:
             parts = (windows[start : start + CHUNK_BYTES] for start in range(0, len(windows), CHUNK_BYTES))
             nats = [_adaptive_cost(map(self._log_odds, parts))]
-        nats, n_bytes = np.array(nats), (ends - starts).astype(np.int64)
+        nats, n_bytes = self.languages.name_costs[languages] + nats, (ends - starts).astype(np.int64)
         fields = {"n_bytes": n_bytes, "bits_per_byte": nats / math.log(2) / n_bytes, "score": -nats / math.log(10)}
         return pa.record_batch(fields).to_struct_array()
 
@@ -145,26 +203,31 @@ class ContextMixingModel:
 
 
 def train_context_mixing(
-    docs: DataFrame, max_order: int = 4, max_table_bits: int = 22, passes: int = 2
+    docs: DataFrame, max_order: int = 4, max_table_bits: int = 24, passes: int = 2, language: Column | None = None
 ) -> ContextMixingModel:
     """Learn from every byte of every row of ``docs``. Without rows, every byte costs 8 bits at first.
 
     The mixer and the probability map learn online, by gradient steps. Each pass does so in bounded
     shards of the windows, side by side, and then averages the shards' parameters. The table of counts
-    is broadcast and takes at most ``8 * 2 ** max_table_bits`` bytes.
+    is broadcast and takes at most ``2 * 2 ** max_table_bits`` bytes. A ``max_order`` above 5 leaves
+    too few bits of a window to tell words apart, and 7 leaves none for the language.
+
+    ``language`` names each row's language. The 15 with the most rows get contexts of their own, ties
+    going by hash. The others and null share one set, as all rows do by default.
     """
     if not (1 <= max_order <= 7 and 16 <= max_table_bits <= 27):
         raise SettingError("max_order must be 1 to 7, and max_table_bits 16 to 27")
-    partial_counts = docs.select("text").mapInArrow(partial(_count_windows, max_order), "window bigint, count bigint")
+    numbered = docs.select("text", _language_number(docs, language).alias("language"))
+    partial_counts = numbered.mapInArrow(partial(_count_windows, max_order), "window bigint, count bigint")
     windows = materialize(partial_counts.groupBy("window").agg(F.sum("count").alias("count")))
     n_windows = windows.count()
 
-    predictors = _Predictors(max_order, min(max_table_bits, max(16, (32 * n_windows).bit_length())))
-    n_orders = max_order + 1
+    predictors = _Predictors(max_order, min(max_table_bits, max(16, (64 * n_windows).bit_length())))
     model = ContextMixingModel(
         predictors,
-        docs.sparkSession.sparkContext.broadcast(_count_bits(windows, n_windows, predictors)),
-        weights=np.full((n_orders, (n_orders + 1) ** 2 * 8), 1 / n_orders, np.float32),
+        _describe_languages(windows, max_order),
+        docs.sparkSession.sparkContext.broadcast(_count_bits(windows, predictors)),
+        weights=np.full((predictors.n_inputs, predictors.n_gates), 1 / predictors.n_inputs, np.float32),
         corrections=np.zeros(256 * _KNOTS, np.float32),
     )
     shards = windows.groupBy(F.pmod(F.xxhash64("window"), F.lit(n_windows // _SHARD_WINDOWS + 1)))
@@ -178,48 +241,116 @@ def _leading_bits(windows: np.ndarray) -> np.ndarray:
     return ((windows & 255) | 256).astype(np.intp)[:, None] >> np.arange(7, -1, -1)
 
 
-def _windows(texts: pa.Array, max_order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the windows, with the predicted byte lowest, and where each text's windows start and end."""
+def _cells(slots: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Return the cells of the last byte's bits. Those of a slot lie close together, always on one page."""
+    return (2 * slots)[..., None] ^ _leading_bits(windows)
+
+
+def _rounded(counts: np.ndarray) -> np.ndarray:
+    """Return the byte that stands for the nearest count."""
+    return np.searchsorted((_COUNTS[:-1] + _COUNTS[1:]) / 2, counts).astype(np.uint8)
+
+
+def _language_number(docs: DataFrame, language: Column | None) -> Column:
+    """Number the most common languages from 1, and all others 0."""
+    if language is None:
+        return F.lit(0)
+    name = F.when(language.isNotNull(), F.xxhash64(language))
+    sizes = docs.groupBy(name.alias("name")).count().dropna()
+    common = [row.name for row in sizes.orderBy(F.desc("count"), "name").take(_LANGUAGES - 1)]
+    return F.coalesce(F.array_position(F.lit(common).cast("array<bigint>"), name), F.lit(0))
+
+
+def _describe_languages(windows: DataFrame, max_order: int) -> _Languages:
+    """Count each language's bytes. Its end bytes count its texts, and one without texts is never chosen."""
+    mask = int((_language_bits(max_order) | np.uint64(255)).view(np.int64))
+    summed = windows.groupBy(F.col("window").bitwiseAND(mask).alias("key")).agg(F.sum("count").alias("count")).toArrow()
+    keys, counts = summed["key"].to_numpy().view(np.uint64), np.zeros((_LANGUAGES, 256))
+    counts[keys >> _LANGUAGE_SHIFT, keys & 255] = summed["count"].to_numpy()
+    texts = counts[:, ord(_END)] if len(keys) else np.eye(_LANGUAGES)[0]
+    name_costs = -np.log(texts / texts.sum(), out=np.full(_LANGUAGES, -np.inf), where=texts > 0)
+    return _Languages(name_costs, np.log((counts + 0.5).sum(1, keepdims=True) / (counts + 0.5)))
+
+
+def _spell(texts: pa.Array) -> pa.Array:
+    """Return the texts as they are modelled, each behind a lead-in that gives its first bytes a context."""
     spaced = pc.binary_join(as_lists(*split_words(pc.ascii_lower(texts))), " ")
-    data, bounds = raw_bytes(pc.binary_join_element_wise(_LEAD_IN, spaced, _END, ""))
+    return pc.binary_join_element_wise(_LEAD_IN, spaced, _END, "")
+
+
+def _windows(spelled: pa.Array, languages: np.ndarray, max_order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the windows, with the predicted byte lowest, and where each text's windows start and end."""
+    data, bounds = raw_bytes(spelled)
     overlapping = np.ndarray(len(data) - len(_LEAD_IN), ">u8", data, strides=(1,))
-    return overlapping & np.uint64(256 ** (max_order + 1) - 1), bounds[:-1], bounds[1:] - len(_LEAD_IN)
+    lengths, language = _word_lengths(data), np.repeat(languages.astype(np.uint8), np.diff(bounds))[: len(overlapping)]
+    spellings = np.array([*(256 ** (length + 1) - 256 for length in range(_WORD_BYTES + 1)), 0], np.uint64)
+    windows, spare = np.empty(len(overlapping), np.uint64), _spare_bits(max_order)
+    for start in range(0, len(windows), _SLICE_BYTES):
+        part = slice(start, start + _SLICE_BYTES)
+        recent = overlapping[part].astype(np.uint64)
+        word = (recent & spellings.take(lengths[part]) | lengths[part]) * GOLDEN >> (64 - _LANGUAGE_SHIFT)
+        windows[part] = (word | language[part] << _LANGUAGE_SHIFT) & spare | recent & ~spare
+    return windows, bounds[:-1], bounds[1:] - len(_LEAD_IN)
+
+
+def _spare_bits(max_order: int) -> np.uint64:
+    """Return the mask of the bits that a window has left for the language and the word."""
+    return ~np.uint64(256 ** (max_order + 1) - 1)
+
+
+def _language_bits(max_order: int) -> np.uint64:
+    return _spare_bits(max_order) >> _LANGUAGE_SHIFT << _LANGUAGE_SHIFT
+
+
+def _word_lengths(data: np.ndarray) -> np.ndarray:
+    """Count, for each byte after the first lead-in, the bytes of its word before it, up to ``_WORD_BYTES + 1``."""
+    is_letter = (data != ord(" ")) & (data != ord(_LEAD_IN[0]))
+    lengths, unbroken = np.zeros(len(data), np.uint8), np.ones(len(data), bool)
+    for back in range(1, _WORD_BYTES + 2):
+        unbroken[back:] &= is_letter[:-back]
+        lengths += unbroken
+    return lengths[len(_LEAD_IN) :]
 
 
 def _count_windows(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = []
+        parts, waiting = [], batch["language"].to_numpy()
         for texts in chunks(batch["text"]):
-            windows, counts = np.unique(_windows(texts, max_order)[0], return_counts=True)
+            languages, waiting = np.split(waiting, [len(texts)])
+            windows, counts = np.unique(_windows(_spell(texts), languages, max_order)[0], return_counts=True)
             real = (windows & 255) != ord(_LEAD_IN[0])
             parts.append(pa.table({"window": windows[real].view(np.int64), "count": counts[real]}))
         summed = pa.concat_tables(parts).group_by("window", use_threads=False).aggregate([("count", "sum")])
         yield from summed.select(["window", "count_sum"]).rename_columns(["window", "count"]).to_batches()
 
 
-def _count_bits(windows: DataFrame, n_windows: int, predictors: _Predictors) -> np.ndarray:
-    """Fill the hashed table. A bounded number of tasks fill one each, and these are added page by page."""
-    n_cells = 2 << predictors.table_bits
+def _count_bits(windows: DataFrame, predictors: _Predictors) -> np.ndarray:
+    """Fill the hashed table. Each page adds up the counts that stream to it, and rounds only the sums."""
+    n_pages, page_cells = 1 << (predictors.table_bits - _PAGE_BITS), 2 << _PAGE_BITS
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(n_cells)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = batch["window"].to_numpy()
+            # An event is a slot and the byte that followed it.
+            events = predictors.slots(some.view(np.uint64)) << 8 | (some & 255)
+            events, places = np.unique(events.ravel(), return_inverse=True)
+            counts = np.bincount(places, np.tile(batch["count"].to_numpy(), predictors.n_inputs))
+            pages, events = np.divmod(events, 256 << _PAGE_BITS)
+            bounds = np.searchsorted(pages, np.arange(n_pages + 1))
+            lists = {"events": as_lists(events.astype(np.int32), bounds), "counts": as_lists(counts, bounds)}
+            yield pa.record_batch({"page": np.arange(n_pages), **lists})
+
+    def fill(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page = np.zeros(page_cells)
         for batch in batches:
-            cells = predictors.cells(batch["window"].to_numpy().view(np.uint64))
-            counts = np.broadcast_to(batch["count"].to_numpy().astype(float)[:, None], cells.shape)
-            np.add.at(table, cells.ravel(), counts.ravel())
-        for page, counts in enumerate(table.reshape(-1, _PAGE_CELLS)):
-            yield pa.record_batch({"page": [page], "counts": [counts.astype(np.float32).tobytes()]})
-
-    def add(pages: pa.Table) -> pa.Table:
-        stacked = np.frombuffer(b"".join(pages["counts"].to_pylist()), np.float32).reshape(-1, _PAGE_CELLS)
-        return pa.table({"page": pages["page"][:1], "counts": [stacked.sum(0, float).astype(np.float32).tobytes()]})
-
-    schema = "page bigint, counts binary"
-    tasks = min(_COUNTING_TASKS, n_windows // (4 * _SHARD_WINDOWS) + 1)
-    table = np.zeros((n_cells // _PAGE_CELLS, _PAGE_CELLS), np.float32)
-    pages = windows.coalesce(tasks).mapInArrow(fill, schema).groupBy("page").applyInArrow(add, schema)
-    for page, counts in pages.collect():
-        table[page] = np.frombuffer(counts, np.float32)
+            events, counts = (batch[name].flatten().to_numpy() for name in ("events", "counts"))
+            page += np.bincount(_cells(events >> 8, events).ravel(), counts.repeat(8), page_cells)
+        yield pa.record_batch({"page": [key[0].as_py()], "cells": [_rounded(page).tobytes()]})
+
+    dealt = windows.mapInArrow(deal, "page bigint, events array<int>, counts array<double>")
+    table = np.zeros((n_pages, page_cells), np.uint8)
+    for page, cells in dealt.groupBy("page").applyInArrow(fill, "page bigint, cells binary").collect():
+        table[page] = np.frombuffer(cells, np.uint8)
     return table.ravel()
 
 
@@ -236,7 +367,7 @@ def _learner(start: ContextMixingModel):
         shuffled = np.argsort(scramble(windows))
         for step in np.array_split(shuffled, len(shuffled) // _STEP_WINDOWS + 1):
             # Leaving the bit itself out of the counts shows the mixer what new text will look like.
-            mixture = model.mix(windows[step], left_out=1)
+            mixture = model.mix(windows[step], leave_out=True)
             knots, upper = model.weights.size + mixture.knots, mixture.signs * mixture.upper_shares
             touched = np.concatenate((first_weights + mixture.gates, [knots, knots + 1])).ravel()
             slopes = np.concatenate((mixture.inputs, [mixture.signs - upper, upper]))

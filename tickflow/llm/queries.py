@@ -48,11 +48,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by the unigram baseline.
 
     Both learn from the documents that are not ``held_out``, as a fifth is by the CRC-32 of its id. A
-    document without an id is learned from.
+    document without an id is learned from. Only training reads ``lang``; a score depends on the text alone.
     """
-    docs = _texts(spark, data_dir).withColumn("held_out", holds(F.crc32(F.col("doc_id").cast("string")) % 5 == 1))
+    held_out = holds(F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     training = docs.where(~F.col("held_out"))
-    baseline, model = train_unigram_model(training), train_context_mixing(training)
+    baseline, model = train_unigram_model(training), train_context_mixing(training, language=F.col("lang"))
     return baseline.score(docs, "doc_id", "held_out", model.scores().alias("mixed")).select(
         "doc_id",
         "held_out",
