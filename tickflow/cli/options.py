@@ -17,6 +17,7 @@ from tickflow.streaming.catch_up import MAX_RECORDS
 from tickflow.streaming.kinds import STREAM_TABLES
 from tickflow.streaming.runner import Progress
 from tickflow.tables.market import Market
+from tickflow.tables.retention import Retention
 
 TOPIC = "topic_folder kafka_servers kafka_options topic_name start"
 
@@ -53,6 +54,9 @@ OPTIONS = {
     "store_format": {"help": "Spark format of the outside store", "default": "org.apache.spark.sql.cassandra"},
     "store_options": {"help": "that format's options as a JSON object", "type": connector_options, "default": "{}"},
     "max_records": {"help": "records per batch", "type": int, "default": MAX_RECORDS},
+    "present": {"help": "moment from which ages count; that of the newest record by default", "type": moment},
+    "retention_hours": {"help": "age at which records expire", "type": float, "default": Retention.hours},
+    "retention_bytes": {"help": "payload bytes kept per partition", "type": int, "default": Retention.partition_bytes},
     "checkpoint": {"help": "shared folder for the job's saved progress"},
     "interval": {"help": "seconds between batches; without it the job stops when its input is used up", "type": float},
     "run": {"help": "number of this run, stored with the rows it writes", "type": int, "default": 1},

@@ -1,10 +1,13 @@
-"""Commands that create, fill, correct and compact the market tables."""
+"""Commands that create, fill, correct and compact the market tables, and tidy a topic folder."""
+
+from pyspark.sql import functions as F
 
 from tickflow.cli.options import Commands, Invocation
 from tickflow.models.anomalies import save_profiles
 from tickflow.sources.dataset import read_table
+from tickflow.sources.topics import FolderTopic
 from tickflow.streaming.kinds import STREAM_TABLES
-from tickflow.tables import compaction, maintenance
+from tickflow.tables import compaction, maintenance, retention
 from tickflow.tables.connector import cassandra_definitions
 from tickflow.tables.quarantine import unkeyed_trades_table
 
@@ -64,6 +67,16 @@ def compact_table(job: Invocation) -> None:
         print(superseded)
 
 
+@commands.add("topic_folder", "present retention_hours retention_bytes")
+def expire(job: Invocation) -> None:
+    """Apply retention to a topic folder, report on each partition, and print the files that are no longer needed."""
+    topic, limits = FolderTopic(job.topic_folder), retention.Retention(job.retention_hours, job.retention_bytes)
+    report = retention.expire_records(job.spark, topic, limits, job.present).orderBy("partition_id")
+    for lines in (report.select(F.to_json(F.struct("*"))), retention.expired_files(job.spark, topic)):
+        for (line,) in lines.toLocalIterator():
+            print(line)
+
+
 @commands.add("cassandra_keyspace")
 def store_definitions(job: Invocation) -> None:
     """Print the statements that create a Cassandra keyspace with the trades and averages tables."""

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Tell whether a folder is there."""
+    system, path = _resolve(spark, location)
+    return system.exists(path) and system.getFileStatus(path).isDirectory()
+
+
 def qualify(spark: SparkSession, location: str) -> str:
     """Spell a location in full, so that two spellings of it can be compared."""
     system, path = _resolve(spark, location)

@@ -24,6 +24,8 @@ from tickflow.streaming.producer import start_producer
 from tickflow.tables.connector import OutsideStore, cassandra_definitions
 from tickflow.tables.maintenance import load_trades
 from tickflow.tables.market import AVERAGES, TRADE_COLUMNS, TRADES, trades_table
+from tickflow.tables.retention import expire_records
+from tickflow.workspace import store
 
 STOPPED_AT = datetime(2025, 3, 4, 12, tzinfo=UTC)
 FIRST_STARTED_AT = datetime(2025, 3, 5, tzinfo=UTC)
@@ -110,6 +112,13 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_manifest(records_table(run.path("archive")).read(spark))
 
 
+def expire_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep 24 hours and 1 GiB per partition of a copy of the topic, and report what went and what stays."""
+    topic = FolderTopic(Run.new(spark, "expire_topic_records").path("topic"))
+    store(Dataset(spark, data_dir).read("topic_records"), topic.location)
+    return expire_records(spark, topic)
+
+
 def consume_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the side consumer over the topic and return the typed trades that it emitted."""
     run = Run.new(spark, "consume_trades")
@@ -151,11 +160,11 @@ def deliver_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define and fill an outside store of folders, and return its averages with their stored trades."""
     run = Run.new(spark, "deliver_to_store")
     topic = FolderTopic(Dataset(spark, data_dir).location("topic_records"))
-    store = OutsideStore("parquet", {"path": run.path("store")})
-    definitions = spark.range(1, numPartitions=1).select(F.explode(F.lit(cassandra_definitions(store.namespace))))
+    outside = OutsideStore("parquet", {"path": run.path("store")})
+    definitions = spark.range(1, numPartitions=1).select(F.explode(F.lit(cassandra_definitions(outside.namespace))))
     definitions.write.text(run.path("definitions"))
-    start_delivery(spark, topic, store, run.progress).awaitTermination()
+    start_delivery(spark, topic, outside, run.progress).awaitTermination()
     window = floor_time("trade_timestamp", WINDOW_SECONDS).alias("ingest_timestamp")
-    counts = store.read(spark, TRADES).groupBy("symbol", window).agg(F.count("*").alias("stored_count"))
-    averages = store.read(spark, AVERAGES)
+    counts = outside.read(spark, TRADES).groupBy("symbol", window).agg(F.count("*").alias("stored_count"))
+    averages = outside.read(spark, AVERAGES)
     return averages.join(counts, ["ingest_timestamp", "symbol"]).select(*averages.columns, "stored_count")

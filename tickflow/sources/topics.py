@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickflow import filesystem
 from tickflow.functions.columns import holds
-from tickflow.settings import require, require_choice
+from tickflow.settings import SettingError, require, require_choice
 from tickflow.sources.dataset import SCHEMAS, read_table, stream_table
 from tickflow.tables.insert_only import InsertOnlyTable
 
@@ -53,16 +53,16 @@ class FolderTopic:
         require_choice("start", self.start, START_POSITIONS)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Read all records."""
-        return read_table(spark, "topic_records", self.location)
+        """Read all records that have not expired."""
+        return self.unexpired(read_table(spark, "topic_records", self.location))
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """Stream the records for the job that saves its progress in ``checkpoint``."""
-        records = stream_table(spark, "topic_records", self.location)
+        records = self.unexpired(stream_table(spark, "topic_records", self.location))
         if self.start == "earliest":
             return records
         skipped = holds(F.col("msg_offset") <= F.col("last_skipped"))
-        ends = self._start_offsets(spark, f"{checkpoint}/start_offsets")
+        ends = self._skipped_offsets(spark, f"{checkpoint}/start_offsets")
         return records.join(ends, "partition_id", "left").where(~skipped).drop("last_skipped")
 
     def create(self, spark: SparkSession) -> None:
@@ -79,7 +79,31 @@ class FolderTopic:
         }
         records_table(self.location).insert_new(messages.withColumns(position))
 
-    def _start_offsets(self, spark: SparkSession, saved: str) -> DataFrame:
+    def start_at(self, offsets: DataFrame) -> None:
+        """Let the records of each ``partition_id`` below its ``start_offset`` expire. A start never moves back."""
+        if not filesystem.is_folder(offsets.sparkSession, self.location):
+            raise SettingError(f"records can expire only in a topic folder, which {self.location} is not")
+        offsets.select("partition_id", "start_offset").write.mode("append").parquet(self._saved_starts)
+
+    def start_offsets(self, spark: SparkSession) -> DataFrame:
+        """Read the ``start_offset`` that :meth:`start_at` has given each ``partition_id``."""
+        saved = spark.read.schema("partition_id bigint, start_offset bigint").parquet(self._saved_starts)
+        return saved.groupBy("partition_id").agg(F.max("start_offset").alias("start_offset"))
+
+    def unexpired(self, records: DataFrame) -> DataFrame:
+        """Leave out the records that lie below their partition's start by now."""
+        spark = records.sparkSession
+        if not (filesystem.is_folder(spark, self.location) and filesystem.exists(spark, self._saved_starts)):
+            return records
+        placed = records.join(self.start_offsets(spark), "partition_id", "left")
+        return placed.where(~holds(F.col("msg_offset") < F.col("start_offset"))).select(*records.columns)
+
+    @property
+    def _saved_starts(self) -> str:
+        # The underscore hides this folder from scans of the records.
+        return f"{self.location}/_retention/start_offsets"
+
+    def _skipped_offsets(self, spark: SparkSession, saved: str) -> DataFrame:
         """Find the end of every partition on the first start, and keep to it after restarts."""
         if not filesystem.exists(spark, f"{saved}/_SUCCESS"):
             records = self.read(spark)

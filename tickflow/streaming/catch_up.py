@@ -50,7 +50,7 @@ def run_catch_up(
         bounded = replace(topic, start="earliest", options={"maxOffsetsPerTrigger": str(max_records), **topic.options})
         _start(bounded.stream(spark, progress.checkpoint), *settings).awaitTermination()
     else:
-        backlog = stream_table(spark, "topic_records", topic.location, at_once=True)
+        backlog = topic.unexpired(stream_table(spark, "topic_records", topic.location, at_once=True))
         run_in_order(_start, backlog, ["msg_offset", "partition_id"], *settings, max_rows=max_records)
 
 
