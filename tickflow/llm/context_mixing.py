@@ -62,6 +62,8 @@ _SHARD_WINDOWS = 2**16
 _STEP_WINDOWS = 256
 _MIXER_RATE, _MAP_RATE = 0.1, 0.02
 _BLOCK_BYTES, _ADAPTATION_RATE = 512, 2e-4
+# With no bit costing more, a double holds the product of eight inverse chances, and one logarithm serves for all.
+_MAX_NATS = np.full(8 * _BLOCK_BYTES, 80, np.float32)
 _SLICE_WINDOWS, _SLICE_BYTES = 2048, 2**14
 _PAGE_BITS = 16
 
@@ -404,10 +406,11 @@ def _adaptive_cost(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> float:
     """Return the nats that one text takes under the last mixer, which learns after every block."""
     weights, nats = np.array([1, 0, 0], np.float32), 0.0
     for table, rows in parts:
+        inverse_chances = np.empty(8 * len(rows), np.float32)
         for start in range(0, len(rows), _BLOCK_BYTES):
             inputs = table.take(rows[start : start + _BLOCK_BYTES], axis=1).reshape(len(weights), -1)
-            odds_against = np.exp(np.minimum(-weights @ inputs, 80))
-            inverse_chance = 1 + odds_against
-            nats += float(np.log(inverse_chance).sum())
-            weights += _ADAPTATION_RATE * (inputs @ (odds_against / inverse_chance))
+            odds_against = np.exp(np.minimum(np.dot(-weights, inputs), _MAX_NATS[: inputs.shape[1]]))
+            inverse = np.add(odds_against, 1, out=inverse_chances[8 * start : 8 * (start + _BLOCK_BYTES)])
+            weights += _ADAPTATION_RATE * inputs.dot(odds_against / inverse)
+        nats += float(np.log(inverse_chances.reshape(8, -1).prod(0, float)).sum())
     return nats
