@@ -2,6 +2,7 @@
 
 import json
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tests.support import wire
 from tests.support.tables import column, plan_of, read_rows
-from tickflow.functions.avro_decoding import decode_avro
+from tickflow.functions.avro_decoding import decode_avro, decode_avro_by_version
 from tickflow.functions.avro_encoding import encode_avro
 from tickflow.schemas.avro_schema import envelope_schema, load_schema, parse_schema, spark_type
 from tickflow.session import temporary_settings
@@ -125,6 +126,42 @@ def test_damage_to_one_payload_never_reaches_its_neighbours(spark, sample_data,
     assert list(map(repr, decoded)) == [repr(wire.decode(payload)) for payload in payloads]
 
 
+@pytest.mark.parametrize(
+    ("payload", "batch_rows", "batches"),
+    [(wire.encode([], "x" * 1000), 1000, 30), (wire.encode([], "x" * 1000), 30_000, 1), (None, 10_000, 200)],
+    ids=["many batches", "one large batch", "only nulls"],
+)
+def test_decoding_needs_bounded_memory_however_the_rows_arrive(monkeypatch, spark, payload, batch_rows, batches):
+    task_functions, arrow_udf = [], F.arrow_udf
+
+    def recording_udf(result):
+        return lambda function: task_functions.append(function) or arrow_udf(function, result)
+
+    monkeypatch.setattr(F, "arrow_udf", recording_udf)
+    decode_avro("payload", envelope_schema())
+    [decode], batch = task_functions, pa.array([payload] * batch_rows, pa.binary())
+    tracemalloc.start()
+    try:
+        rows = sum(map(len, decode(iter([batch] * batches))))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert rows == batch_rows * batches
+    assert peak < 120 * 1024**2
+
+
+def test_payloads_keep_their_rows_when_a_large_batch_is_split(spark):
+    lengths = [0, 5 * 1024**2, *range(50_000, 50_150), 1]
+    messages = [{"data": [{**TRADE, "t": length}], "type": "x" * length} for length in lengths]
+    payloads = [wire.encode(message["data"], message["type"]) for message in messages]
+    assert decode_all(spark, [None, *payloads, None], envelope_schema()) == [None, *messages, None]
+
+    rows = spark.createDataFrame(pa.table({"id": range(len(payloads)), "payload": payloads})).coalesce(1)
+    by_version = decode_avro_by_version("payload", F.col("id") % 3, dict.fromkeys((1, 2), envelope_schema()))
+    expected = [{str(v): message if v == i % 3 else None for v in (1, 2)} for i, message in enumerate(messages)]
+    assert column(rows.select("id", by_version.alias("value")), "value", "id") == expected
+
+
 def test_a_filter_on_the_result_does_not_decode_twice(spark):
     payloads = spark.range(1).select(F.col("id").cast("string").cast("binary").alias("payload"))
     decoded = payloads.select(decode_avro("payload", envelope_schema()).alias("value"))

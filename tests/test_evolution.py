@@ -7,7 +7,7 @@ from copy import deepcopy
 import pytest
 
 from tests.support import wire
-from tests.support.tables import START_MS, assert_same_rows, at, column, deliver, frame
+from tests.support.tables import START_MS, assert_same_rows, at, column, deliver, frame, plan_of
 from tickflow.operators.evolution import decode_versions, version_header
 from tickflow.schemas.avro_schema import envelope_schema, trade_schema
 from tickflow.schemas.registry import SchemaRegistry
@@ -64,6 +64,26 @@ def test_fields_are_renamed_widened_defaulted_and_dropped(spark, tmp_path):
     assert column(dead_letters_table(bad).read(spark), "msg_offset", "msg_offset") == [4, 5]
 
 
+def test_all_versions_share_one_python_worker_per_task(spark):
+    registry = SchemaRegistry({1: envelope_schema(), 2: SECOND, **dict.fromkeys(range(3, 9), THIRD)})
+    records = [
+        record(0, b""),
+        record(1, version_header(2), wire.text_bytes("X") + wire.long_bytes(7) + b"\x01"),
+        record(2, version_header(8), struct.pack("<d", 0.5) + b"\x02" + wire.text_bytes("Y")),
+        record(3, version_header(5)),
+        {**record(4, b""), "payload": None},
+    ]
+
+    decoded = decode_versions(frame(spark, "topic_records", records * 2), registry)
+
+    assert plan_of(decoded.where("envelope IS NOT NULL")).count(") ArrowEvalPython") == 1
+    names = ("msg_offset", "schema_version", "lots", "venue")
+    expected = [(0, 1, [1.0], [None]), (1, 2, [7.0], ["X"]), (2, 8, [0.5], ["Y"])]
+    expected += [(3, 5, None, None), (4, 1, None, None)]
+    rows = decoded.select("msg_offset", "schema_version", "envelope.data.lots", "envelope.data.venue")
+    assert_same_rows(rows, [dict(zip(names, values)) for values in expected])
+
+
 @pytest.mark.parametrize(
     ("older", "newer"),
     [

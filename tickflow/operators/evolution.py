@@ -11,7 +11,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.avro_decoding import decode_avro
+from tickflow.functions.avro_decoding import decode_avro_by_version
 from tickflow.schemas.avro_schema import AvroSchema, kind, spark_type, value_branch
 from tickflow.schemas.registry import SchemaRegistry
 from tickflow.settings import SettingError
@@ -36,14 +36,12 @@ def decode_versions(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
     named = F.coalesce(*(F.when(header == version_header(v), v) for v in registry.schemas))
     body = F.when(named.isNull(), F.col("payload")).otherwise(F.substr("payload", F.lit(_HEADER_BYTES + 1)))
     version = F.coalesce(named, F.lit(registry.first_version))
-    written = {
-        f"as_version_{number}": decode_avro(F.when(version == number, body), schema)
-        for number, schema in registry.schemas.items()
-    }
     upgraded = (
-        _resolve(F.col(name), schema, registry.latest) for name, schema in zip(written, registry.schemas.values())
+        _resolve(F.col("as_written")[str(number)], schema, registry.latest)
+        for number, schema in registry.schemas.items()
     )
-    decoded = records.dropDuplicates(list(POSITION)).withColumns(written)
+    written = decode_avro_by_version(body, version, registry.schemas)
+    decoded = records.dropDuplicates(list(POSITION)).withColumn("as_written", written)
     return decoded.select(*records.columns, version.alias("schema_version"), F.coalesce(*upgraded).alias("envelope"))
 
 
