Stop catch_up_topic from rereading its own tables

Symptom: Every batch after the first read the account and the quarantine back, even when none of its records could be in them.
Evidence: For 202,001 topic rows the job read 1,295,191 rows in 82 stages; each later batch ran two time-range passes, two anti joins and a count.
Fix: One summary per batch gives its count and offset ranges. A batch is compared with stored rows only if it goes back to an offset already passed or touches a date stored before the start. Account rows are gathered by hour to keep their files few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 694 s, shuffle 0.83 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 4.75 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 101 -> 75 MB; at 6 GB of input CPU 1908 -> 1553 s, shuffle 5.26 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 39.51 -> 28.41 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 930 -> 729 s, shuffle 0.83 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 4.75 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 101 -> 75 MB.

@@ -1,13 +1,16 @@
 """Working off a topic's backlog in batches of a bounded number of records, with an account of each."""
 
 import logging
+import math
+from collections import defaultdict
 from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions.times import in_calendar
+from tickflow.functions.times import HOUR, in_calendar, period_number, utc_date
 from tickflow.operators.envelopes import decode_records, topic_trades, unusable_parts
 from tickflow.settings import require_positive
 from tickflow.sources.dataset import stream_table
@@ -55,15 +58,44 @@ def run_catch_up(
 
 
 def _start(records: DataFrame, table: KeyedTable, progress: Progress, quarantine: str, account: str) -> StreamingQuery:
-    table.create(records.sparkSession)
+    """Start the job. Only a batch that may repeat a record is compared with the quarantine and the account.
+
+    Such a record was produced on a date that they held at the start, or this run has passed its offset.
+    """
+    spark, letters, entries = records.sparkSession, dead_letters_table(quarantine), account_table(account)
+    table.create(spark)
     trade_count = F.coalesce(F.array_size(F.filter("envelope.data", lambda trade: in_calendar(trade.t))), F.lit(0))
+    stored_days = {part.day for part in letters.partitions(spark) + entries.partitions(spark)}
+    passed = defaultdict(lambda: -math.inf)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         with cached(decode_records(batch)) as decoded:
             table.upsert(streamed_rows(topic_trades(decoded), batch_precedence(table, batch)))
-            dead_letters_table(quarantine).insert_new(unusable_parts(decoded))
+            parts, may_repeat = _offset_ranges(decoded, stored_days), False
+            for part in parts:
+                if part.first_offset is not None:
+                    may_repeat |= part.on_stored_days > 0 or part.first_offset <= passed[part.partition_id]
+                    passed[part.partition_id] = max(passed[part.partition_id], part.last_offset)
+            times_to_compare = None if may_repeat else decoded.limit(0)
+            letters.insert_new(unusable_parts(decoded), times_to_compare)
             facts = {"batch_no": F.lit(batch_id + 1), "decoded": F.isnotnull("envelope"), "trade_count": trade_count}
-            account_table(account).insert_new(decoded.withColumns(facts))
-            log.info("batch %d took %d records", batch_id + 1, decoded.count())
+            entries.insert_new(_by_hour(decoded.withColumns(facts).select(*entries.schema.names)), times_to_compare)
+            log.info("batch %d took %d records", batch_id + 1, sum(part.records for part in parts))
 
     return for_each_batch(with_batch_time(records), ingest, progress)
+
+
+def _offset_ranges(records: DataFrame, stored_days: set[date]) -> list[Row]:
+    """Summarise a batch in one row per partition of the topic."""
+    ranges = records.groupBy("partition_id").agg(
+        F.count("*").alias("records"),
+        F.count_if(utc_date("produced_at").isin(stored_days)).alias("on_stored_days"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+    return ranges.collect()
+
+
+def _by_hour(entries: DataFrame) -> DataFrame:
+    """Gather the entries of each hour, or every task would write a small file to every hour's folder."""
+    return entries.withColumn("hour", period_number("produced_at", HOUR)).hint("rebalance", "hour")
