Shuffle the trades of trailing_average_15s once

Symptom: The query shuffled about seven times the bytes of its input.
Evidence: 2,024,000 trades went through five shuffles, 300 MB written and 352 MB read: dropping copies, summing per millisecond, the doubled window input and both sides of the join back.
Fix: One shuffle by symbol and a stretch of eight spans now serves every step. A count over symbol and time sizes the tasks and finds crowded stretches, which are still summed per millisecond and joined back so that Spark can split them.
Effect: at 1 GB of input CPU 560 -> 441 s, shuffle 3.11 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.47 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 2295 -> 2094 s, shuffle 18.78 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 5.64 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 576 -> 434 s, shuffle 3.10 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.47 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -1,16 +1,24 @@
 """The mean of price times volume per symbol, over fixed, sliding and trailing windows."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.ids import stable_uuid
 from tickflow.functions.times import floor_time, plus_seconds
+from tickflow.operators.ordered import slice_rows
 from tickflow.operators.trades import each_once, has_key, has_value, keyed, trade_value
 from tickflow.settings import SettingError
 
 WINDOW_SECONDS = 15
 GRACE_SECONDS = 60
 _WINDOW = ("symbol", "window_start")
+_STRETCH = ("stretch", "symbol")
+# One block in this many is shuffled twice. Longer stretches copy less, but are crowded sooner.
+_BLOCKS_PER_STRETCH = 8
+# The list of crowded stretches is broadcast. Rather than let it outgrow this, a task takes larger ones.
+_MAX_CROWDED = 100_000
 
 
 def window_sums(
@@ -74,31 +82,76 @@ def incomplete_windows(trade_log: DataFrame, grace_seconds: int = GRACE_SECONDS)
 def trailing_averages(trade_log: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Give each trade the mean value of its symbol's trades in the span that ends with it.
 
-    Time is cut into blocks as long as the span, so a span is the start of one block plus the end
-    of the block before. Both are running sums over at most one row per millisecond. No task sees
-    more than two blocks of a symbol at once, and nothing is subtracted, so no precision is lost.
+    Time is cut into blocks as long as the span, and a few blocks make a stretch. One shuffle by
+    symbol and stretch serves both to drop copies and to sum the spans. The stretches are counted
+    first: that sets the number of tasks, and finds those too crowded for one task. Of these only
+    the sums per millisecond come together, and the means are joined back to the trades.
     """
-    span = seconds * 1000
-    usable = trade_log.where(has_key() & has_value()).withColumn("value", trade_value())
-    trades = each_once(usable, "symbol", "trade_ms", "value")
-    ticks = trades.groupBy("symbol", "trade_ms").agg(
-        F.count("*").alias("trades"), F.sum("value").alias("value")
-    )
-    twice = ticks.withColumn("shift", F.explode(F.lit([0, 1]))).withColumns(
+    spark, span = trade_log.sparkSession, seconds * 1000
+    placed = _in_stretches(trade_log.where(has_key()), span)
+    sizes = placed.groupBy(*_STRETCH).count()
+    rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    limit = max(slice_rows(spark), rows // _MAX_CROWDED)
+    # A task sorts each of its rows into two blocks.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(2 * rows / limit))
+    usable = placed.where(has_value()).select("seq", *_STRETCH, "trade_ms", trade_value().alias("value"))
+    if largest <= limit:
+        return _means_in_place(usable, span, tasks)
+    crowded = F.broadcast(sizes.where(F.col("count") > limit))
+    calm, busy = (usable.join(crowded, list(_STRETCH), how) for how in ("left_anti", "left_semi"))
+    return _means_in_place(calm, span, tasks).union(_means_by_join(busy, span, tasks))
+
+
+def _in_stretches(trades: DataFrame, span: int) -> DataFrame:
+    """Add each trade's ``stretch``. A trade in the last block of one is repeated for the next."""
+    own, reached = (F.floor((F.col("trade_ms") + ahead) / (span * _BLOCKS_PER_STRETCH)) for ahead in (0, span))
+    return trades.withColumn("stretch", F.explode(F.sequence(own, reached)))
+
+
+def _means_in_place(usable: DataFrame, span: int, tasks: int) -> DataFrame:
+    """Give trades their means in the task that holds their stretch."""
+    trades = each_once(usable.repartition(tasks, *_STRETCH), *_STRETCH, "trade_ms", "value")
+    # A millisecond enters the spans as one sum, so large values that cancel in it do not swamp the others.
+    tick = Window.partitionBy("block", *_STRETCH, "phase", "shift").orderBy("seq")
+    tick_sum = F.sum("value").over(tick.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    parts = {"trades": F.lit(1), "value": F.when(F.row_number().over(tick) == 1, tick_sum)}
+    return _span_means(_in_blocks(trades, span).withColumns(parts), "seq")
+
+
+def _means_by_join(usable: DataFrame, span: int, tasks: int) -> DataFrame:
+    """Give trades their means without bringing the trades of a stretch, or even a millisecond, to one task."""
+    trades = each_once(usable, *_STRETCH, "trade_ms", "value")
+    ticks = trades.groupBy(*_STRETCH, "trade_ms").agg(F.count("*").alias("trades"), F.sum("value").alias("value"))
+    means = _span_means(_in_blocks(ticks.repartition(tasks, *_STRETCH), span), "stretch")
+    # Spark splits a hot key in a merge join, but not if it broadcasts the means after shuffling the trades.
+    return trades.join(means.hint("merge"), ["trade_ms", *_STRETCH]).select("seq", *means.columns).drop("stretch")
+
+
+def _in_blocks(rows: DataFrame, span: int) -> DataFrame:
+    """Put each row into its own ``block`` and, with ``shift`` 1, the next, as far as these are in its stretch."""
+    twice = rows.withColumn("shift", F.explode(F.lit([0, 1]))).withColumns(
         {"block": F.floor(F.col("trade_ms") / span) + F.col("shift"), "phase": F.col("trade_ms") % span}
     )
+    return twice.where(F.floor(F.col("block") / _BLOCKS_PER_STRETCH) == F.col("stretch"))
+
+
+def _span_means(blocks: DataFrame, *keep: str) -> DataFrame:
+    """Sum ``trades`` and ``value`` over each span: the start of one block plus the end of the block before.
+
+    Both are running sums and nothing is subtracted, so no precision is lost.
+    """
     is_own = F.col("shift") == 0
-    block = Window.partitionBy("block", "symbol").rowsBetween(Window.unboundedPreceding, 0)
+    block = Window.partitionBy("block", *_STRETCH).rangeBetween(Window.unboundedPreceding, 0)
     rising, falling = block.orderBy("phase"), block.orderBy(F.desc("phase"), "shift")
     in_span = {
         name: F.sum(F.when(is_own, F.col(name))).over(rising)
         + F.sum(F.when(is_own, 0).otherwise(F.col(name))).over(falling)
         for name in ("trades", "value")
     }
-    spans = twice.withColumns(in_span).where(is_own).select(
+    return blocks.withColumns(in_span).where(is_own).select(
+        *keep,
         "symbol",
         "trade_ms",
         F.col("trades").alias("trade_count"),
         (F.col("value") / F.col("trades")).alias("price_volume_multiply"),
     )
-    return trades.join(spans, ["trade_ms", "symbol"]).select("seq", *spans.columns)
