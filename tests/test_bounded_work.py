@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import wire
 from tests.support.tables import START_MS, assert_same_rows, at, column, deliver, frame, plan_of, read_rows, rows_of
 from tickflow.cli import main
 from tickflow.operators import sequential
@@ -16,10 +17,12 @@ from tickflow.session import temporary_settings
 from tickflow.sources.dataset import BATCH_BYTES_SETTING, Dataset
 from tickflow.sources.frames import FrameSource
 from tickflow.sources.topics import FolderTopic, KafkaTopic
-from tickflow.streaming import aggregates, consumer, state
+from tickflow.streaming import aggregates, consumer, processor, state
 from tickflow.streaming.runner import Progress, for_each_batch
 from tickflow.tables.compaction import CompactionError
 from tickflow.tables.folder import FolderTable
+from tickflow.tables.market import trades_table
+from tickflow.tables.quarantine import dead_letters_table
 
 
 @pytest.mark.parametrize(
@@ -137,6 +140,27 @@ def test_the_consumer_drops_the_copies_of_a_later_batch_in_one_pass(spark, tmp_p
     assert ["Exchange" in plan for plan in plans] == [True, False]
 
 
+def test_a_resumed_ingest_works_out_its_dead_letters_once(spark, tmp_path, monkeypatch):
+    # The bad payloads are made up for the test: none, an empty one, and a trade before 1970.
+    bad, good = (wire.encode([{"c": None, "p": 1.0, "s": "A", "t": ms, "v": 1.0}]) for ms in (-1, START_MS))
+    payloads, plans, scan_near = [None, b"", bad, good], [], FolderTable.scan_near
+    table, quarantine = trades_table(str(tmp_path / "trades")), str(tmp_path / "quarantine")
+
+    def noting(self, rows):
+        plans.append(plan_of(rows))
+        return scan_near(self, rows)
+
+    monkeypatch.setattr(FolderTable, "scan_near", noting)
+    for offsets in ([0, 0, 1], [1, 2, 2, 3], []):
+        records = [dict(partition_id=0, msg_offset=n, payload=payloads[n], produced_at=at(n)) for n in offsets]
+        topic = FolderTopic(deliver(tmp_path, "topic_records", records))
+        processor.start_ingest(spark, topic, table, quarantine, Progress(str(tmp_path / "progress"))).awaitTermination()
+    letters = dead_letters_table(quarantine).read(spark)
+    assert column(letters, "reason", "msg_offset") == ["undecodable", "undecodable", "bad_value"]
+    assert column(table.read(spark), "source_offset", "symbol") == [3]
+    assert plans and not any("Generate" in plan or "Aggregate" in plan for plan in plans)
+
+
 def test_kafka_options_reach_the_connector_and_batches_are_bounded_by_default(spark, tmp_path, monkeypatch):
     def report_options(topic, session, _checkpoint):
         raise LookupError(topic.stream_options(session))

@@ -59,7 +59,7 @@ def start_ingest(
             if subscriptions:
                 trades = only_symbols(trades, read_table(spark, "subscriptions", subscriptions))
             table.upsert(streamed_rows(trades, precedence, run))
-            letters.insert_new(unusable_parts(decoded).dropDuplicates(list(letters.key)))
+            letters.insert_new(unusable_parts(decoded).dropDuplicates(list(letters.key)), times=decoded)
 
     return for_each_batch(with_batch_time(topic.stream(spark, progress.checkpoint)), ingest, progress)
 
